@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.columns import as_col
 
+# White space allowed around a number: space, tab, line feed, vertical tab, form feed, return.
+WS = r"[ \t\n\x0B\f\r]"
 # An integer: optional sign and ASCII digits, surrounding white space allowed.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_TEXT = rf"^{WS}*[+-]?[0-9]+{WS}*$"
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+DECIMAL_TEXT = rf"^{WS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){WS}*$"
 # A decimal number that may carry an exponent, as a double column accepts.
-DOUBLE_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DOUBLE_TEXT = rf"^{WS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{WS}*$"
 
 # Money is carried as a decimal with six fractional digits: exact for any
 # price a till prints, with room for sums of 10^14 dollars.
