@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators import analysis, cleaning, quality, reports
 from feedmart.plans.layers import SILVER, silver_frames, write_silver
-from feedmart.sources import feeds
+from feedmart.sources import feeds, text_feed
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
 from feedmart.sources.store import replace_table, table_location
 
@@ -268,3 +268,18 @@ def partitioned_sales_export(spark: SparkSession, source_dir: str, load_time: dt
     replace_table(valid, spark, SILVER, "sales_by_day", partition_by=["sale_date"])
     back = spark.read.schema(valid.schema).parquet(table_location(spark, SILVER, "sales_by_day"))
     return back.select(*cleaning.SALES_COLUMNS)
+
+
+# ----------------------------------------------------------------------------- raw files
+
+
+def parse_sales_files(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Raw sales files parsed into the bronze sales layout, malformed lines kept visible, stored."""
+    lines = feeds.read_table(spark, source_dir, "feed_text")
+    parsed = text_feed.parse_feed_files(lines, SALES, load_time)
+    return replace_table(parsed, spark, "bronze", "parsed_sales_files")
+
+
+def corrupt_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every malformed line of the raw vendor files with its feed, field count and reason."""
+    return text_feed.corrupt_records(feeds.read_table(spark, source_dir, "feed_text"))
