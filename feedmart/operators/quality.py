@@ -206,26 +206,19 @@ def quarantine_bad_values(landed: DataFrame) -> DataFrame:
 def duplicate_sale_groups(landed: DataFrame) -> DataFrame:
     """Each group of two or more lines of one logical sale, with the surviving sale_id.
 
-    Lines are first reduced to distinct (key, sale_id) pairs with their copy
-    counts, so repeated copies never reach the final list-building step.
+    One aggregation: the partial (map-side) step already folds repeated
+    copies, so only distinct sale_ids reach the final list of a group.  The
+    survivor is the smallest sale_id, the first field of the survivor order.
     """
     lines = convert_sales(landed)
-    per_id = lines.groupBy(*SALE_KEY, "sale_id").agg(F.count(F.lit(1)).alias("n"))
-    stores = lines.groupBy(*SALE_KEY).agg(
+    groups = lines.groupBy(*SALE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("sale_id").alias("kept_sale_id"),
+        F.sort_array(F.collect_set("sale_id")).alias("sale_ids"),
         F.count_distinct("store_id").alias("stores"),
-        F.min(F.struct(*SALE_SURVIVOR_ORDER)).alias("kept"),
     )
-    groups = per_id.groupBy(*SALE_KEY).agg(
-        F.sum("n").alias("copies"), F.sort_array(F.collect_list("sale_id")).alias("sale_ids")
-    ).where(F.col("copies") >= 2)
-    cond = [groups[k].eqNullSafe(stores[k]) for k in SALE_KEY]
-    joined = groups.join(stores, cond, "inner")
-    return joined.select(
-        *[groups[k] for k in SALE_KEY],
-        groups["copies"],
-        F.col("kept.sale_id").alias("kept_sale_id"),
-        groups["sale_ids"],
-        F.col("stores"),
+    return groups.where(F.col("copies") >= 2).select(
+        *SALE_KEY, "copies", "kept_sale_id", "sale_ids", "stores"
     )
 
 

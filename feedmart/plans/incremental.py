@@ -133,9 +133,9 @@ def update_daily_state(spark: SparkSession, new_lines: DataFrame, state: str, da
         in_touched = in_touched | F.col("sale_date").isNull()
     old_touched = old.where(in_touched).select(*SURVIVOR_COLUMNS)
     merged = _survivor_rows(old_touched.unionByName(new_lines.select(*SURVIVOR_COLUMNS))).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_date").parquet(
-        state_path
-    )
+    merged.hint("rebalance", "sale_date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("sale_date").parquet(state_path)
     daily_path = table_location(spark, GOLD, daily)
     kept_days = spark.read.parquet(daily_path).where(~F.coalesce(in_touched, F.lit(False)))
     restated = _daily_from(merged)

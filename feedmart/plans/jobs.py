@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import analysis, cleaning, quality, reports
+from feedmart.operators import analysis, approx, cleaning, quality, reports
 from feedmart.plans.layers import SILVER, silver_frames, write_silver
 from feedmart.sources import feeds, text_feed
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
@@ -283,3 +283,26 @@ def parse_sales_files(spark: SparkSession, source_dir: str, load_time: dt.dateti
 def corrupt_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every malformed line of the raw vendor files with its feed, field count and reason."""
     return text_feed.corrupt_records(feeds.read_table(spark, source_dir, "feed_text"))
+
+
+# ----------------------------------------------------------------------------- approximate statistics
+
+
+def approx_unique_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers and products of the valid sales."""
+    return approx.approx_unique_counts(_silver(spark, source_dir, "sales")["sales"])
+
+
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact transactions and estimated distinct customers per day."""
+    return approx.approx_daily_unique_customers(_silver(spark, source_dir, "sales")["sales"])
+
+
+def approx_sale_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of line revenue per day."""
+    return approx.approx_sale_value_quantiles(_silver(spark, source_dir, "sales")["sales"])
+
+
+def approx_unique_products_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact lines and estimated distinct products per store."""
+    return approx.approx_unique_products_by_store(_silver(spark, source_dir, "sales")["sales"])

@@ -62,6 +62,10 @@ def replace_table(
     repaired by running it again from the start.
     """
     path = table_location(spark, layer, name)
+    if partition_by:
+        # Rebalance by the partition columns: adaptive execution merges small
+        # partitions and splits skewed ones, so each folder gets few, well-sized files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
