@@ -107,8 +107,16 @@ class DayCloser:
         return row[0] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = batch.where(F.col("is_valid_record"))
+        # The batch is read by several actions below; keep it so the upstream
+        # stateful step runs once per batch.
+        valid = batch.where(F.col("is_valid_record")).persist()
+        try:
+            self._close(valid, batch_id)
+        finally:
+            valid.unpersist()
+
+    def _close(self, valid: DataFrame, batch_id: int) -> None:
+        spark = valid.sparkSession
         # One row per arrival step in this batch: bounded by the files taken per batch.
         steps = valid.groupBy("received_us").agg(F.max("sale_date").alias("step_max")).collect()
         if not steps:

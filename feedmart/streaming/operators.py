@@ -55,24 +55,34 @@ _DEDUP_STATE = T.StructType([T.StructField("kept_us", T.LongType())])
 
 
 def _dedup_fn(window_us: int):
+    columns = [f.name for f in _DEDUP_OUT.fields]
+
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_us", "sale_id", "store_id"], na_position="first", kind="stable")
+        chunks = list(batches)
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         kept_us = state.get[0] if state.exists else None
-        keep = []
-        for received_us, arrival in rows.groupby("received_us", sort=True):
+        if len(rows) == 1:
+            # The common case: one line for this key in the batch.
+            received_us = int(rows["received_us"].iat[0])
             if kept_us is not None and received_us - kept_us <= window_us:
-                continue
-            keep.append(arrival.index[0])
-            kept_us = int(received_us)
-        if kept_us is not None:
-            state.update((kept_us,))
-            state.setTimeoutTimestamp(kept_us // 1000 + window_us // 1000 + 1)
-        if keep:
-            yield rows.loc[keep, [f.name for f in _DEDUP_OUT.fields]]
+                return
+            keep_rows, kept_us = rows, received_us
+        else:
+            rows = rows.sort_values(["received_us", "sale_id", "store_id"], na_position="first", kind="stable")
+            keep = []
+            for received_us, arrival in rows.groupby("received_us", sort=True):
+                if kept_us is not None and received_us - kept_us <= window_us:
+                    continue
+                keep.append(arrival.index[0])
+                kept_us = int(received_us)
+            keep_rows = rows.loc[keep] if keep else None
+        state.update((kept_us,))
+        state.setTimeoutTimestamp(kept_us // 1000 + window_us // 1000 + 1)
+        if keep_rows is not None and len(keep_rows):
+            yield keep_rows[columns]
 
     return step
 
