@@ -85,15 +85,42 @@ def money_of(value: Column | str) -> Column:
     return as_col(value).cast(MONEY_TYPE)
 
 
+# Month abbreviations in calendar order, numbered 01 to 12.
+MONTH_NUMBERS = {m: f"{i:02d}" for i, m in enumerate(MONTH_ABBREVIATIONS.split("|"), start=1)}
+
+
+def _iso_text(c: Column, pattern: str) -> Column:
+    """Text of the pattern's shape rearranged as yyyy-MM-dd."""
+    if pattern == "yyyy-MM-dd":
+        return c
+    if pattern == "yyyy/MM/dd":
+        return F.translate(c, "/", "-")
+    if pattern == "MM/dd/yyyy":
+        return F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    # MMM dd yyyy and MMM d yyyy: month name, day of one or two digits, year.
+    month = F.create_map(*[F.lit(x) for kv in MONTH_NUMBERS.items() for x in kv])[F.substring(c, 1, 3)]
+    day = F.lpad(F.regexp_extract(c, r"^... ([0-9]{1,2}) ", 1), 2, "0")
+    return F.concat(F.substring_index(c, " ", -1), F.lit("-"), month, F.lit("-"), day)
+
+
 def parse_date_with(text: Column | str, pattern: str) -> Column:
-    """Date from text of exactly one pattern's shape, NULL otherwise."""
+    """Date from text of exactly one pattern's shape that names a real date, NULL otherwise."""
     c = as_col(text)
-    return F.when(c.rlike(DATE_PATTERN_SHAPES[pattern]), F.try_to_date(c, pattern))
+    return F.when(c.rlike(DATE_PATTERN_SHAPES[pattern]), _iso_text(c, pattern).try_cast("date"))
 
 
 def parse_date(text: Column | str, patterns: Sequence[str]) -> Column:
-    """Date from the first pattern that parses the whole text, NULL when none does."""
-    return F.coalesce(*[parse_date_with(text, p) for p in patterns])
+    """Date from the first pattern that parses the whole text, NULL when none does.
+
+    The shapes of the supported patterns exclude each other, so the text is
+    rearranged as yyyy-MM-dd by the one shape it has and converted once.
+    """
+    c = as_col(text)
+    iso = None
+    for p in patterns:
+        cond = c.rlike(DATE_PATTERN_SHAPES[p])
+        iso = F.when(cond, _iso_text(c, p)) if iso is None else iso.when(cond, _iso_text(c, p))
+    return iso.try_cast("date")
 
 
 def matched_date_pattern(text: Column | str, patterns: Sequence[str]) -> Column:

@@ -54,6 +54,16 @@ def revenue_exact() -> Column:
     return F.col("quantity") * money_of("unit_price")
 
 
+def line_count() -> Column:
+    """Sales lines counted as rows: every line carries a sale_id, so this equals count(sale_id).
+
+    Counting rows rather than a survivor column leaves the reports depending
+    only on the duplicate key, so Catalyst prunes the survivor choice and the
+    deduplication runs as a plain hash aggregation.
+    """
+    return F.count(F.lit(1))
+
+
 def revenue_aggs(prefix: str = "rev") -> list[Column]:
     """Exact revenue sum and the number of lines with revenue."""
     return [F.sum(revenue_exact()).alias(f"{prefix}_sum"), F.count(revenue_exact()).alias(f"{prefix}_n")]
@@ -63,7 +73,7 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, transactions, units and mean sale value per sale date."""
     daily = valid_sales(sales).groupBy("sale_date").agg(
         *revenue_aggs(),
-        F.count("sale_id").alias("total_transactions"),
+        line_count().alias("total_transactions"),
         F.sum("quantity").alias("total_units_sold"),
     )
     return daily.select(
@@ -149,7 +159,7 @@ def inventory_health(inventory: DataFrame, sales: DataFrame) -> DataFrame:
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Orders, spend, mean order value and purchase span per customer id."""
     per_customer = valid_sales(sales).groupBy("customer_id").agg(
-        F.count("sale_id").alias("total_orders"),
+        line_count().alias("total_orders"),
         *revenue_aggs(),
         F.min("sale_date").alias("first_purchase"),
         F.max("sale_date").alias("last_purchase"),
@@ -174,7 +184,7 @@ def executive_kpis(sales: DataFrame) -> DataFrame:
     v = valid_sales(sales)
     kpis = v.agg(
         *revenue_aggs(),
-        F.count("sale_id").alias("total_transactions"),
+        line_count().alias("total_transactions"),
         F.sum("quantity").alias("total_units_sold"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_id").alias("unique_products_sold"),
