@@ -10,6 +10,8 @@ it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,17 @@ def _write_counted(df: DataFrame, spark: SparkSession, layer: str, name: str, **
     return stored, obs.get
 
 
+def _in_parallel(tasks: list[Callable[[], object]]) -> list:
+    """Run independent table writes as concurrent Spark jobs; results in task order.
+
+    Tables of one layer do not depend on each other, so their jobs share the
+    cluster instead of waiting for each other's last tasks.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _served(df: DataFrame, name: str) -> DataFrame:
     order = reports.report_order(name)
     return df.orderBy(*order) if order else df
@@ -63,8 +76,9 @@ def land_shopper_feed(spark: SparkSession, source_dir: str, load_time: dt.dateti
 def run_bronze(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> list[tuple]:
     """Land the three feeds with one load time and store their profile; rows per table."""
     counts, stored = [], {}
-    for feed in (SALES, STOCK, SHOPPERS):
-        table, measured = land_feed(spark, source_dir, feed, load_time)
+    feeds_in_order = (SALES, STOCK, SHOPPERS)
+    results = _in_parallel([lambda f=f: land_feed(spark, source_dir, f, load_time) for f in feeds_in_order])
+    for feed, (table, measured) in zip(feeds_in_order, results):
         stored[feed.name] = table
         counts.append((feed.bronze_table, int(measured["rows"])))
     profile = quality.profile_feeds(stored[SALES.name], stored[STOCK.name], stored[SHOPPERS.name])
@@ -116,8 +130,11 @@ def clean_customers(spark: SparkSession, source_dir: str, load_time: dt.datetime
 def run_silver(spark: SparkSession, landed: dict[str, DataFrame]) -> list[tuple]:
     """Build the three silver tables from landed feeds; rows and valid rows per table."""
     counts = []
-    for name, feed in SILVER_TABLES.items():
-        _, measured = write_silver(spark, name, landed[feed.name])
+    names = list(SILVER_TABLES)
+    results = _in_parallel(
+        [lambda n=n: write_silver(spark, n, landed[SILVER_TABLES[n].name]) for n in names]
+    )
+    for name, (_, measured) in zip(names, results):
         valid = measured.get("valid_rows")
         counts.append((name, int(measured["rows"]), None if valid is None else int(valid)))
     return counts
@@ -185,11 +202,13 @@ executive_kpis.__doc__ = "Gold executive_kpis: the one-row headline figures."
 
 
 def run_gold(spark: SparkSession, silver: dict[str, DataFrame]) -> list[tuple]:
-    counts = []
-    for name in GOLD_TABLES:
-        _, measured = write_gold(spark, name, silver["sales"], silver["inventory"], silver["customers"])
-        counts.append((name, int(measured["rows"])))
-    return counts
+    results = _in_parallel(
+        [
+            lambda n=n: write_gold(spark, n, silver["sales"], silver["inventory"], silver["customers"])
+            for n in GOLD_TABLES
+        ]
+    )
+    return [(name, int(measured["rows"])) for name, (_, measured) in zip(GOLD_TABLES, results)]
 
 
 def stored_silver(spark: SparkSession) -> dict[str, DataFrame]:
