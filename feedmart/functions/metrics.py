@@ -3,7 +3,8 @@
 Reports round half away from zero.  Rounding a quotient that was first cut
 to a fixed number of decimals can round twice, so every rounded ratio here is
 computed with exact integral division: for whole numbers n and d,
-round(n / d) = sign(n * d) * ((2|n| + |d|) div (2|d|)).
+round(n / d) = sign(n * d) * floor((2|n| + |d|) / (2|d|)), the floor taken
+exactly on whole decimals.
 The result is a whole count of hundredths (or tenths) and becomes a double by
 one correctly rounded division, which gives the double nearest the decimal
 figure.  All of it stays inside Spark's generated code: no Python runs per row.
@@ -30,13 +31,19 @@ def micros(amount: Column | str) -> Column:
     return whole(as_col(amount).cast(f"decimal(38,{MONEY_SCALE})") * F.lit(10**MONEY_SCALE))
 
 
+def floor_div(a: Column, b: Column) -> Column:
+    """Exact integral quotient of non-negative whole decimals, as a whole decimal (no 64-bit limit)."""
+    return whole((a - a % b) / b)
+
+
 def rounded_ratio(num: Column, den: Column) -> Column:
     """round(num / den) half away from zero for whole numbers; NULL when den is 0 or NULL."""
     n = whole(num)
     d = whole(den)
     two = F.lit(2).cast(WHOLE)
-    magnitude = F.call_function("div", two * F.abs(n) + F.abs(d), two * F.abs(d))
-    return F.when(d != 0, magnitude * F.signum(n).cast("long") * F.signum(d).cast("long"))
+    magnitude = floor_div(two * F.abs(n) + F.abs(d), two * F.abs(d))
+    sign = whole(F.signum(n)) * whole(F.signum(d))
+    return F.when(d != 0, whole(magnitude * sign))
 
 
 def scaled(count: Column, places: int) -> Column:
