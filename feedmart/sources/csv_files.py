@@ -1,0 +1,46 @@
+"""Vendor CSV files read directly, for deliveries that arrive as files rather than tables.
+
+Files are read with a header and a declared all-text schema (no inference
+pass, no lost leading zeros), in permissive mode: a line with too few or too
+many fields is kept, its whole text in ``_corrupt_record``.  Fields map to
+the feed's columns by position, so a header spelled differently by a vendor
+(``Product ID``) still lands in the right column.  Each row carries its file
+and the file's modification time as ``source_file`` and ``received_at``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedmart.sources.feeds import Feed, land
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Rows of the feed's CSV files at ``path`` in the feed layout, with ``_corrupt_record``."""
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in feed.columns] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+    )
+    rows = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .csv(path)
+    )
+    return rows.select(
+        *[F.col(f"`{c}`") for c in feed.columns],
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col(CORRUPT_COLUMN),
+    )
+
+
+def land_feed_csv(spark: SparkSession, path: str, feed: Feed, load_time: dt.datetime | None = None) -> DataFrame:
+    """Bronze layout of CSV deliveries, the corrupt-record column kept beside it."""
+    return land(read_feed_csv(spark, path, feed), feed, load_time, keep=(CORRUPT_COLUMN,))

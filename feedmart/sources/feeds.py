@@ -116,9 +116,12 @@ def load_time_col(load_time: dt.datetime | None) -> Column:
     return F.lit(load_time or DEFAULT_LOAD_TIME).cast("timestamp")
 
 
-def land(raw: DataFrame, feed: Feed, load_time: dt.datetime | None = None) -> DataFrame:
-    """Bronze layout of a feed: vendor columns as sent, received_at, _ingested_at, _source_file."""
-    ids = [F.col(c) for c in LINE_ID if c in raw.columns]
+def land(raw: DataFrame, feed: Feed, load_time: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze layout of a feed: vendor columns as sent, received_at, _ingested_at, _source_file.
+
+    Line identities, when present, and the ``keep`` columns follow at the end.
+    """
+    ids = [F.col(c) for c in (*LINE_ID, *keep) if c in raw.columns]
     return raw.select(
         *[F.col(f"`{c}`") for c in feed.columns],
         F.col("received_at"),
