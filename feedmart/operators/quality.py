@@ -34,6 +34,7 @@ from feedmart.operators.cleaning import (
     sale_survivors,
 )
 from feedmart.sources.feeds import LINE_ID, SALES, SHOPPERS, STOCK, Feed
+from feedmart.sources.store import checkpoint_root
 
 
 class SchemaRejected(ValueError):
@@ -140,10 +141,16 @@ def require_accepted(report: DataFrame, feed: Feed) -> None:
 
 
 def ensure_line_ids(lines: DataFrame) -> DataFrame:
-    """Give each line an identity when the input has none (for in-memory frames)."""
+    """Give each line an identity when the input has none (a frame not read from files).
+
+    Generated ids are not stable under recomputation, so they are written
+    once to the shared checkpoint folder before the lines are used twice.
+    """
     if all(c in lines.columns for c in LINE_ID):
         return lines
-    return lines.withColumns({"_line_file": F.lit(""), "_line_no": F.monotonically_increasing_id()})
+    checkpoint_root(lines.sparkSession)
+    ided = lines.withColumns({"_line_file": F.lit(""), "_line_no": F.monotonically_increasing_id()})
+    return ided.checkpoint(eager=True)
 
 
 def survivor_flags(lines: DataFrame) -> DataFrame:
