@@ -68,8 +68,7 @@ def _stop_after_a_batch(query: StreamingQuery, timeout_s: float = 300.0) -> None
         if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
             break
         status = query.status
-        idle = not status.get("isDataAvailable") and not status.get("isTriggerActive")
-        if idle and query.recentProgress and time.monotonic() - started > 2.0:
+        if status.get("message") == "Waiting for data to arrive" and not status.get("isTriggerActive"):
             break
         time.sleep(0.2)
     query.stop()
