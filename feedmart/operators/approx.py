@@ -16,8 +16,8 @@ from feedmart.operators.reports import valid_sales
 # Relative standard deviation of the distinct-count sketches; 5 standard
 # deviations stay within a 5% relative error.
 DISTINCT_RSD = 0.01
-# Quantile summary accuracy: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Quantile summary accuracy: the rank error is at most n / accuracy, a tenth of the 1% allowed.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_unique_counts(sales: DataFrame) -> DataFrame:

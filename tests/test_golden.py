@@ -60,13 +60,16 @@ def _landed(spark, feed, rows):
     return land(spark.createDataFrame(full, feed.schema), feed, T)
 
 
-@pytest.fixture(scope="module")
-def silver(spark):
-    return {
+@pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "no-ansi"])
+def silver(spark, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield {
         "sales": cleaning.clean_sales(_landed(spark, SALES, SALES_ROWS)).cache(),
         "inventory": cleaning.clean_inventory(_landed(spark, STOCK, STOCK_ROWS)).cache(),
         "customers": cleaning.clean_customers(_landed(spark, SHOPPERS, CUSTOMER_ROWS)).cache(),
     }
+    spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_silver_tables(silver):
