@@ -121,6 +121,15 @@ def build_daily_state(spark: SparkSession, lines: DataFrame, state: str, daily:
 
 def update_daily_state(spark: SparkSession, new_lines: DataFrame, state: str, daily: str) -> list:
     """Run 2: re-pick survivors of the days new lines touch and restate those days only."""
+    # The new delivery is read twice below (touched days, then the merge); keep it once.
+    new_lines = new_lines.select(*SURVIVOR_COLUMNS).persist()
+    try:
+        return _update_daily_state(spark, new_lines, state, daily)
+    finally:
+        new_lines.unpersist()
+
+
+def _update_daily_state(spark: SparkSession, new_lines: DataFrame, state: str, daily: str) -> list:
     # Touched days are bounded by the calendar, so they are collected to prune partitions statically.
     touched = [r["sale_date"] for r in new_lines.select("sale_date").distinct().collect()]
     if not touched:

@@ -93,3 +93,33 @@ def test_batch_plans_stay_in_the_jvm_and_push_filters(spark):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text, bad
     assert "IsNotNull(customer_id)" in _plan(plans[0])
+
+
+def test_incremental_revenue_is_independent_of_the_cutoff_and_rerun_safe(spark):
+    from feedmart.plans import incremental
+    from feedmart.sources.store import table_location
+
+    folder = data_dir("odd")
+    early = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    late = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    a = Counter(spark_rows(incremental.incremental_daily_revenue(spark, folder, cutoff=early)))
+    b = Counter(spark_rows(incremental.incremental_daily_revenue(spark, folder, cutoff=late)))
+    assert a == b
+    lines = cleaning.convert_sales(feeds.landed_feed(spark, folder, feeds.SALES))
+    later = lines.where(F.col("received_at") > F.lit(late))
+    incremental.update_daily_state(spark, later, "sales_by_day_state", "daily_revenue_incremental")
+    again = spark.read.parquet(table_location(spark, "gold", "daily_revenue_incremental"))
+    assert Counter(spark_rows(again.select(*reports.DAILY_COLUMNS))) == b
+
+
+def test_incremental_landing_lands_each_file_once(spark):
+    from feedmart.plans import incremental
+
+    folder = data_dir("sf0.001")
+    first = Counter(r[:-2] + r[-1:] for r in spark_rows(incremental.incremental_landing(spark, folder)))
+    raw = feeds.read_feed(spark, folder, feeds.SALES)
+    landed_again = incremental.land_new_files(spark, raw, "raw_sales_incremental", incremental.SECOND_LOAD_TIME)
+    table = incremental.landed_sales_table(spark, "raw_sales_incremental")
+    assert Counter(r[:-2] + r[-1:] for r in spark_rows(table)) == first
+    assert table.count() == raw.count()
+    assert landed_again >= 0
