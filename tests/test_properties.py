@@ -123,3 +123,20 @@ def test_incremental_landing_lands_each_file_once(spark):
     assert Counter(r[:-2] + r[-1:] for r in spark_rows(table)) == first
     assert table.count() == raw.count()
     assert landed_again >= 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, duck_odd):
+    from conftest import assert_same_rows
+    from feedmart.operators import quality_sql
+    from feedmart.plans import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(jobs.vendor_scorecard(spark, data_dir("odd")), duck_odd, quality_sql.VENDOR_SCORECARD_SQL)
+        late = jobs.late_arrivals(spark, data_dir("odd")).select("sale_id", "source_file", "sale_date", "days_late")
+        want = duck_odd.execute(
+            f"SELECT sale_id, source_file, sale_date, days_late FROM ({quality_sql.LATE_ARRIVALS_SQL})").fetchall()
+        assert Counter(tuple(r) for r in late.collect()) == Counter(want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
