@@ -45,17 +45,38 @@ def stream_paths(spark: SparkSession, name: str, root: str | None = None) -> tup
     return f"{lake_root(spark)}/stream/{name}", f"{checkpoint_root(spark)}/feedmart-streams/{name}"
 
 
-def run_to_end(make_writer: Callable[[], DataStreamWriter], restarts: int = 0) -> None:
+def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int) -> StreamingQuery:
+    """Start a query with its state split into ``state_partitions`` partitions.
+
+    A stateful query fixes its number of state partitions from the shuffle
+    setting when it first starts (later restarts reuse the checkpointed
+    value).  The query keeps its own copy of the session settings, so the
+    caller's setting is restored as soon as the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_to_end(make_writer: Callable[[], DataStreamWriter], restarts: int = 0,
+               state_partitions: int | None = None) -> None:
     """Run a stream until every available file is consumed.
 
     With ``restarts`` the stream is stopped after its first batch that many
     times and started again from its checkpoint before it drains, which is
-    how a job resumes after a stop.
+    how a job resumes after a stop.  State is partitioned over the cluster's
+    cores unless ``state_partitions`` says otherwise.
     """
+    spark = SparkSession.getActiveSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     for _ in range(restarts):
-        query = make_writer().trigger(processingTime="0 seconds").start()
+        query = _start(spark, make_writer().trigger(processingTime="0 seconds"), parts)
         _stop_after_a_batch(query)
-    query = make_writer().trigger(availableNow=True).start()
+    query = _start(spark, make_writer().trigger(availableNow=True), parts)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
