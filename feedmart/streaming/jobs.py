@@ -39,7 +39,7 @@ def land_sales_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 1,
     """Land arriving sales lines into the bronze sales table, exactly once across restarts."""
     out, cp = stream_paths(spark, "raw_sales", root)
     landed = operators.land_stream(feed_stream(spark, arrivals_dir, SALES), SALES)
-    run_to_end(_file_sink(landed, out, cp), restarts)
+    run_to_end(spark, _file_sink(landed, out, cp), restarts)
     return spark.read.schema(landed.schema).parquet(out)
 
 
@@ -50,7 +50,7 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
     kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window).select(
         *cleaning.SALES_COLUMNS
     )
-    run_to_end(_file_sink(kept, out, cp), restarts)
+    run_to_end(spark, _file_sink(kept, out, cp), restarts)
     return spark.read.schema(kept.schema).parquet(out)
 
 
@@ -197,7 +197,7 @@ def sales_daily_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
     def make():
         return kept.writeStream.foreachBatch(closer).option("checkpointLocation", cp).outputMode("append")
 
-    run_to_end(make, restarts)
+    run_to_end(spark, make, restarts)
     return closer
 
 
@@ -221,7 +221,7 @@ def inventory_alerts_stream(spark: SparkSession, arrivals_dir: str, restarts: in
     """Reorder-urgency changes of products as inventory snapshots arrive."""
     out, cp = stream_paths(spark, "inventory_alerts", root)
     alerts = operators.inventory_alerts(feed_stream(spark, arrivals_dir, STOCK))
-    run_to_end(_file_sink(alerts, out, cp), restarts)
+    run_to_end(spark, _file_sink(alerts, out, cp), restarts)
     return spark.read.schema(alerts.schema).parquet(out)
 
 
@@ -243,7 +243,7 @@ def customer_upserts_stream(spark: SparkSession, arrivals_dir: str, restarts: in
     def make():
         return state.writeStream.foreachBatch(write_changes).option("checkpointLocation", cp).outputMode("update")
 
-    run_to_end(make, restarts)
+    run_to_end(spark, make, restarts)
     return current_customers(spark, out)
 
 

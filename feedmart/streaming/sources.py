@@ -62,7 +62,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int)
         spark.conf.set(key, before)
 
 
-def run_to_end(make_writer: Callable[[], DataStreamWriter], restarts: int = 0,
+def run_to_end(spark: SparkSession, make_writer: Callable[[], DataStreamWriter], restarts: int = 0,
                state_partitions: int | None = None) -> None:
     """Run a stream until every available file is consumed.
 
@@ -71,7 +71,6 @@ def run_to_end(make_writer: Callable[[], DataStreamWriter], restarts: int = 0,
     how a job resumes after a stop.  State is partitioned over the cluster's
     cores unless ``state_partitions`` says otherwise.
     """
-    spark = SparkSession.getActiveSession()
     parts = state_partitions or spark.sparkContext.defaultParallelism
     for _ in range(restarts):
         query = _start(spark, make_writer().trigger(processingTime="0 seconds"), parts)
