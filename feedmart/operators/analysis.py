@@ -207,13 +207,19 @@ def revenue_calendar(daily: DataFrame) -> DataFrame:
     span = daily.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("sale_date"))
     j = days.join(daily.withColumn("has_sales", F.lit(True)), "sale_date", "left")
+    sold = F.coalesce(F.col("has_sales"), F.lit(False))
+
+    def filled(column: str, default: Column) -> Column:
+        # A sales day keeps its own values (even NULL ones); only days without sales get the default.
+        return F.when(sold, F.col(column)).otherwise(default).alias(column)
+
     return j.select(
         "sale_date",
-        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
-        F.coalesce("total_transactions", F.lit(0).cast("long")).alias("total_transactions"),
-        F.coalesce("total_units_sold", F.lit(0).cast("long")).alias("total_units_sold"),
+        filled("total_revenue", F.lit(0.0)),
+        filled("total_transactions", F.lit(0).cast("long")),
+        filled("total_units_sold", F.lit(0).cast("long")),
         "avg_order_value",
-        F.coalesce("has_sales", F.lit(False)).alias("has_sales"),
+        sold.alias("has_sales"),
     )
 
 

@@ -112,8 +112,10 @@ GROUP BY ROLLUP (month, category)"""
 )
 
 REVENUE_CALENDAR_SQL = with_gold(
-    """SELECT CAST(c.d AS DATE) AS sale_date, coalesce(d.total_revenue, 0.0) AS total_revenue,
-       coalesce(d.total_transactions, 0) AS total_transactions, coalesce(d.total_units_sold, 0) AS total_units_sold,
+    """SELECT CAST(c.d AS DATE) AS sale_date,
+       CASE WHEN d.sale_date IS NULL THEN 0.0 ELSE d.total_revenue END AS total_revenue,
+       CASE WHEN d.sale_date IS NULL THEN 0 ELSE d.total_transactions END AS total_transactions,
+       CASE WHEN d.sale_date IS NULL THEN 0 ELSE d.total_units_sold END AS total_units_sold,
        d.avg_order_value, d.sale_date IS NOT NULL AS has_sales
 FROM (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS d FROM daily
       HAVING count(*) > 0) c

@@ -10,6 +10,7 @@ it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +22,8 @@ from feedmart.sources import feeds
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK, Feed
 from feedmart.sources.store import read_stored, replace_table
 
+log = logging.getLogger(__name__)
+
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SILVER_TABLES = {"sales": SALES, "inventory": STOCK, "customers": SHOPPERS}
 GOLD_TABLES = ("daily_revenue", "product_performance", "inventory_health", "customer_summary", "executive_kpis")
@@ -54,8 +57,11 @@ def _served(df: DataFrame, name: str) -> DataFrame:
 
 
 def land_feed(spark: SparkSession, source_dir: str, feed: Feed, load_time: dt.datetime | None = None):
+    """Replace a bronze table with the feed as sent; the rows landed are counted during the write."""
     landed = feeds.landed_feed(spark, source_dir, feed, load_time)
-    return _write_counted(landed, spark, BRONZE, feed.bronze_table)
+    stored, measured = _write_counted(landed, spark, BRONZE, feed.bronze_table)
+    log.info("landed %s rows into bronze %s", measured["rows"], feed.bronze_table)
+    return stored, measured
 
 
 def land_sale_feed(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
