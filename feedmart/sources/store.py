@@ -54,7 +54,8 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 
 def replace_table(
-    df: DataFrame, spark: SparkSession, layer: str, name: str, partition_by: list[str] | None = None
+    df: DataFrame, spark: SparkSession, layer: str, name: str, partition_by: list[str] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Replace a table whole and return it as read back from storage.
 
@@ -66,15 +67,16 @@ def replace_table(
         # Rebalance by the partition columns: adaptive execution merges small
         # partitions and splits skewed ones, so each folder gets few, well-sized files.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_stored(spark, layer, name, df.schema if not partition_by else None)
+    writer.save(path)
+    return read_stored(spark, layer, name, df.schema if not partition_by else None, fmt)
 
 
-def read_stored(spark: SparkSession, layer: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
+def read_stored(spark: SparkSession, layer: str, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """A stored table (Parquet unless another file format was used to write it)."""
+    reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_location(spark, layer, name))
+    return reader.load(table_location(spark, layer, name))

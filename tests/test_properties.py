@@ -140,3 +140,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, duck_odd):
         assert Counter(tuple(r) for r in late.collect()) == Counter(want)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_replace_table_replaces_in_any_file_format(spark):
+    from feedmart.sources.store import replace_table
+
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    second = spark.createDataFrame([(3, "c")], "k int, v string")
+    for fmt in ("parquet", "orc"):
+        replace_table(first, spark, "scratch", f"replace_{fmt}", fmt=fmt)
+        stored = replace_table(second, spark, "scratch", f"replace_{fmt}", fmt=fmt)
+        assert [tuple(r) for r in stored.collect()] == [(3, "c")]
