@@ -99,7 +99,8 @@ def dedup_within_window(stream: DataFrame, window: dt.timedelta, lateness: str =
         "received_us", F.unix_micros("received_at")
     )
     kept = (
-        lines.withWatermark("received_at", lateness)
+        lines.select(*[f.name for f in _DEDUP_OUT.fields])
+        .withWatermark("received_at", lateness)
         .groupBy(*cleaning.SALE_KEY)
         .applyInPandasWithState(
             _dedup_fn(int(window.total_seconds() * 1_000_000)),
