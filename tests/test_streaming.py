@@ -63,3 +63,24 @@ def test_inventory_alerts_fire_on_urgency_changes_only(spark):
                     key=lambda r: r["changed_at"])
     assert [(r["reorder_urgency"], r["previous_urgency"], r["stock_qty"]) for r in alerts] == [
         ("OK", None, 100), ("WATCH", "OK", 12), ("OUT OF STOCK", "WATCH", 0)]
+
+
+def line(sale_id, sale_date, received, customer="C000000001"):
+    # Made-up valid sales line with its own product, so no two lines are duplicates.
+    return (sale_id, f"PRD-{sale_id[1:]:0>8}", customer, sale_date, "1", "10.00", "ST01", None, "f.csv", received)
+
+
+def test_daily_totals_route_lines_behind_the_lateness_allowance(spark):
+    files = [
+        [line("S1", "2024-03-10", at(10)), line("S2", "2024-03-12", at(10))],  # max becomes 03-12
+        [line("S3", "2024-03-05", at(12))],   # 7 days before 03-12: not late
+        [line("S4", "2024-03-04", at(13))],   # 8 days before 03-12: late, watermark 03-05
+        [line("S5", "2024-03-20", at(20)), line("S6", "2024-03-12", at(20))],  # same step: S6 not late
+    ]
+    arrivals = _arrivals(spark, SALES, files)
+    root = tempfile.mkdtemp(prefix="feedmart-stream-")
+    daily = {r["sale_date"].day: r["total_transactions"] for r in jobs.stream_daily_revenue(spark, arrivals, root=root)
+             .collect()}
+    late = jobs.stream_late_quarantine(spark, arrivals, root=root).collect()
+    assert [(r["sale_id"], r["watermark_date"]) for r in late] == [("S4", dt.date(2024, 3, 5))]
+    assert daily == {5: 1, 10: 1, 12: 2, 20: 1}
