@@ -74,6 +74,13 @@ def replace_table(
     return read_stored(spark, layer, name, df.schema if not partition_by else None, fmt)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_stored(spark: SparkSession, layer: str, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """A stored table (Parquet unless another file format was used to write it)."""
     reader = spark.read.format(fmt)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from feedmart.functions.metrics import mean_money, round_money
 from feedmart.operators import cleaning, merges, reports
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
+from feedmart.sources.store import path_exists
 from feedmart.streaming import operators
 from feedmart.streaming.sources import feed_stream, run_to_end, stream_paths
 
@@ -97,13 +98,12 @@ class DayCloser:
         return f"{self.root}/{part}/batch={batch_id}"
 
     def last_committed(self, spark: SparkSession, before: int):
-        try:
-            meta = spark.read.schema(f"{_META_SCHEMA}, batch bigint").parquet(f"{self.root}/meta")
-            row = meta.where(F.col("batch") < before).orderBy(F.col("batch").desc()).limit(1).collect()
-        except Exception as missing:
-            if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-                return None
-            raise
+        """The newest batch below ``before`` whose outputs were all written (its meta row exists)."""
+        meta_root = f"{self.root}/meta"
+        if not path_exists(spark, meta_root):
+            return None
+        meta = spark.read.schema(f"{_META_SCHEMA}, batch bigint").parquet(meta_root)
+        row = meta.where(F.col("batch") < before).orderBy(F.col("batch").desc()).limit(1).collect()
         return row[0] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
