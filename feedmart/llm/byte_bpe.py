@@ -28,7 +28,8 @@ SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
+LONG_WORD = 300  # bytes
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,10 +38,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def fold_merges(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: merge the adjacent pair of lowest rank, leftmost first, until none is left."""
     if word in ranks:
-        return (ranks[word],)
+        return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _fold_long_word(word, ranks)
+    none = len(ranks) + 1_000_000_000
+    starts = list(range(len(word) + 1))
+    pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]  # rank of each piece joined to the next
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        del starts[at + 1], pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(word[starts[at] : starts[at + 2]], none)
+        if at:
+            pairs[at - 1] = ranks.get(word[starts[at - 1] : starts[at + 1]], none)
+    return [ranks[word[a:b]] for a, b in zip(starts, starts[1:], strict=False)]
+
+
+def _fold_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same in time that grows little faster than the word, with pairs waiting in a heap."""
     size = len(word)
     end = list(range(1, size + 1))  # where the piece that starts here ends; 0 once it is merged away
     before = list(range(-1, size - 1))  # start of the piece before
@@ -59,7 +77,7 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
                 heapq.heappush(pairs, (grown, left))
         if left and (grown := ranks.get(word[before[left] : after])) is not None:
             heapq.heappush(pairs, (grown, before[left]))
-    return tuple(ranks[word[i : end[i]]] for i in range(size) if end[i])
+    return [ranks[word[i : end[i]]] for i in range(size) if end[i]]
 
 
 class Encoder(dict):
@@ -76,7 +94,8 @@ class Encoder(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(chain.from_iterable(fold_merges(w.encode(), self.ranks) for w in self.split.findall(piece)))
+        words = [piece] if piece[1:].isalpha() and piece[0] == " " else self.split.findall(piece)
+        ids = tuple(chain.from_iterable(fold_merges(word.encode(), self.ranks) for word in words))
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[piece] = ids

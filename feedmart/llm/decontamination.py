@@ -3,13 +3,14 @@
 The test items form an inverted index with BM25 weights, each item's weights divided by their sum, so
 that a passage holding all of an item's words scores 1.  Every text is cut into overlapping passages,
 each at least twice as long as the longest item, and every passage is a query that retrieves all
-items above a threshold.  Block-max WAND finds them without scoring the others: items are visited in
-order, and skipped while the largest weights of the words' lists, or of the blocks of those lists,
-cannot add up to the threshold.
+items above a threshold.  Block-max WAND finds them without scoring the others: the index knows the
+largest weight of each word in each block of items.  Blocks where these cannot add up to the threshold
+are passed over, and within a block so are all items up to the first where they can.
 
 Retrieved items are then verified.  An item's last sentence is its answer, what precedes it the
-question; an item without at least five words before its last sentence is all question.  An item counts as leaked if the passage holds
-enough of the question's five-word shingles (of the whole question, if it is shorter) and of the answer's words.
+question; an item without at least five words before its last sentence is all question.  An item counts
+as leaked if the passage holds enough of the question's five-word shingles (of the whole question, if it
+is shorter) and of the answer's words.
 
 NULL and empty texts hold no items; NULL or wordless items are in no text.  Case, punctuation and
 white space do not matter.
@@ -22,7 +23,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
 SHINGLE = 5
-BLOCK_SIZE = 64
-MOST_INDEXED_CHARACTERS = 20_000_000
+BLOCKS = 64
+MOST_INDEXED_CHARACTERS = 5_000_000
 NOT_WORD = re.compile(r"[\W_]+")
 LAST_SENTENCE = re.compile(r"(?s)^(.*[.!?])\s+(\S.*)$")
 LEAK = "array<struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double>>"
@@ -43,16 +44,6 @@ def words_of(text: str) -> list[str]:
     return [word for token in text.lower().split() if (word := NOT_WORD.sub("", token))]
 
 
-@dataclass
-class Postings:
-    """One word's list: items in ascending order, their weights and the largest weight of each block."""
-
-    items: list[int] = field(default_factory=list)
-    weights: list[float] = field(default_factory=list)
-    largest: float = 0.0
-    block_largest: list[float] = field(default_factory=list)
-
-
 class ItemIndex:
     """Inverted index of test items for block-max WAND."""
 
@@ -73,11 +64,11 @@ class ItemIndex:
             }
             whole = sum(raw.values())
             for word, weight in raw.items():
-                if word not in self.numbers:
-                    self.numbers[word] = len(self.lists)
-                    self.lists.append(Postings())
-                self.lists[self.numbers[word]].items.append(len(self.ids))
-                self.lists[self.numbers[word]].weights.append(weight / whole)
+                number = self.numbers.setdefault(word, len(self.lists))
+                if number == len(self.lists):
+                    self.lists.append(([], []))
+                self.lists[number][0].append(len(self.ids))
+                self.lists[number][1].append(weight / whole)
             parts = LAST_SENTENCE.match(text.strip())
             question, answer = (words_of(parts[1]), words_of(parts[2])) if parts else (words, [])
             if len(question) < SHINGLE:
@@ -86,47 +77,47 @@ class ItemIndex:
             self.questions.append(shingles(question, min(SHINGLE, len(question))))
             self.answers.append(set(answer))
             self.longest = max(self.longest, len(words))
-        for postings in self.lists:
-            postings.block_largest = [max(postings.weights[i : i + BLOCK_SIZE]) for i in range(0, len(postings.weights), BLOCK_SIZE)]
-            postings.largest = max(postings.weights)
-        self.largest = np.array([p.largest for p in self.lists] + [0.0])
-
-    def search(self, words: list[int], threshold: float) -> list[tuple[int, float]]:
-        """All items whose weights of these distinct words add up to ``threshold``, by block-max WAND."""
+        self.block_size = max(1, -(-len(self.ids) // BLOCKS))
+        self.largest = np.zeros((len(self.lists) + 1, BLOCKS))  # the last row is for words of no item
+        for row, (numbers, weights) in zip(self.largest, self.lists, strict=False):
+            np.maximum.at(row, np.array(numbers) // self.block_size, weights)
+
+    def search(self, words: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """All items whose weights of these distinct words add up to ``threshold``."""
+        bounds = self.largest[words]
         found = []
-        cursors = [[self.lists[w].items[0], 0, self.lists[w]] for w in words]
-        while cursors:
-            cursors.sort(key=lambda c: c[0])
-            bound, pivot = 0.0, -1
-            for place, cursor in enumerate(cursors):
-                bound += cursor[2].largest
-                if bound >= threshold:
-                    pivot = place
-                    break
-            if pivot < 0:
-                break
-            item = cursors[pivot][0]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
-                pivot += 1
-            ahead = cursors[: pivot + 1]
-            for cursor in ahead:
-                if cursor[0] < item:
-                    cursor[1] = bisect_left(cursor[2].items, item, cursor[1])
-            live = [c for c in ahead if c[1] < len(c[2].items)]
-            if sum(c[2].block_largest[c[1] // BLOCK_SIZE] for c in live) >= threshold:
-                score = sum(c[2].weights[c[1]] for c in live if c[2].items[c[1]] == item)
-                if score >= threshold:
-                    found.append((item, score))
-                follow = item + 1
-            else:  # no item can qualify before one of these blocks ends or another list begins
-                ends = [c[2].items[min((c[1] // BLOCK_SIZE + 1) * BLOCK_SIZE, len(c[2].items)) - 1] + 1 for c in live]
-                follow = max(item + 1, min(ends + [c[0] for c in cursors[pivot + 1 : pivot + 2]]))
-            for cursor in ahead:
-                cursor[1] = bisect_left(cursor[2].items, follow, cursor[1])
-                cursor[0] = cursor[2].items[cursor[1]] if cursor[1] < len(cursor[2].items) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
+        for block in np.flatnonzero(bounds.sum(axis=0) >= threshold):
+            held = np.flatnonzero(bounds[:, block])
+            found += self._search_block(int(block), words[held].tolist(), bounds[held, block].tolist(), threshold)
         return found
 
+    def _search_block(self, block: int, words: list[int], bounds: list[float], threshold: float) -> list[tuple[int, float]]:
+        """WAND over one block, given the largest weight of each word there."""
+        end, found = (block + 1) * self.block_size, []
+        cursors = []  # item, place in the word's list, bound, word
+        for word, bound in zip(words, bounds, strict=True):
+            place = bisect_left(self.lists[word][0], block * self.block_size)
+            cursors.append((self.lists[word][0][place], place, bound, word))
+        while True:
+            cursors.sort()
+            pivot = next((c[0] for c, total in zip(cursors, accumulate(c[2] for c in cursors), strict=True) if total >= threshold), end)
+            if pivot >= end:
+                return found
+            if cursors[0][0] == pivot:
+                score = sum(self.lists[word][1][place] for item, place, _, word in cursors if item == pivot)
+                if score >= threshold:
+                    found.append((pivot, score))
+                pivot += 1
+            moved = []
+            for item, place, bound, word in cursors:
+                if item < pivot:
+                    items = self.lists[word][0]
+                    place = bisect_left(items, pivot, place)
+                    item = items[place] if place < len(items) else end
+                if item < end:
+                    moved.append((item, place, bound, word))
+            cursors = moved
+
 
 def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
     """Distinct runs of ``size`` words."""
@@ -155,11 +146,7 @@ class PassageSearch:
         numbers = self._numbers(tokens)
         best: dict[int, tuple] = {}
         for start in range(0, max(1, len(tokens) - self.step), self.step):
-            present = np.bincount(numbers[start : start + 2 * self.step], minlength=len(self.index.largest)) > 0
-            if self.index.largest[present].sum() < self.threshold:
-                continue
-            present[-1] = False
-            retrieved = self.index.search(np.flatnonzero(present).tolist(), self.threshold)
+            retrieved = self.index.search(np.unique(numbers[start : start + 2 * self.step]), self.threshold)
             if not retrieved:
                 continue
             words = words_of(" ".join(tokens[start : start + 2 * self.step]))

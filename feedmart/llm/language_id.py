@@ -48,11 +48,14 @@ class LanguageModel:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages), np.float32)
 
-    def token_scores(self, token: str) -> np.ndarray:
-        """Summed scores of the words in a token between spaces, then how many words it holds."""
-        words = LETTERS.findall(token)
-        total = sum((self.word_scores(w) for w in words), np.zeros(len(self.languages), np.float32))
-        return np.append(total, len(words))
+    def token_scores(self, tokens: list[str]) -> np.ndarray:
+        """For each token between spaces the summed scores of its words, then how many words it holds."""
+        table = np.zeros((len(tokens), len(self.languages) + 1), np.float32)
+        for row, token in zip(table, tokens, strict=True):
+            for word in [token] if token.isalpha() else LETTERS.findall(token):
+                row[:-1] += self.word_scores(word)
+                row[-1] += 1
+        return table
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -105,7 +108,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 tokens = value.lower().split() if value else []
                 if tokens:
                     rows.make_room()
-                    numbers = rows.numbers(tokens, len(tokens))
+                    numbers = rows.numbers(tokens)
                     sums[i] = rows.rows[numbers].sum(axis=0, dtype=np.float64)
             yield _decide(sums, model.languages)
 

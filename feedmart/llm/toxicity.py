@@ -57,11 +57,12 @@ class ToxicityModel:
             rows.append(GRAM_ROWS + self.words[word])
         return rows or [0]
 
-    def projection(self, token: str) -> np.ndarray:
-        """What a token adds to the gates of both directions."""
-        rows = self.features(token)
-        vector = self.weights["vectors"][rows].sum(axis=0) / np.sqrt(len(rows))
-        return vector @ self.weights["into"] + self.weights["into_bias"]
+    def projections(self, tokens: list[str]) -> np.ndarray:
+        """What each token adds to the gates of both directions."""
+        parts = [self.features(token) for token in tokens]
+        sizes = np.array([len(p) for p in parts])
+        vectors = np.add.reduceat(self.weights["vectors"][list(chain.from_iterable(parts))], np.cumsum(sizes) - sizes)
+        return vectors / np.sqrt(sizes).astype(np.float32)[:, None] @ self.weights["into"] + self.weights["into_bias"]
 
 
 def windows(numbers: np.ndarray) -> np.ndarray:
@@ -173,11 +174,8 @@ def _initial_weights(words: int, rng: np.random.Generator) -> dict[str, np.ndarr
     }
 
 
-def _train(model: ToxicityModel, numbers: np.ndarray, toxic: np.ndarray, tokens: list[str], steps: int, rng: np.random.Generator) -> np.ndarray:
-    """Fit the weights to labelled windows with Adam, over ``steps`` batches of 256 windows.
-
-    Returns the projection of every token.
-    """
+def _train(model: ToxicityModel, numbers: np.ndarray, toxic: np.ndarray, tokens: list[str], steps: int, rng: np.random.Generator) -> None:
+    """Fit the weights to labelled windows with Adam, over ``steps`` batches of 256 windows."""
     weights = model.weights
     parts = [model.features(token) for token in tokens]
     sizes = np.array([len(p) for p in parts])
@@ -206,8 +204,6 @@ def _train(model: ToxicityModel, numbers: np.ndarray, toxic: np.ndarray, tokens:
             mean[name] += 0.1 * (slopes[name] - mean[name])
             square[name] += 0.01 * (slopes[name] ** 2 - square[name])
             weights[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    vectors = np.add.reduceat(weights["vectors"][flat], starts) / np.sqrt(sizes).astype(np.float32)[:, None]
-    return vectors @ weights["into"] + weights["into_bias"]
 
 
 def _of_texts(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -235,7 +231,9 @@ def fit(labelled: DataFrame, texts_per_label: int = 2_000, steps: int = 300, kno
     number = {token: i for i, token in enumerate(dict.fromkeys(token for tokens in texts for token in tokens))}
     cut = [windows(np.array([number[token] for token in tokens])) for tokens in texts]
     numbers, counts = np.concatenate(cut), np.array([len(c) for c in cut])
-    table = _train(model, numbers, np.repeat(toxic, counts), list(number), steps, rng)
+    _train(model, numbers, np.repeat(toxic, counts), list(number), steps, rng)
+
+    table = model.projections(list(number))
     logits = np.concatenate([_logits(table, numbers[i : i + WINDOWS_AT_ONCE], model.weights) for i in range(0, len(numbers), WINDOWS_AT_ONCE)])
     pooled, of_text = _of_texts(logits, counts), np.array([0.5, 0.5, 0.0])
     for _ in range(2_000):
@@ -249,7 +247,7 @@ def score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        rows = WordRows(model.projection, 6 * STATE_SIZE)
+        rows = WordRows(model.projections, 6 * STATE_SIZE)
         for texts in batches:
             scores = np.zeros(len(texts))
             waiting: list[np.ndarray] = []
@@ -269,7 +267,7 @@ def score(text: Column, model: ToxicityModel) -> Column:
             for place, text in enumerate(texts):
                 tokens = text.lower().split() if text else []
                 if tokens:
-                    waiting.append(windows(rows.numbers(tokens, len(tokens))))
+                    waiting.append(windows(rows.numbers(tokens)))
                     places.append(place)
                     held += len(waiting[-1])
                 if held >= WINDOWS_AT_ONCE:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 
@@ -15,25 +15,22 @@ class WordRows(dict):
     between texts, never while row numbers are in use.
     """
 
-    def __init__(self, compute: Callable[[str], np.ndarray], width: int, limit: int = 200_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, limit: int = 300_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
         self.rows = np.zeros((4096, width), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        number = len(self)
-        if number == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[number] = self.compute(word)
-        self[word] = number
-        return number
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """Row numbers of some words."""
+        if new := [word for word in set(words) if word not in self]:
+            first, after = len(self), len(self) + len(new)
+            if after > len(self.rows):
+                self.rows = np.concatenate([self.rows, np.zeros((max(after, len(self.rows)), self.rows.shape[1]), np.float32)])
+            self.rows[first:after] = self.compute(new)
+            self.update(zip(new, range(first, after), strict=True))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
     def make_room(self) -> None:
         if len(self) > self.limit:
             self.clear()
-            self.rows = np.zeros((4096, self.rows.shape[1]), np.float32)
-
-    def numbers(self, words: Iterable[str], count: int) -> np.ndarray:
-        """Row numbers of ``count`` words."""
-        return np.fromiter(map(self.__getitem__, words), np.int32, count)
