@@ -80,7 +80,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 1_000) -> LanguageModel:
     About ``texts_per_language`` whole texts of each language are used, picked by a hash of the
     text, which bounds the size of the model.  Their words are counted on the cluster.
     """
-    sample = samples.per_label(labelled, "lang", texts_per_language)
+    sample, _ = samples.per_label(labelled, "lang", texts_per_language)
     counted = (
         sample.select("label", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
         .groupBy("label", "word").count().toPandas()

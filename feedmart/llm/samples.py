@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 BUCKETS = 1_000_003
 
 
-def per_label(labelled: DataFrame, label: str, texts: int) -> DataFrame:
+def per_label(labelled: DataFrame, label: str, texts: int) -> tuple[DataFrame, dict]:
     """About ``texts`` distinct whole texts of each label, as columns ``text`` and ``label``.
 
+    Also returns how many rows of the whole table have each label.
+
     A text is picked by its hash, so the choice does not depend on how rows are partitioned, and
     repeated texts count once.  Rows with a NULL text or label are passed over.
     """
     labelled = labelled.select("text", F.col(label).alias("label")).where("text is not null and label is not null")
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if not sizes:
-        return labelled
+        return labelled, sizes
     share = F.create_map(*(F.lit(x) for value, n in sizes.items() for x in (value, min(1.0, texts / n))))
     picked = F.pmod(F.xxhash64("text"), F.lit(BUCKETS)) < share[F.col("label")] * BUCKETS
-    return labelled.where(picked).dropDuplicates()
+    return labelled.where(picked).dropDuplicates(), sizes

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -57,12 +58,23 @@ class ToxicityModel:
             rows.append(GRAM_ROWS + self.words[word])
         return rows or [0]
 
-    def projections(self, tokens: list[str]) -> np.ndarray:
+    def all_features(self, tokens: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Features of many tokens one after another, and how many each has."""
+        flat, sizes = array("i"), array("i")
+        for token in tokens:
+            rows = self.features(token)
+            flat.extend(rows)
+            sizes.append(len(rows))
+        return np.array(flat, np.int32), np.array(sizes, np.int64)
+
+    def projections(self, tokens: Iterable[str]) -> np.ndarray:
         """What each token adds to the gates of both directions."""
-        parts = [self.features(token) for token in tokens]
-        sizes = np.array([len(p) for p in parts])
-        vectors = np.add.reduceat(self.weights["vectors"][list(chain.from_iterable(parts))], np.cumsum(sizes) - sizes)
-        return vectors / np.sqrt(sizes).astype(np.float32)[:, None] @ self.weights["into"] + self.weights["into_bias"]
+        found = []
+        for some in batched(tokens, 10_000):
+            flat, sizes = self.all_features(some)
+            vectors = np.add.reduceat(self.weights["vectors"][flat], np.cumsum(sizes) - sizes)
+            found.append(vectors / np.sqrt(sizes).astype(np.float32)[:, None] @ self.weights["into"] + self.weights["into_bias"])
+        return np.concatenate(found)
 
 
 def windows(numbers: np.ndarray) -> np.ndarray:
@@ -174,13 +186,11 @@ def _initial_weights(words: int, rng: np.random.Generator) -> dict[str, np.ndarr
     }
 
 
-def _train(model: ToxicityModel, numbers: np.ndarray, toxic: np.ndarray, tokens: list[str], steps: int, rng: np.random.Generator) -> None:
+def _train(model: ToxicityModel, numbers: np.ndarray, toxic: np.ndarray, tokens: Iterable[str], steps: int, rng: np.random.Generator) -> None:
     """Fit the weights to labelled windows with Adam, over ``steps`` batches of 256 windows."""
     weights = model.weights
-    parts = [model.features(token) for token in tokens]
-    sizes = np.array([len(p) for p in parts])
+    flat, sizes = model.all_features(tokens)
     starts = np.cumsum(sizes) - sizes
-    flat = np.fromiter(chain.from_iterable(parts), np.int64, sizes.sum())
     trained = [name for name in weights if name != "of_text"]
     mean = {name: np.zeros_like(weights[name]) for name in trained}
     square = {name: np.zeros_like(weights[name]) for name in trained}
@@ -218,26 +228,35 @@ def fit(labelled: DataFrame, texts_per_label: int = 2_000, steps: int = 300, kno
     About ``texts_per_label`` whole texts of each label are used, whatever the size of the table;
     this bounds the memory and time of the training, which runs on the driver.
     """
-    sample = samples.per_label(labelled, "toxic", texts_per_label).orderBy(F.xxhash64("text"), "text", "label").toPandas()
-    texts = [text.lower().split() for text in sample["text"]]
-    toxic = sample["label"].to_numpy(np.float32)[[bool(t) for t in texts]]
-    texts = [t for t in texts if t]
-    common = Counter(NOT_LETTERS.sub("", token) for tokens in texts for token in set(tokens)).most_common(known_words)
+    sample, sizes = samples.per_label(labelled, "toxic", texts_per_label)
+    number: dict[str, int] = {}  # of each token
+    texts, toxic = [], []
+    for text, label in sample.orderBy(F.xxhash64("text"), "text", "label").toLocalIterator():
+        if tokens := text.lower().split():
+            texts.append(np.fromiter((number.setdefault(token, len(number)) for token in tokens), np.int32, len(tokens)))
+            toxic.append(float(label))
+    spread = np.bincount(np.concatenate([np.zeros(0, np.int32), *map(np.unique, texts)]), minlength=len(number))
+    common: Counter[str] = Counter()
+    for token, n in zip(number, spread.tolist(), strict=True):
+        common[NOT_LETTERS.sub("", token)] += n
     rng = np.random.default_rng(7)
-    model = ToxicityModel({word: i for i, (word, n) in enumerate(common) if n > 2}, _initial_weights(known_words, rng))
+    known = {word: i for i, (word, n) in enumerate(common.most_common(known_words)) if n > 2}
+    model = ToxicityModel(known, _initial_weights(known_words, rng))
     if not texts:
         model.weights["of_text"][:] = (0, 0, -30)
         return model
-    number = {token: i for i, token in enumerate(dict.fromkeys(token for tokens in texts for token in tokens))}
-    cut = [windows(np.array([number[token] for token in tokens])) for tokens in texts]
+    toxic = np.array(toxic, np.float32)
+    cut = [windows(text) for text in texts]
     numbers, counts = np.concatenate(cut), np.array([len(c) for c in cut])
-    _train(model, numbers, np.repeat(toxic, counts), list(number), steps, rng)
+    _train(model, numbers, np.repeat(toxic, counts), number, steps, rng)
 
-    table = model.projections(list(number))
+    table = model.projections(number)
     logits = np.concatenate([_logits(table, numbers[i : i + WINDOWS_AT_ONCE], model.weights) for i in range(0, len(numbers), WINDOWS_AT_ONCE)])
     pooled, of_text = _of_texts(logits, counts), np.array([0.5, 0.5, 0.0])
-    for _ in range(2_000):
-        of_text -= 0.05 * (pooled.T @ (_sigmoid(pooled @ of_text) - toxic) / len(toxic) + 0.001 * of_text)
+    # Weighted so that both labels are as common as in the whole table, which makes scores probabilities.
+    weight = np.where(toxic == 1, sizes.get(1, 0) / max(1, toxic.sum()), sizes.get(0, 0) / max(1, (1 - toxic).sum()))
+    for _ in range(5_000):
+        of_text -= 0.05 * (pooled.T @ (weight * (_sigmoid(pooled @ of_text) - toxic)) / weight.sum() + 0.001 * of_text)
     model.weights["of_text"] = of_text
     return model
 

@@ -3,7 +3,7 @@
 A rule such as ``example.com/en/`` fits its host and all subdomains where the path starts with the
 rule's path; of several that fit, the longest decides.  URLs that a rule decides are the labelled
 examples from which gradient-boosted trees learn to judge all others, by length, depth, digits,
-entropy, parameters and how often URLs with the same host ending were blocked.
+entropy, parameters and the share of blocked URLs with the same host ending.
 
 A URL that is NULL or has no ``://`` has an empty host and path, and the trees judge it like any
 other.  While the labelled URLs hold one verdict only, that verdict goes for all; without any, all
@@ -25,7 +25,7 @@ from feedmart.llm import samples
 ALLOW, BLOCK = "allow", "block"
 FEATURES = [
     "url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "entropy", "parameters", "parameter_length",
-    "suffix_share", "suffix_blocked",
+    "suffix_blocked",
 ]
 
 
@@ -73,7 +73,6 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, into: str) -> DataFrame
         "entropy": _entropy(url),
         "parameters": count(query, "="),
         "parameter_length": F.length(query),
-        "suffix_share": F.coalesce("share", F.lit(0.0)),
         "suffix_blocked": F.coalesce("blocked", F.lit(0.5)),
     }
     # One row for each host ending in a bounded sample, so small enough to broadcast.
@@ -99,22 +98,21 @@ def judge(urls: DataFrame, allowed: list[str], blocked: list[str], urls_per_verd
     by_rule = F.when(F.col("rule").isin(blocked), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
 
     labelled = judged.select(F.col("url").alias("text"), (by_rule == BLOCK).cast("int").alias("blocked"))
-    sample = samples.per_label(labelled, "blocked", urls_per_verdict).persist()
-    verdicts = [row["label"] for row in sample.select("label").distinct().collect()]
-    if len(verdicts) < 2:
+    sample, _ = samples.per_label(labelled, "blocked", urls_per_verdict)
+    sample = sample.persist()
+    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         sample.unpersist()
-        other = BLOCK if verdicts == [1] else ALLOW
+        other = BLOCK if 1 in sizes else ALLOW
         return judged.withColumn("verdict", F.coalesce(by_rule, F.lit(other)))
 
+    # Both verdicts weigh the same, so that the commoner one is not the answer to every doubt.
+    weight = F.when(F.col("label") == 1, 1 / sizes[1]).otherwise(1 / sizes[0]) * min(sizes.values())
     host, path = host_and_path(F.col("url"))
-    examples = sample.withColumnRenamed("text", "url").withColumns({"host": host, "path": path})
-    suffixes = (
-        examples.groupBy(_suffix(F.col("host")).alias("suffix"))
-        .agg(F.count("*").alias("urls"), F.avg("label").alias("blocked"))
-        .select("suffix", "blocked", (F.col("urls") / sample.count()).alias("share"))
-    )
-    trees = GBTClassifier(featuresCol="spelling", labelCol="label", maxIter=10, maxDepth=4, seed=11)
-    model = trees.fit(_with_features(examples, suffixes, "spelling").select("spelling", "label").coalesce(4))
+    examples = sample.withColumnRenamed("text", "url").withColumns({"host": host, "path": path, "weight": weight})
+    suffixes = examples.groupBy(_suffix(F.col("host")).alias("suffix")).agg((F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("blocked"))
+    trees = GBTClassifier(featuresCol="spelling", labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=11)
+    model = trees.fit(_with_features(examples, suffixes, "spelling").select("spelling", "label", "weight").coalesce(4))
     scored = model.transform(_with_features(judged, suffixes, "spelling"))
     by_trees = F.when(vector_to_array("probability")[1] >= 0.5, BLOCK).otherwise(ALLOW)
     return scored.select("id", "url", "host", "path", "rule", F.coalesce(by_rule, by_trees).alias("verdict"))
