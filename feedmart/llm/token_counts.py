@@ -18,8 +18,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmart.llm.byte_bpe import SPLIT_PATTERN
-
+# How the vocabulary splits texts into words, in the syntax of the tiktoken library.
+TIKTOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RULES = ("start", "majority")
 
 
@@ -43,7 +43,7 @@ def section_tokens(text: Column, lengths: Column, ranks: dict[bytes, int], rule:
 
     @F.arrow_udf("array<int>")
     def counted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoding = tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("sections", pat_str=TIKTOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
         sizes = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
         sizes[list(ranks.values())] = [len(piece) for piece in ranks]
         for texts, sections in batches:
