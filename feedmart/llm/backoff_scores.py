@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ BACKOFF = 0.4
 LEAST_COUNT = 2
 BLOCK_WORDS = 1_000_000
 PART_GRAMS = 3_000_000
-BITS = 56
+SPARE_BITS = 20  # hashes are wide enough for one n-gram in 2^20 to share its hash with another
 
 
 def _packed(texts: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def _packed(texts: DataFrame) -> DataFrame:
             hashes = b"".join(hashlib.blake2b(word.encode(), digest_size=8).digest() for word in numbers)
             row = {
                 "block": uuid.uuid4().hex, "ids": ids, "lengths": np.array(lengths, np.int32).tobytes(), "words": hashes,
-                "codes": np.concatenate([np.zeros(0, np.int32), *codes]).tobytes(), "size": sum(lengths),
+                "codes": _shrunk(np.concatenate([np.zeros(0, np.uint64), *codes])), "size": sum(lengths),
             }
             return pa.RecordBatch.from_pylist([row], pa.schema([
                 ("block", pa.string()), ("ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("words", pa.binary()),
@@ -59,7 +60,7 @@ def _packed(texts: DataFrame) -> DataFrame:
                     numbers[token] = len(numbers)
                 ids.append(text_id)
                 lengths.append(len(tokens))
-                codes.append(np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens)))
+                codes.append(np.fromiter(map(numbers.__getitem__, tokens), np.uint64, len(tokens)))
                 held += len(tokens)
                 if held >= BLOCK_WORDS:
                     yield block()
@@ -70,37 +71,37 @@ def _packed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(pack, "block string, ids array<long>, lengths binary, words binary, codes binary, size long")
 
 
-def _grams(words: bytes, codes: bytes, lengths: bytes) -> np.ndarray:
+def _grams(block: Mapping, bits: int) -> np.ndarray:
     """Hash of the n-gram that ends at each word, a row for each order; 0 where the text is too short."""
-    own = np.frombuffer(words, np.uint64)[np.frombuffer(codes, np.int32)]
-    sizes = np.frombuffer(lengths, np.int32)
+    own = np.frombuffer(block["words"], np.uint64)[_grown(block["codes"], block["size"])]
+    sizes = np.frombuffer(block["lengths"], np.int32)
     place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = np.zeros((ORDER, len(own)), np.uint64)
-    grams[0] = _spread(own)
+    grams[0] = _spread(own, bits)
     for n in range(1, ORDER):
-        grams[n, 1:] = _spread(grams[n - 1, :-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:])
+        grams[n, 1:] = _spread(grams[n - 1, :-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:], bits)
         grams[n, place < n] = 0
     return grams
 
 
-def _spread(values: np.ndarray) -> np.ndarray:
+def _spread(values: np.ndarray, bits: int) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (values ^ (values >> np.uint64(32))) >> np.uint64(64 - BITS)
+    return (values ^ (values >> np.uint64(32))) >> np.uint64(64 - bits)
 
 
-def _counted(blocks: DataFrame, parts: int) -> DataFrame:
+def _counted(blocks: DataFrame, parts: int, bits: int) -> DataFrame:
     """Distinct n-grams of each block with their counts, cut into parts by ranges of the hash.
 
-    Ascending hashes are stored as differences, byte by byte, which compress well.
+    Ascending hashes are stored as differences, which are small.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                grams = _grams(row["words"], row["codes"], row["lengths"])
+                grams = _grams(row, bits)
                 keys, counts = np.unique(grams[grams > 0], return_counts=True)
-                cuts = np.searchsorted(keys, _bounds(parts))
+                cuts = np.searchsorted(keys, _bounds(parts, bits))
                 pieces = [(part, slice(a, b)) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part for part, _ in pieces], pa.int32()), "size": pa.array([p.stop - p.start for _, p in pieces], pa.int64()), "block": pa.array([row["block"]] * len(pieces), pa.string()),
@@ -111,21 +112,18 @@ def _counted(blocks: DataFrame, parts: int) -> DataFrame:
     return blocks.mapInArrow(count, "part int, size long, block string, keys binary, counts binary")
 
 
-def _bounds(parts: int) -> np.ndarray:
-    return np.array([(part << BITS) // parts for part in range(parts)] + [1 << BITS], np.uint64)
+def _bounds(parts: int, bits: int) -> np.ndarray:
+    return np.array([(part << bits) // parts for part in range(parts)] + [1 << bits], np.uint64)
 
 
 def _shrunk(values: np.ndarray) -> bytes:
-    """Whole numbers as bytes: all lowest bytes, then all second ones, up to the highest in use."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
-    return planes[: max(1, (int(values.max()).bit_length() + 7) // 8)].tobytes()
+    """Whole numbers, compressed with all their lowest bytes first, then all second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _grown(content: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(content, np.uint8).reshape(-1, size)
-    values = np.zeros((size, 8), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view(np.uint64).ravel()
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
 def _totals(rows: pd.DataFrame) -> pd.DataFrame:
@@ -141,7 +139,7 @@ def _totals(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": rows["block"], "part": rows["part"], "size": sizes, "totals": [_shrunk(t) for t in cut]})
 
 
-def _scored(total_words: int):
+def _scored(total_words: int, bits: int):
     """Function that scores the texts of one block, given the totals of its n-grams."""
 
     def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -151,7 +149,7 @@ def _scored(total_words: int):
         if len(answers):
             answers = answers.sort_values("part")
             totals = np.concatenate([_grown(t, n) for t, n in zip(answers["totals"], answers["size"], strict=True)]).astype(np.float64)
-            grams = _grams(block["words"], block["codes"], block["lengths"])
+            grams = _grams(block, bits)
             counts = np.zeros(grams.shape)
             counts[grams > 0] = totals[np.unique(grams[grams > 0], return_inverse=True)[1]]
             logs = np.log(counts[0] / total_words) + (ORDER - 1) * np.log(BACKOFF)
@@ -172,9 +170,10 @@ def score(texts: DataFrame, spark: SparkSession) -> DataFrame:
     blocks = written(_packed(texts.select("id", "text")), spark, "word-blocks")
     words = blocks.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("n")).first()["n"]
     parts = 1 + ORDER * words // PART_GRAMS
+    bits = min(63, SPARE_BITS + (ORDER * words).bit_length())
     answers = (
-        _counted(blocks, parts)
+        _counted(blocks, parts, bits)
         .groupBy("part").applyInPandas(_totals, "block string, part int, size long, totals binary")
     )
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_scored(words), "id long, words long, log_score double")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_scored(words, bits), "id long, words long, log_score double")
     return scored.select("id", "words", F.nanvl("log_score", F.lit(None).cast("double")).alias("log_score"))
