@@ -31,9 +31,9 @@ from feedmart.llm.tables import written
 ORDER = 3
 BACKOFF = 0.4
 LEAST_COUNT = 2
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
 PART_GRAMS = 3_000_000
-SPARE_BITS = 20  # hashes are wide enough for one n-gram in 2^20 to share its hash with another
+SPARE_BITS = 30  # hashes are wide enough for one n-gram in 2^30 to share its hash with another
 
 
 def _packed(texts: DataFrame) -> DataFrame:
