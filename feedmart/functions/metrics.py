@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.columns import as_col
 
-# Money decimals carry six fractional digits (see parsing.MONEY_TYPE).
-MONEY_SCALE = 6
+# Money decimals carry ten fractional digits (see parsing.MONEY_TYPE).
+MONEY_SCALE = 10
 WHOLE = "decimal(38,0)"
 
 
@@ -26,8 +26,8 @@ def whole(c: Column | str) -> Column:
     return as_col(c).cast(WHOLE)
 
 
-def micros(amount: Column | str) -> Column:
-    """An exact money amount (a single price or a large sum) as a whole number of millionths."""
+def money_units(amount: Column | str) -> Column:
+    """An exact money amount (a single price or a large sum) as a whole number of its smallest fraction."""
     return whole(as_col(amount).cast(f"decimal(38,{MONEY_SCALE})") * F.lit(10**MONEY_SCALE))
 
 
@@ -53,14 +53,14 @@ def scaled(count: Column, places: int) -> Column:
 
 def round_money(amount: Column | str, places: int = 2) -> Column:
     """Exact decimal amount rounded half away from zero, as a double."""
-    units = rounded_ratio(micros(amount), F.lit(10 ** (MONEY_SCALE - places)))
+    units = rounded_ratio(money_units(amount), F.lit(10 ** (MONEY_SCALE - places)))
     return scaled(units, places)
 
 
 def mean_units(total: Column | str, count: Column | str, places: int = 2) -> Column:
     """Exact mean of money values as a whole count of 10^-places, rounded half away from zero."""
     den = whole(count) * F.lit(10 ** (MONEY_SCALE - places)).cast(WHOLE)
-    return rounded_ratio(micros(total), den)
+    return rounded_ratio(money_units(total), den)
 
 
 def mean_money(total: Column | str, count: Column | str, places: int = 2) -> Column:

@@ -26,9 +26,9 @@ DECIMAL_TEXT = rf"^{WS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){WS}*$"
 # A decimal number that may carry an exponent, as a double column accepts.
 DOUBLE_TEXT = rf"^{WS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{WS}*$"
 
-# Money is carried as a decimal with six fractional digits: exact for any
-# price a till prints, with room for sums of 10^14 dollars.
-MONEY_TYPE = "decimal(20,6)"
+# Money is carried as a decimal with ten fractional digits and seventeen before the point,
+# the most that stay exact when multiplied by a 32-bit quantity.
+MONEY_TYPE = "decimal(27,10)"
 
 # English month abbreviations as they appear in ``MMM`` dates.
 MONTH_ABBREVIATIONS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -37,11 +37,11 @@ MONTH_ABBREVIATIONS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # pattern only parses text of exactly this shape; the date itself must
 # also exist (no 2024-02-30).
 DATE_PATTERN_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "MMM dd yyyy": rf"^({MONTH_ABBREVIATIONS}) [0-9]{{2}} [0-9]{{4}}$",
-    "MMM d yyyy": rf"^({MONTH_ABBREVIATIONS}) [0-9]{{1,2}} [0-9]{{4}}$",
-    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "MMM dd yyyy": rf"^({MONTH_ABBREVIATIONS}) [0-9]{{2}} [0-9]{{4}}\z",
+    "MMM d yyyy": rf"^({MONTH_ABBREVIATIONS}) [0-9]{{1,2}} [0-9]{{4}}\z",
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z",
 }
 
 # Date patterns tried in order for each feed.
@@ -81,8 +81,8 @@ def parse_double(text: Column | str) -> Column:
 
 
 def money_of(value: Column | str) -> Column:
-    """The exact decimal amount behind a double that came from decimal text."""
-    return as_col(value).cast(MONEY_TYPE)
+    """The exact decimal amount behind a double that came from decimal text; NULL from 10^17 on."""
+    return as_col(value).try_cast(MONEY_TYPE)
 
 
 # Month abbreviations in calendar order, numbered 01 to 12.

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.metrics import (
+    MONEY_SCALE,
     mean_money,
     mean_units,
-    micros,
+    money_units,
     ratio_places,
     rounded_ratio,
     round_money,
@@ -87,9 +88,9 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 
 def gross_margin_pct(price_cents: Column, unit_cost: Column) -> Column:
     """(price - cost) / price * 100 to one place, from the rounded price; NULL for a zero price."""
-    price_micros = whole(price_cents) * F.lit(10_000).cast("decimal(38,0)")
-    num = (price_micros - micros(money_of(unit_cost))) * F.lit(1000).cast("decimal(38,0)")
-    return scaled(rounded_ratio(num, price_micros), 1)
+    price_units = whole(price_cents) * F.lit(10 ** (MONEY_SCALE - 2)).cast("decimal(38,0)")
+    num = (price_units - money_units(money_of(unit_cost))) * F.lit(1000).cast("decimal(38,0)")
+    return scaled(rounded_ratio(num, price_units), 1)
 
 
 def product_performance(sales: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 ``incremental_landing`` keeps a ledger of landed files.  A run writes its
 rows into its own sub-folder (named after its load time) and only then
-records its files, so a run that stops part way is repaired by running it
-again with the same load time: the sub-folder is rewritten, never appended
-to, and a file is never landed twice.
+records its files.  Only sub-folders of recorded runs belong to the table, so
+what a stopped run left is never read, and the next run lands its files,
+whatever its load time.
 
 ``incremental_daily_revenue`` keeps the deduplicated sales as a table
 partitioned by sale date.  New lines can only change survivors of their own
@@ -74,7 +74,9 @@ def land_new_files(spark: SparkSession, raw: DataFrame, table: str, load_time: d
 
 
 def landed_sales_table(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of all runs that the ledger holds."""
     root = table_location(spark, BRONZE, table)
+    recorded = _read_partitioned(spark, table_location(spark, BRONZE, f"{table}_ledger"), _ledger_schema()).select("_run").distinct()
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in SALES.columns]
         + [
@@ -84,7 +86,7 @@ def landed_sales_table(spark: SparkSession, table: str) -> DataFrame:
             T.StructField("_run", T.StringType()),
         ]
     )
-    return _read_partitioned(spark, root, schema).select(*LANDED_SALES_COLUMNS)
+    return _read_partitioned(spark, root, schema).join(recorded, "_run", "left_semi").select(*LANDED_SALES_COLUMNS)
 
 
 def incremental_landing(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,

@@ -78,41 +78,10 @@ def read_feed(spark: SparkSession, source_dir: str, feed: Feed, line_ids: bool =
 
     With ``line_ids`` every row also carries ``_line_file`` and ``_line_no``,
     taken from the Parquet scan's own metadata, so even two identical rows
-    stay distinguishable.  A scan with fewer splits than the session has
-    cores is spread over all of them (see ``spread_small_scan``).
+    stay distinguishable.
     """
     df = spark.read.schema(feed.schema).parquet(table_path(source_dir, feed.name))
-    df, spread = spread_small_scan(spark, df)
-    if line_ids and not spread:
-        df = with_line_ids(df)
-    return df if line_ids else df.drop(*LINE_ID)
-
-
-# Inputs up to this size may be re-spread over all cores; larger ones keep their scan splits.
-SMALL_SCAN_BYTES = 1 << 30
-
-
-def scan_bytes(df: DataFrame) -> int:
-    """Size of a DataFrame's input as estimated by the optimizer (file sizes for a file scan)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, bool]:
-    """Spread a small scan that has fewer splits than the session's parallelism over all cores.
-
-    A large table already arrives in many splits and is returned unchanged,
-    as is any input over ``SMALL_SCAN_BYTES``, where a shuffle would cost more
-    than it saves.  A small file (a few row groups) would otherwise run every
-    per-row conversion in one or two tasks.  Rows are spread by a hash of
-    their physical position, which is deterministic when a task is retried
-    and, unlike hashing the values, spreads even identical rows evenly.
-    """
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism or scan_bytes(df) > SMALL_SCAN_BYTES:
-        return df, False
-    positioned = with_line_ids(df)
-    return positioned.repartition(parallelism, *[F.col(c) for c in LINE_ID]), True
+    return with_line_ids(df) if line_ids else df
 
 
 def with_line_ids(df: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from feedmart.sources.feeds import FEEDS, SALES, Feed, load_time_col
 
-# One field: quoted stretches (possibly unclosed) and unquoted characters, up to an unquoted comma.
-FIELD_PATTERN = r'(?<=^|,)((?:"(?:[^"]++|"")*+(?:"|$)|[^,"]++)*+)'
+# A comma and the field after it: quoted stretches (possibly unclosed) and unquoted characters, up to
+# an unquoted comma.
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+(?:"|$)|[^,"]++)*+)'
 # A closed quoted stretch; what remains of the line after removing these shows an unclosed quote.
 CLOSED_QUOTES = r'"(?:[^"]|"")*+"'
 # A quoted stretch and its content, for unquoting a field.
@@ -43,7 +44,7 @@ def without_bom(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a CSV line, in order."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -9,49 +9,33 @@ import pytest
 from feedmart.operators import cleaning, reports
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK, land
 
-T = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+T = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
-# Made-up sales lines: mixed date formats, lower-case ids, missing customer and price, three re-sent lines.
+# Made-up sales lines of a kitchen shop: L4 is L3 sent again, L5 lacks a customer, L7 a price, L8 a real date.
 SALES_ROWS = [
-    ("S001", "PRD-001", "C100", "2024-01-05", "2", "29.99", "ST01", None),
-    ("S002", "prd-002", "C101", "01/07/2024", "1", "49.99", "ST02", "promo applied"),
-    ("S003", "PRD-001", "C102", "2024-01-08", "3", "29.99", "ST01", None),
-    ("S004", "PRD-003", None, "2024-01-10", "1", "15.00", "ST03", None),
-    ("S005", "PRD-002", "C101", "01/07/2024", "1", "49.99", "ST02", "promo applied"),
-    ("S006", "prd-004", "C103", "2024-01-11", "2", None, "ST01", "missing price"),
-    ("S007", "PRD-001", "C100", "2024-01-12", "1", "29.99", "ST01", None),
-    ("S008", "PRD-005", "C104", "Jan 15 2024", "4", "9.99", "ST02", None),
-    ("S009", "PRD-003", "C105", "2024-01-16", "2", "15.00", None, "no store"),
-    ("S010", "PRD-001", "C100", "2024-01-05", "2", "29.99", "ST01", None),
-    ("S011", "PRD-006", "C106", "2024-01-18", "1", "89.99", "ST03", None),
-    ("S012", "prd-002", "C107", "2024-01-19", "3", "49.99", "ST02", None),
-    ("S013", "PRD-007", "C108", "2024/01/20", "2", "34.99", "ST01", None),
-    ("S014", "PRD-001", "C109", "2024-01-21", "1", "29.99", "ST01", None),
-    ("S015", "PRD-005", "C104", "Jan 15 2024", "4", "9.99", "ST02", None),
+    ("L1", "KT-10", "U1", "2025-03-03", "3", "4.50", "N1", None),
+    ("L2", "kt-10 ", "U2", "03/04/2025", "2", "4.50", "N2", "paid in coins"),
+    ("L3", "KT-20", "U1", "Mar 04 2025", "1", "120.00", "N1", "gift wrap"),
+    ("L4", "KT-20", "U1", "2025-03-04", "1", "120.00", "N2", None),
+    ("L5", "KT-30", None, "2025-03-05", "4", "2.25", "N1", None),
+    ("L6", "KT-30", "U3", "2025/03/05", "4", "2.25", None, None),
+    ("L7", "KT-40", "U3", "2025-03-05", "1", None, "N1", None),
+    ("L8", "KT-10", "U3", "2025-02-30", "1", "4.50", "N1", None),
 ]
-# Made-up inventory snapshot with mixed-case categories, a missing supplier and one repeated row.
+# Made-up stock count; the last row repeats the one before.
 STOCK_ROWS = [
-    ("PRD-001", "Wireless Mouse", "Electronics", "45", "10", "12.50", "2024-01-01", "TechSupply Co"),
-    ("PRD-002", "USB-C Hub", "electronics", "12", "15", "22.00", "01/01/2024", "TechSupply Co"),
-    ("PRD-003", "Notebook Set", "Stationery", "200", "50", "5.00", "2024-01-01", "OfficeWorld"),
-    ("PRD-004", "Desk Lamp", "HOME OFFICE", "8", "20", "18.75", "2024-01-01", "LightingPro"),
-    ("PRD-005", "Sticky Notes", "stationery", "500", "100", "2.50", "Jan 1 2024", "OfficeWorld"),
-    ("PRD-006", "Mechanical Keyboard", "Electronics", "22", "10", "45.00", "2024-01-01", "TechSupply Co"),
-    ("PRD-007", "Monitor Stand", "Home Office", "30", "15", "16.00", "2024-01-01", None),
-    ("PRD-002", "USB-C Hub", "electronics", "12", "15", "22.00", "01/01/2024", "TechSupply Co"),
+    ("KT-10", "Tea tin", "kitchen", "40", "12", "1.80", "2025-03-01", "Alder & Sons"),
+    ("KT-20", "Copper kettle", "KITCHEN", "5", "5", "78.00", "03/01/2025", None),
+    ("KT-30", "Paper filter", "Kitchen", "0", "60", "0.90", "Mar 1 2025", "Birch"),
+    ("KT-40", "Ladle", "kitchen", "14", "10", "3.10", "2025-03-01", "Birch"),
+    ("KT-40", "Ladle", "kitchen", "14", "10", "3.10", "2025-03-01", "Birch"),
 ]
-# Made-up customers (names, e-mail addresses and phone numbers are invented for the test).
+# Made-up customers; names, addresses and numbers belong to nobody.
 CUSTOMER_ROWS = [
-    ("C100", "john smith", "john.smith@email.com", "555-1234", "New York", "2023-06-01", "Gold"),
-    ("C101", "SARAH JONES", "sarah.j@email.com", None, "Chicago", "2023-07-15", "Silver"),
-    ("C102", "Mike Davis", "mike.davis@", "555-5678", "New York", "2023-08-20", "Bronze"),
-    ("C103", "emily chen", "emily.chen@email.com", "555-9012", "Los Angeles", "2023-09-10", "Gold"),
-    ("C104", "Robert Kim", None, "555-3456", "Seattle", "2023-10-05", "Silver"),
-    ("C105", "AMANDA PATEL", "amanda.p@email.com", "5559999", "Houston", "2023-11-12", "Bronze"),
-    ("C106", "chris lee", "chris.lee@email.com", "555-7890", "Chicago", "2023-12-01", "Gold"),
-    ("C107", "Jessica Wong", "j.wong@email.com", "555-2345", "Los Angeles", "2024-01-05", "Silver"),
-    ("C108", "David Brown", "d.brown@email.com", None, "New York", "2024-01-10", "Bronze"),
-    ("C109", "lisa garcia", "lisa.g@email.com", "555-6789", "Seattle", "2024-01-15", "Silver"),
+    ("U1", "ada finch", "ada@post.example", "555-0101", "Oslo", "2024-11-02", "Gold"),
+    ("U2", "BO LIND", "bo@", "555-0102", "Bergen", "2024-12-24", "Silver"),
+    ("U3", "Cy Marsh", None, "555-0103", "Oslo", "2025-01-09", "Bronze"),
+    ("U4", "dee ray", "dee@post.example", None, "Moss", "2025-02-14", "Gold"),
 ]
 
 
@@ -74,60 +58,68 @@ def silver(spark, request):
 
 def test_silver_tables(silver):
     sales = silver["sales"].collect()
-    assert len(sales) == 12
-    assert sorted(r["sale_id"] for r in sales if not r["is_valid_record"]) == ["S004", "S006"]
+    assert sorted(r["sale_id"] for r in sales) == ["L1", "L2", "L3", "L5", "L6", "L7", "L8"]
+    assert sorted(r["sale_id"] for r in sales if not r["is_valid_record"]) == ["L5", "L7", "L8"]
     inv = {r["product_id"]: r for r in silver["inventory"].collect()}
-    assert len(inv) == 7
-    assert sorted(p for p, r in inv.items() if r["is_low_stock"]) == ["PRD-002", "PRD-004"]
-    assert inv["PRD-007"]["supplier"] == "Unknown"
-    assert inv["PRD-004"]["category"] == "Home Office"
-    cust = silver["customers"].collect()
-    assert sorted(r["customer_id"] for r in cust if not r["has_full_contact"]) == ["C101", "C102", "C104", "C108"]
-    assert {r["customer_id"]: r["customer_name"] for r in cust}["C101"] == "Sarah Jones"
+    assert sorted(inv) == ["KT-10", "KT-20", "KT-30", "KT-40"]
+    assert sorted(p for p, r in inv.items() if r["is_low_stock"]) == ["KT-20", "KT-30"]
+    assert (inv["KT-20"]["supplier"], inv["KT-20"]["category"]) == ("Unknown", "Kitchen")
+    cust = {r["customer_id"]: r for r in silver["customers"].collect()}
+    assert sorted(c for c, r in cust.items() if not r["has_full_contact"]) == ["U2", "U3", "U4"]
+    assert cust["U2"]["customer_name"] == "Bo Lind"
 
 
 def test_daily_revenue(silver):
     got = {r["sale_date"].day: (r["total_revenue"], r["total_transactions"])
            for r in reports.daily_revenue(silver["sales"]).collect()}
-    want = {5: 59.98, 7: 49.99, 8: 89.97, 12: 29.99, 15: 39.96, 16: 30.00, 18: 89.99, 19: 149.97, 20: 69.98,
-            21: 29.99}
-    assert got == {d: (v, 1) for d, v in want.items()}
+    assert got == {3: (13.50, 1), 4: (129.00, 2), 5: (9.00, 1)}
 
 
 def test_executive_kpis(silver):
     k = reports.executive_kpis(silver["sales"]).collect()[0]
+    # 151.50 over four sales is 37.875, which rounds away from zero.
     assert (k["total_revenue"], k["total_transactions"], k["avg_order_value"], k["total_units_sold"]) == (
-        639.82, 10, 63.98, 20)
-    assert (k["unique_customers"], k["unique_products_sold"]) == (9, 6)
-    assert (k["period_start"], k["period_end"]) == (dt.date(2024, 1, 5), dt.date(2024, 1, 21))
+        151.50, 4, 37.88, 10)
+    assert (k["unique_customers"], k["unique_products_sold"]) == (3, 3)
+    assert (k["period_start"], k["period_end"]) == (dt.date(2025, 3, 3), dt.date(2025, 3, 5))
 
 
 def test_customer_summary(silver):
     rows = {r["customer_id"]: r for r in reports.customer_summary(silver["customers"], silver["sales"]).collect()}
-    assert len(rows) == 10
-    assert rows["C107"]["total_spend"] == 149.97
-    assert rows["C100"]["total_spend"] == rows["C102"]["total_spend"] == 89.97
-    assert (rows["C100"]["total_orders"], rows["C100"]["avg_order_value"]) == (2, 44.99)
-    assert rows["C103"]["total_orders"] is None and rows["C103"]["total_spend"] is None
-
-
-def test_product_performance_and_inventory_health(silver):
-    pp = {r["product_id"]: r for r in reports.product_performance(silver["sales"], silver["inventory"]).collect()}
-    ih = {r["product_id"]: r for r in reports.inventory_health(silver["inventory"], silver["sales"]).collect()}
-    want = {
-        "PRD-001": (7, 209.93, 29.99, 58.3, 0.16, "OK"),
-        "PRD-002": (4, 199.96, 49.99, 56.0, 0.33, "REORDER NOW"),
-        "PRD-003": (2, 30.00, 15.00, 66.7, 0.01, "OK"),
-        "PRD-005": (4, 39.96, 9.99, 75.0, 0.01, "OK"),
-        "PRD-006": (1, 89.99, 89.99, 50.0, 0.05, "OK"),
-        "PRD-007": (2, 69.98, 34.99, 54.3, 0.07, "OK"),
-    }
-    for pid, (units, rev, price, margin, turnover, urgency) in want.items():
-        p = pp[pid]
-        assert (p["total_units_sold"], p["total_revenue"], p["avg_selling_price"], p["gross_margin_pct"]) == (
-            units, rev, price, margin)
-        assert (ih[pid]["units_sold_period"], ih[pid]["inventory_turnover_ratio"], ih[pid]["reorder_urgency"]) == (
-            units, turnover, urgency)
-    assert "PRD-004" not in pp
-    assert (ih["PRD-004"]["units_sold_period"], ih["PRD-004"]["inventory_turnover_ratio"],
-            ih["PRD-004"]["reorder_urgency"]) == (0, 0.0, "REORDER NOW")
+    assert {c: (r["total_orders"], r["total_spend"], r["avg_order_value"]) for c, r in rows.items()} == {
+        "U1": (2, 133.50, 66.75), "U2": (1, 9.00, 9.00), "U3": (1, 9.00, 9.00), "U4": (None, None, None)}
+
+
+def test_product_performance(silver):
+    rows = reports.product_performance(silver["sales"], silver["inventory"]).collect()
+    assert {r["product_id"]: (r["total_units_sold"], r["total_revenue"], r["avg_selling_price"], r["gross_margin_pct"])
+            for r in rows} == {
+        "KT-10": (5, 22.50, 4.50, 60.0), "KT-20": (1, 120.00, 120.00, 35.0), "KT-30": (4, 9.00, 2.25, 60.0)}
+
+
+def test_inventory_health(silver):
+    rows = reports.inventory_health(silver["inventory"], silver["sales"]).collect()
+    assert {r["product_id"]: (r["units_sold_period"], r["inventory_turnover_ratio"], r["reorder_urgency"])
+            for r in rows} == {
+        "KT-10": (5, 0.13, "OK"), "KT-20": (1, 0.2, "REORDER NOW"), "KT-30": (4, 4.0, "OUT OF STOCK"),
+        "KT-40": (0, 0.0, "WATCH")}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_odd_prices_give_exact_revenue(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = [("A", "P", "U", "2025-01-01", "1", "999999999999999", None, None),
+                ("B", "P", "U", "2025-01-02", "1000000", "0.0000004", None, None)]
+        sales = cleaning.clean_sales(_landed(spark, SALES, rows))
+        assert {r["sale_id"]: r["line_revenue"] for r in sales.collect()} == {"A": 999999999999999.0, "B": 0.4}
+        assert {r["sale_date"].day: r["total_revenue"] for r in reports.daily_revenue(sales).collect()} == {
+            1: 999999999999999.0, 2: 0.4}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_a_line_end_after_a_date_is_not_part_of_a_date(spark):
+    rows = [("A", "P", "U", text, "1", "1", None, None) for text in ("2024-01-05\n", "01/07/2024\n")]
+    assert [r["sale_date"] for r in cleaning.clean_sales(_landed(spark, SALES, rows)).collect()] == [None]

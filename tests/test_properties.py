@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleaning, merges, quality, reports
@@ -118,11 +120,34 @@ def test_incremental_landing_lands_each_file_once(spark):
     folder = data_dir("sf0.001")
     first = Counter(r[:-2] + r[-1:] for r in spark_rows(incremental.incremental_landing(spark, folder)))
     raw = feeds.read_feed(spark, folder, feeds.SALES)
-    landed_again = incremental.land_new_files(spark, raw, "raw_sales_incremental", incremental.SECOND_LOAD_TIME)
+    incremental.land_new_files(spark, raw, "raw_sales_incremental", incremental.SECOND_LOAD_TIME)
     table = incremental.landed_sales_table(spark, "raw_sales_incremental")
     assert Counter(r[:-2] + r[-1:] for r in spark_rows(table)) == first
     assert table.count() == raw.count()
-    assert landed_again >= 0
+
+
+def test_landing_stopped_before_its_ledger_entry_loses_and_repeats_nothing(spark, monkeypatch):
+    from feedmart.plans import incremental
+    from feedmart.sources.store import table_location
+
+    raw, table = feeds.read_feed(spark, data_dir("sf0.001"), feeds.SALES), "raw_sales_stopped"
+    times = [feeds.DEFAULT_LOAD_TIME + dt.timedelta(days=n) for n in range(3)]
+    incremental.land_new_files(spark, raw, table, times[0], received_until=incremental.DEFAULT_CUTOFF, fresh=True)
+    ledger, write = table_location(spark, "bronze", f"{table}_ledger"), DataFrameWriter.parquet
+
+    def stop_at_ledger(self, path, *args, **kwargs):
+        if path.startswith(ledger):
+            raise KeyboardInterrupt
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_ledger)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.land_new_files(spark, raw, table, times[1])
+    monkeypatch.undo()
+    assert incremental.landed_sales_table(spark, table).count() < raw.count()
+    incremental.land_new_files(spark, raw, table, times[2])
+    ids = lambda df: Counter(r["sale_id"] for r in df.select("sale_id").collect())
+    assert ids(incremental.landed_sales_table(spark, table)) == ids(raw)
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, duck_odd):

@@ -69,3 +69,12 @@ def test_split_matches_brute_force(spark):
         want, unclosed = split_reference(line)
         assert row["values"] == want, line[:60]
         assert row["unclosed"] == unclosed, line[:60]
+
+
+def test_commas_after_an_unclosed_quote_start_no_field(spark):
+    from feedmart.sources.text_feed import split_fields
+
+    lines = {'a,"b,,': 2, ",": 2, "": 1, "a,": 2, ",b": 2, '"a,b",c': 2, 'x,"': 2}  # made-up broken lines
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = {r["line"]: len(r["fields"]) for r in df.select("line", split_fields(df["line"]).alias("fields")).collect()}
+    assert found == lines
