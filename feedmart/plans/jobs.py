@@ -289,8 +289,12 @@ def corrupt_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_unique_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers and products of the valid sales."""
-    return approx.approx_unique_counts(_silver(spark, source_dir, "sales")["sales"])
+    """Estimated distinct customers and products of the valid sales.
+
+    Duplicates share customer and product, so the lines are counted without removing them first.
+    """
+    lines = cleaning.convert_sales(feeds.landed_feed(spark, source_dir, feeds.SALES))
+    return approx.approx_unique_counts(cleaning.with_sale_flags(lines))
 
 
 def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:

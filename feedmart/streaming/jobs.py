@@ -35,7 +35,7 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str):
     return make
 
 
-def land_sales_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 1, root: str | None = None
+def land_sales_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0, root: str | None = None
                       ) -> DataFrame:
     """Land arriving sales lines into the bronze sales table, exactly once across restarts."""
     out, cp = stream_paths(spark, "raw_sales", root)
@@ -45,7 +45,7 @@ def land_sales_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 1,
 
 
 def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timedelta = DEFAULT_WINDOW,
-                       restarts: int = 1, root: str | None = None) -> DataFrame:
+                       restarts: int = 0, root: str | None = None) -> DataFrame:
     """Append cleaned sales lines to the silver table, dropping duplicates that arrive within ``window``."""
     out, cp = stream_paths(spark, "clean_sales", root)
     kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window).select(
@@ -185,7 +185,7 @@ def _daily_fields() -> list[str]:
 
 
 def sales_daily_stream(spark: SparkSession, arrivals_dir: str, window: dt.timedelta = DEFAULT_WINDOW,
-                       late_days: int = DEFAULT_LATE_DAYS, restarts: int = 1, root: str | None = None) -> DayCloser:
+                       late_days: int = DEFAULT_LATE_DAYS, restarts: int = 0, root: str | None = None) -> DayCloser:
     """Run the cleaned-sales stream into daily totals and the late-row quarantine."""
     out, cp = stream_paths(spark, "sales_daily", root)
     kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window).select(
@@ -216,7 +216,7 @@ def stream_late_quarantine(spark: SparkSession, arrivals_dir: str, late_days: in
 # ----------------------------------------------------------------------------- stock alerts and customer upserts
 
 
-def inventory_alerts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 1, root: str | None = None
+def inventory_alerts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0, root: str | None = None
                             ) -> DataFrame:
     """Reorder-urgency changes of products as inventory snapshots arrive."""
     out, cp = stream_paths(spark, "inventory_alerts", root)
@@ -225,7 +225,7 @@ def inventory_alerts_stream(spark: SparkSession, arrivals_dir: str, restarts: in
     return spark.read.schema(alerts.schema).parquet(out)
 
 
-def customer_upserts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 1, root: str | None = None
+def customer_upserts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0, root: str | None = None
                             ) -> DataFrame:
     """The current customer table kept up to date as customer deliveries arrive.
 
