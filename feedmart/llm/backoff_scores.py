@@ -26,12 +26,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.tables import written
+from feedmart.llm.tables import written_by_key
 
 ORDER = 3
 BACKOFF = 0.4
 LEAST_COUNT = 2
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 PART_GRAMS = 3_000_000
 SPARE_BITS = 30  # hashes are wide enough for one n-gram in 2^30 to share its hash with another
 
@@ -167,7 +167,7 @@ def score(texts: DataFrame, spark: SparkSession) -> DataFrame:
 
     Returns ``id``, the number of ``words`` and ``log_score``, the sum of the words' log scores.
     """
-    blocks = written(_packed(texts.select("id", "text")), spark, "word-blocks")
+    blocks = written_by_key(_packed(texts.select("id", "text")), spark, "word-blocks", "block")
     words = blocks.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("n")).first()["n"]
     parts = 1 + ORDER * words // PART_GRAMS
     bits = min(63, SPARE_BITS + (ORDER * words).bit_length())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ def written(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_by_key(df: DataFrame, spark: SparkSession, purpose: str, key: str) -> DataFrame:
+    """As ``written``, with the rows stored by a hash of ``key``, so that joins on it need not move them."""
+    path, name = scratch_location(spark, purpose), f"written_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name only; the files stay
+    return rows
+
+
 def components(links: DataFrame, spark: SparkSession) -> DataFrame:
     """Connected components of an undirected graph given by columns ``a`` and ``b``.
 
