@@ -9,6 +9,8 @@ never over sales lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -306,3 +308,61 @@ def revenue_reconciliation(daily: DataFrame, products: DataFrame, kpis: DataFram
         within("d_cents", "daily_rows").alias("daily_ok"),
         within("p_cents", "product_rows").alias("product_ok"),
     )
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """Buyers and revenue of each first-purchase month, by months since then.
+
+    Sales are reduced to one row per customer and month first, so the window
+    per customer is bounded by the calendar.
+    """
+    monthly = (
+        valid_sales(sales)
+        .groupBy("customer_id", F.trunc("sale_date", "month").alias("month"))
+        .agg(F.sum(revenue_exact()).alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = monthly.groupBy("cohort_month", months_later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue")
+    )
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_later",
+        "cohort_size",
+        "customers",
+        percent_of(F.col("customers"), F.col("cohort_size")).alias("retention_pct"),
+        round_money("revenue").alias("revenue"),
+    )
+
+
+def stock_out_forecast(inventory: DataFrame, sales: DataFrame, today: dt.date, window_days: int = 28) -> DataFrame:
+    """Days each product's stock will last at the rate it sold in the last ``window_days``.
+
+    Sales are reduced to one row per product and day before they meet the
+    counts, so a product with a large share of the sales joins as few rows.
+    """
+    stock = inventory.select("product_id", "product_name", "stock_qty", "reorder_level", "last_updated")
+    sold = (
+        valid_sales(sales)
+        .where(F.col("sale_date") <= F.lit(today))
+        .groupBy("product_id", "sale_date")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    since_count = F.sum(F.when(F.col("sale_date") > F.col("last_updated"), F.col("units")))
+    recent = F.sum(F.when(F.col("sale_date") > F.lit(today - dt.timedelta(days=window_days)), F.col("units")))
+    totals = stock.join(sold, "product_id", "left").groupBy(*stock.columns).agg(
+        F.when(F.col("last_updated").isNotNull(), F.coalesce(since_count, F.lit(0))).alias("sold_since_count"),
+        F.coalesce(recent, F.lit(0)).alias("recent_units"),
+    )
+    left = F.col("stock_qty") - F.col("sold_since_count")
+    days_left = F.expr(f"stock_now * {window_days} div recent_units")
+    return totals.withColumn("stock_now", F.when(left < 0, F.lit(0)).otherwise(left).cast("bigint")).select(
+        *stock.columns,
+        "sold_since_count",
+        "stock_now",
+        "recent_units",
+        F.when(F.col("recent_units") > 0, days_left).alias("days_left"),
+        (F.col("stock_now") <= F.col("reorder_level")).alias("needs_reorder"),
+    )

@@ -160,3 +160,32 @@ PARTITIONED_SALES_EXPORT_SQL = with_gold(
        sale_date, has_null_customer, has_null_price, is_valid_record, line_revenue
 FROM silver_sales WHERE is_valid_record"""
 )
+
+CUSTOMER_RETENTION_SQL = with_gold(
+    f"""SELECT cohort_month, months_later, cohort_size, customers,
+       {sql_scaled(sql_round_ratio('customers * 1000', 'cohort_size'), 1)} AS retention_pct,
+       {sql_money('revenue_micros')} AS revenue
+FROM (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, v.sale_date) AS INTEGER) AS months_later,
+             any_value(f.cohort_size) AS cohort_size, count(DISTINCT v.customer_id) AS customers,
+             sum(v.revenue_micros) AS revenue_micros
+      FROM valid_sales v
+      JOIN (SELECT customer_id, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+            FROM (SELECT customer_id, CAST(date_trunc('month', min(sale_date)) AS DATE) AS cohort_month
+                  FROM valid_sales GROUP BY customer_id)) f USING (customer_id)
+      GROUP BY ALL)"""
+)
+
+# Forecast as of 2025-12-31 from the sales rate of 28 days.
+STOCK_OUT_FORECAST_SQL = with_gold(
+    """SELECT *, CASE WHEN recent_units > 0 THEN CAST(stock_now * 28 // recent_units AS BIGINT) END AS days_left,
+       stock_now <= reorder_level AS needs_reorder
+FROM (SELECT product_id, product_name, stock_qty, reorder_level, last_updated, sold_since_count,
+             CASE WHEN stock_qty < sold_since_count THEN 0 ELSE stock_qty - sold_since_count END AS stock_now, recent_units
+      FROM (SELECT i.product_id, i.product_name, i.stock_qty, i.reorder_level, i.last_updated,
+                   CASE WHEN i.last_updated IS NOT NULL THEN CAST(coalesce((SELECT sum(quantity) FROM valid_sales v
+                     WHERE v.product_id = i.product_id AND v.sale_date > i.last_updated
+                       AND v.sale_date <= DATE '2025-12-31'), 0) AS BIGINT) END AS sold_since_count,
+                   CAST(coalesce((SELECT sum(quantity) FROM valid_sales v WHERE v.product_id = i.product_id
+                     AND v.sale_date > DATE '2025-12-03' AND v.sale_date <= DATE '2025-12-31'), 0) AS BIGINT) AS recent_units
+            FROM silver_inventory i))"""
+)

@@ -140,16 +140,27 @@ def current_stock_table(state: DataFrame) -> DataFrame:
 CUSTOMER_ATTRIBUTES = ("customer_name", "email", "phone", "city", "signup_date", "loyalty_tier")
 
 
-def customer_history(landed: DataFrame) -> DataFrame:
+class CustomerDeliveries:
+    """Keeps the distinct cleaned details that each delivery sent for a customer."""
+
+    def merge(self, state: DataFrame | None, ledger: DataFrame | None, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add a delivery to the state; rows of files already in the ledger are skipped."""
+        fresh = delivery if ledger is None else delivery.join(ledger, "source_file", "left_anti")
+        columns = ["customer_id", "received_at", *CUSTOMER_ATTRIBUTES, "has_full_contact"]
+        rows = fresh.select(*columns)
+        files = fresh.select("source_file").distinct()
+        return (
+            (rows if state is None else state.unionByName(rows)).distinct(),
+            files if ledger is None else ledger.unionByName(files).distinct(),
+        )
+
+
+def customer_history(distinct_rows: DataFrame) -> DataFrame:
     """Every version of each customer's cleaned details with the span it was current.
 
-    Exact repeats of one delivery are collapsed by aggregation first, so the
-    per-customer window only sees distinct deliveries of a customer.
+    Takes the state that ``CustomerDeliveries`` keeps, so the per-customer
+    window only sees distinct deliveries of a customer.
     """
-    rows = convert_customers(landed)
-    distinct_rows = rows.groupBy("customer_id", "received_at", *CUSTOMER_ATTRIBUTES).agg(
-        F.max("has_full_contact").alias("has_full_contact")
-    )
     order = Window.partitionBy("customer_id").orderBy(
         F.col("received_at").asc_nulls_first(),
         F.col("email").asc_nulls_first(),

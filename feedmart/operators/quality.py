@@ -356,3 +356,19 @@ def incomplete_contacts(landed: DataFrame) -> DataFrame:
         F.col("email_text").alias("raw_email"),
         F.col("phone_text").alias("raw_phone"),
     )
+
+
+def data_dictionary(table: DataFrame, layer: str, name: str) -> DataFrame:
+    """One row per column of a table: its place, type, and the table's rows and the column's NULLs."""
+    columns = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(data_type).alias("data_type"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(f"`{column}`").isNull()).alias("nulls"),
+        )
+        for position, (column, data_type) in enumerate(table.dtypes, start=1)
+    ]
+    counted = table.agg(F.array(*columns).alias("columns"))
+    return counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline("columns"))

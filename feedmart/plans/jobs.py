@@ -273,6 +273,18 @@ def partitioned_sales_export(spark: SparkSession, source_dir: str, load_time: dt
 # ----------------------------------------------------------------------------- raw files
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers and revenue of each first-purchase month, by months since then."""
+    return analysis.customer_retention(silver_frames(spark, source_dir, None, ("sales",))["sales"])
+
+
+def stock_out_forecast(spark: SparkSession, source_dir: str, today: dt.date = dt.date(2025, 12, 31),
+                       window_days: int = 28) -> DataFrame:
+    """Days each product's stock will last at its recent sales rate."""
+    silver = silver_frames(spark, source_dir, None, ("sales", "inventory"))
+    return analysis.stock_out_forecast(silver["inventory"], silver["sales"], today, window_days)
+
+
 def parse_sales_files(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Raw sales files parsed into the bronze sales layout, malformed lines kept visible, stored."""
     lines = feeds.read_table(spark, source_dir, "feed_text")

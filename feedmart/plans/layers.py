@@ -13,14 +13,16 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleaning, quality, reports
 from feedmart.sources import feeds
+from feedmart.sources.csv_files import land_feed_csv
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK, Feed
-from feedmart.sources.store import read_stored, replace_table
+from feedmart.sources.store import read_stored, replace_table, table_location
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +58,13 @@ def _served(df: DataFrame, name: str) -> DataFrame:
 # ----------------------------------------------------------------------------- bronze
 
 
-def land_feed(spark: SparkSession, source_dir: str, feed: Feed, load_time: dt.datetime | None = None):
+def land_feed(spark: SparkSession, source_dir: str, feed: Feed, load_time: dt.datetime | None = None,
+              from_csv: bool = False):
     """Replace a bronze table with the feed as sent; the rows landed are counted during the write."""
-    landed = feeds.landed_feed(spark, source_dir, feed, load_time)
+    if from_csv:
+        landed = land_feed_csv(spark, f"{source_dir.rstrip('/')}/*{feed.text_marker}*.csv", feed, load_time)
+    else:
+        landed = feeds.landed_feed(spark, source_dir, feed, load_time)
     stored, measured = _write_counted(landed, spark, BRONZE, feed.bronze_table)
     log.info("landed %s rows into bronze %s", measured["rows"], feed.bronze_table)
     return stored, measured
@@ -79,11 +85,12 @@ def land_shopper_feed(spark: SparkSession, source_dir: str, load_time: dt.dateti
     return land_feed(spark, source_dir, SHOPPERS, load_time)[0]
 
 
-def run_bronze(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> list[tuple]:
+def run_bronze(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None,
+               from_csv: bool = False) -> list[tuple]:
     """Land the three feeds with one load time and store their profile; rows per table."""
     counts, stored = [], {}
     feeds_in_order = (SALES, STOCK, SHOPPERS)
-    results = _in_parallel([lambda f=f: land_feed(spark, source_dir, f, load_time) for f in feeds_in_order])
+    results = _in_parallel([lambda f=f: land_feed(spark, source_dir, f, load_time, from_csv) for f in feeds_in_order])
     for feed, (table, measured) in zip(feeds_in_order, results):
         stored[feed.name] = table
         counts.append((feed.bronze_table, int(measured["rows"])))
@@ -229,14 +236,44 @@ def gold_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+def _refresh(spark: SparkSession, source_dir: str, load_time: dt.datetime | None, from_csv: bool) -> DataFrame:
+    rows = [("bronze", t, n) for t, n in run_bronze(spark, source_dir, load_time, from_csv)]
+    landed = {f.name: read_stored(spark, BRONZE, f.bronze_table) for f in SILVER_TABLES.values()}
+    rows += [("silver", t, n) for t, n, _ in run_silver(spark, landed)]
+    rows += [("gold", t, n) for t, n in run_gold(spark, stored_silver(spark))]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
+
+
 def refresh_all(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Full refresh: bronze, then silver from stored bronze, then gold from stored silver.
 
     Every table is replaced whole and depends only on the feeds and the load
     time, so a run that stopped anywhere is repaired by running it again.
     """
-    rows = [("bronze", t, n) for t, n in run_bronze(spark, source_dir, load_time)]
-    landed = {f.name: read_stored(spark, BRONZE, f.bronze_table) for f in SILVER_TABLES.values()}
-    rows += [("silver", t, n) for t, n, _ in run_silver(spark, landed)]
-    rows += [("gold", t, n) for t, n in run_gold(spark, stored_silver(spark))]
-    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
+    return _refresh(spark, source_dir, load_time, from_csv=False)
+
+
+def refresh_from_csv(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Full refresh from a folder of vendor CSV files, whose names hold sales, inventory or customers.
+
+    Malformed lines stay visible in the bronze tables' ``_corrupt_record``.
+    """
+    return _refresh(spark, source_dir, load_time, from_csv=True)
+
+
+def publish_named_tables(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None,
+                         prefix: str = "feedmart") -> DataFrame:
+    """Refresh all tables, name them in one database per layer, and return their data dictionary.
+
+    The databases are ``<prefix>_bronze``, ``<prefix>_silver`` and ``<prefix>_gold``.  A name points at
+    the stored table, so publishing copies no data and dropping a name keeps the files.
+    """
+    written = [(row["layer"], row["table_name"]) for row in refresh_all(spark, source_dir, load_time).collect()]
+    entries = []
+    for layer, table in written:
+        database, name = f"`{prefix}_{layer}`", f"`{prefix}_{layer}`.`{table}`"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, table_location(spark, layer, table), "parquet")
+        entries.append(quality.data_dictionary(spark.table(name), layer, table))
+    return reduce(DataFrame.unionByName, entries)

@@ -87,3 +87,12 @@ def read_stored(spark: SparkSession, layer: str, name: str, schema=None, fmt: st
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(table_location(spark, layer, name))
+
+
+def version_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of a table's version folders, complete or not, in ascending order."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return sorted(int(status.getPath().getName()) for status in found)

@@ -25,6 +25,8 @@ CASES = [
     (jobs.unknown_product_sales, analysis_sql.UNKNOWN_PRODUCT_SALES_SQL),
     (jobs.unknown_customer_sales, analysis_sql.UNKNOWN_CUSTOMER_SALES_SQL),
     (jobs.price_points_by_product, analysis_sql.PRICE_POINTS_BY_PRODUCT_SQL),
+    (jobs.customer_retention, analysis_sql.CUSTOMER_RETENTION_SQL),
+    (jobs.stock_out_forecast, analysis_sql.STOCK_OUT_FORECAST_SQL),
     (jobs.store_daily_revenue, analysis_sql.STORE_DAILY_REVENUE_SQL),
     (jobs.top_products_by_revenue, analysis_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
     (jobs.top_customers_by_spend, analysis_sql.TOP_CUSTOMERS_BY_SPEND_SQL),
