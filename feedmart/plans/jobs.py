@@ -226,20 +226,18 @@ def sales_count_reconciliation(spark: SparkSession, source_dir: str, load_time:
                                ) -> DataFrame:
     """Sales line counts from landing through cleaning to the reports, in one row."""
     landed = _landed(spark, source_dir, SALES, load_time, line_ids=True)
-    silver = cleaning.clean_sales(landed)
-    excluded = quality.excluded_records(landed)
-    daily = reports.daily_revenue(silver)
+    lines = cleaning.with_sale_flags(quality.survivor_flags(cleaning.convert_sales(landed)))
+    kept, valid = F.col("kept"), F.col("is_valid_record")
+    daily = reports.daily_revenue(cleaning.clean_sales(landed))
     row = analysis.single_row(
         [
-            landed.agg(F.count(F.lit(1)).alias("landed")),
-            silver.agg(
-                F.count(F.lit(1)).alias("silver_rows"),
-                F.count_if(F.col("is_valid_record")).alias("valid_rows"),
-                F.count_if(~F.col("is_valid_record")).alias("invalid_rows"),
-            ),
-            excluded.agg(
-                F.count(F.lit(1)).alias("excluded"),
-                F.count_if(F.col("reasons").contains("duplicate")).alias("duplicates_removed"),
+            lines.agg(
+                F.count(F.lit(1)).alias("landed"),
+                F.count_if(~kept).alias("duplicates_removed"),
+                F.count_if(kept).alias("silver_rows"),
+                F.count_if(kept & valid).alias("valid_rows"),
+                F.count_if(kept & ~valid).alias("invalid_rows"),
+                F.count_if(~kept | ~valid).alias("excluded"),
             ),
             daily.agg(F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("long").alias("reported")),
         ]

@@ -45,10 +45,14 @@ def land_sales_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0,
 
 
 def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timedelta = DEFAULT_WINDOW,
-                       restarts: int = 0, root: str | None = None) -> DataFrame:
-    """Append cleaned sales lines to the silver table, dropping duplicates that arrive within ``window``."""
+                       restarts: int = 0, root: str | None = None,
+                       disorder: dt.timedelta = operators.DISORDER) -> DataFrame:
+    """Append cleaned sales lines to the silver table, dropping duplicates that arrive within ``window``.
+
+    Files may be picked up out of order by as much as ``disorder``.
+    """
     out, cp = stream_paths(spark, "clean_sales", root)
-    kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window).select(
+    kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window, disorder).select(
         *cleaning.SALES_COLUMNS
     )
     run_to_end(spark, _file_sink(kept, out, cp), restarts)
@@ -57,7 +61,7 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
 
 # ----------------------------------------------------------------------------- daily totals with late-row routing
 
-_OPEN_SCHEMA = "sale_date date, rev decimal(38,6), rev_n bigint, transactions bigint, units bigint"
+_OPEN_SCHEMA = "sale_date date, rev decimal(38,10), rev_n bigint, transactions bigint, units bigint"
 _META_SCHEMA = "max_sale_date date"
 _LATE_SCHEMA = T.StructType(
     [
@@ -136,7 +140,7 @@ class DayCloser:
             "sale_id", "_source_file", "sale_date", "received_at", mark.alias("watermark_date")
         ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
         partial = tagged.where(~late).groupBy("sale_date").agg(
-            F.sum(reports.revenue_exact()).cast("decimal(38,6)").alias("rev"),
+            F.sum(reports.revenue_exact()).cast("decimal(38,10)").alias("rev"),
             F.count(reports.revenue_exact()).alias("rev_n"),
             F.count("sale_id").alias("transactions"),
             F.sum("quantity").alias("units"),
@@ -144,7 +148,7 @@ class DayCloser:
         if prev is not None:
             previous_open = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", prev["batch"]))
             partial = previous_open.unionByName(partial).groupBy("sale_date").agg(
-                F.sum("rev").cast("decimal(38,6)").alias("rev"),
+                F.sum("rev").cast("decimal(38,10)").alias("rev"),
                 F.sum("rev_n").alias("rev_n"),
                 F.sum("transactions").alias("transactions"),
                 F.sum("units").alias("units"),

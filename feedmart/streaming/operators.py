@@ -67,17 +67,17 @@ def _dedup_fn(window_us: int):
         if len(rows) == 1:
             # The common case: one line for this key in the batch.
             received_us = int(rows["received_us"].iat[0])
-            if kept_us is not None and received_us - kept_us <= window_us:
+            if kept_us is not None and abs(received_us - kept_us) <= window_us:
                 return
-            keep_rows, kept_us = rows, received_us
+            keep_rows, kept_us = rows, max(received_us, kept_us or received_us)
         else:
             rows = rows.sort_values(["received_us", "sale_id", "store_id"], na_position="first", kind="stable")
             keep = []
             for received_us, arrival in rows.groupby("received_us", sort=True):
-                if kept_us is not None and received_us - kept_us <= window_us:
+                if kept_us is not None and abs(received_us - kept_us) <= window_us:
                     continue
                 keep.append(arrival.index[0])
-                kept_us = int(received_us)
+                kept_us = max(int(received_us), kept_us or int(received_us))
             keep_rows = rows.loc[keep] if keep else None
         state.update((kept_us,))
         state.setTimeoutTimestamp(kept_us // 1000 + window_us // 1000 + 1)
@@ -87,20 +87,25 @@ def _dedup_fn(window_us: int):
     return step
 
 
-def dedup_within_window(stream: DataFrame, window: dt.timedelta, lateness: str = "1 hour") -> DataFrame:
+# How far out of order files may be picked up: Spark drops rows that are later than this.
+# A key's state, one number, stays this much longer.
+DISORDER = dt.timedelta(days=30)
+
+
+def dedup_within_window(stream: DataFrame, window: dt.timedelta, disorder: dt.timedelta = DISORDER) -> DataFrame:
     """Converted sales lines, dropping a line when a kept line of its key arrived at most ``window`` earlier.
 
     Among lines of one key arriving together, only the smallest in sale_id,
     then store_id (NULLs first) can be kept.  Keys are the silver duplicate
     key; a key's state expires once event time passes its last kept arrival
-    plus the window.
+    plus the window and ``disorder``.
     """
     lines = cleaning.convert_sales(land_stream(stream, SALES)).withColumn(
         "received_us", F.unix_micros("received_at")
     )
     kept = (
         lines.select(*[f.name for f in _DEDUP_OUT.fields])
-        .withWatermark("received_at", lateness)
+        .withWatermark("received_at", f"{int(disorder.total_seconds())} seconds")
         .groupBy(*cleaning.SALE_KEY)
         .applyInPandasWithState(
             _dedup_fn(int(window.total_seconds() * 1_000_000)),

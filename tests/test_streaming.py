@@ -44,6 +44,16 @@ def test_window_dedup_keeps_a_line_only_when_no_kept_line_is_recent(spark):
     assert sorted(r["sale_id"] for r in kept.collect()) == ["S1", "S4", "S6"]
 
 
+def test_cleaning_keeps_lines_of_files_picked_up_days_late(spark):
+    arrivals = _arrivals(spark, SALES, [[sale("S1", at(9))]])
+    root = tempfile.mkdtemp(prefix="feedmart-stream-")
+    jobs.clean_sales_stream(spark, arrivals, window=dt.timedelta(days=3), root=root)
+    late = [sale("S2", at(7), qty="2"), sale("S3", at(8)), sale("S4", at(2))]  # S2: another key; S3: a day from S1
+    spark.createDataFrame(late, SALES.schema).coalesce(1).write.mode("append").parquet(arrivals)
+    kept = jobs.clean_sales_stream(spark, arrivals, window=dt.timedelta(days=3), root=root)
+    assert sorted(r["sale_id"] for r in kept.collect()) == ["S1", "S2", "S4"]
+
+
 def stock(qty, reorder, received, updated):
     # Made-up inventory snapshot of one product.
     return ("PRD-00000009", "Lamp", "Lighting", qty, reorder, "5.00", updated, "Acme", "inv.csv", received)
