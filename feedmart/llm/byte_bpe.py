@@ -136,6 +136,6 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece_of = {rank: piece for piece, rank in ranks.items()}.__getitem__
         for arrays in batches:
-            yield pa.array([b"".join(map(piece_of, x.values.to_pylist())) if x.is_valid else b"" for x in arrays], pa.binary())
+            yield pa.array([b"".join(map(piece_of, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in arrays], pa.binary())
 
     return pieces(ids)
