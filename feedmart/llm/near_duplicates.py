@@ -20,12 +20,14 @@ texts and texts without words are duplicates of nothing.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 40, 8
 BLOCK_TEXTS = 400
 NOT_WORD = re.compile(r"[\W_]+")
-DARTS_IN_CELL = np.cumsum([np.exp(-1)] + [np.exp(-1) / np.prod(range(1, n + 1)) for n in range(1, 9)])
+# Of all 64-bit hashes, those below the n-th number belong to cells with fewer than n darts.
+DARTS_IN_CELL = (np.cumsum([np.exp(-1) / math.factorial(n) for n in range(9)]) * 2.0**64).astype(np.uint64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -53,7 +56,7 @@ class Shingler:
 
     def _hash(self, token: str) -> int:
         word = NOT_WORD.sub("", token)
-        return int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little") | 1 if word else 0
+        return xxhash.xxh3_64_intdigest(word) | 1 if word else 0
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Hash of each shingle of the text, in order, repeated ones included."""
@@ -88,16 +91,20 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
     while not filled.all():
         times = np.arange(done, until, dtype=np.uint64)
         cell = _mixed(ground[:, None] ^ _mixed(times + np.uint64(1))[None, :])
-        count = np.searchsorted(DARTS_IN_CELL, cell / 2.0**64, side="right")
-        at = np.repeat(np.arange(cell.size), count.ravel())
-        number = np.arange(len(at)) - np.repeat(np.cumsum(count.ravel()) - count.ravel(), count.ravel())
-        dart = _mixed(cell.ravel()[at] + np.uint64(0xD1B54A32D192ED03) * (number.astype(np.uint64) + np.uint64(1)))
-        where = _mixed(dart)
-        row = at // len(times)
-        height = level[row] + (where >> np.uint64(32)) / 2.0**32
-        hit = height < weights[element[row]]
-        dart, arrival = dart[hit], (at % len(times) + (where & np.uint64(0xFFFFFFFF)) / 2.0**32)[hit]
-        latest_first = np.argsort(-arrival, kind="stable")
+        # A cell holds an n-th dart if its hash exceeds the probability of fewer than n.
+        left, found = np.arange(cell.size), []
+        for number, fewer in enumerate(DARTS_IN_CELL, 1):
+            left = left[cell.ravel()[left] >= fewer]
+            if not len(left):
+                break
+            found.append((left, _mixed(cell.ravel()[left] + np.uint64(0xD1B54A32D192ED03 * number % 2**64))))
+        at, dart = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        if (cells != weights).any():  # darts can fly over a cell that its element fills in part
+            row = at // len(times)
+            hit = level[row] + _mixed(dart) / 2.0**64 < weights[element[row]]
+            at, dart = at[hit], dart[hit]
+        arrival = at % len(times) + (dart >> np.uint64(32)) / 2.0**32
+        latest_first = np.argsort(-arrival)
         dart, coordinate = dart[latest_first], (dart[latest_first] % np.uint64(size)).astype(np.int64)
         earliest = np.zeros(size, np.uint64)
         earliest[coordinate] = dart  # of repeated places the last one stays
@@ -175,15 +182,16 @@ def classes(texts: DataFrame, spark: SparkSession, least: float = 0.8) -> DataFr
 
     banded = distinct.select("id", F.explode("bands").alias("band"))
     firsts = banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = written(firsts, spark, "shared-bands")
     gathered = components(banded.join(firsts, "band").select(F.col("id").alias("a"), "b"), spark)
     gathered = gathered.union(gathered.select(F.col("component").alias("node"), "component").distinct())
 
     blocks = gathered.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = gathered.join(blocks, "component").select(F.col("node").alias("id"), "component", "blocks", block.alias("block"))
     placed = (
-        gathered.join(blocks, "component").select(F.col("node").alias("id"), "component", "blocks", block.alias("block"))
-        .join(texts, "id")
+        written(placed, spark, "gatherings").join(texts, "id")
         .select("id", "text", "component", "block", other.alias("other"))
         .select("id", "text", "component", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
     )

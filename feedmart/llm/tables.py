@@ -39,6 +39,7 @@ def components(links: DataFrame, spark: SparkSession) -> DataFrame:
     that grows with the logarithm of the graph's diameter.  No neighbourhood is gathered anywhere.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = written(links, spark, "links")  # every pass reads them several times
     before = None
     while True:
         both = links.union(links.select("b", "a"))
