@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import utc_date
 from feedmart.functions.metrics import (
     cents,
     percent_of,
@@ -22,6 +23,7 @@ from feedmart.functions.metrics import (
     scaled,
     whole,
 )
+from feedmart.operators.cleaning import SALE_KEY, is_valid_sale
 from feedmart.operators.reports import OUT_OF_STOCK, REORDER_NOW, revenue_exact, valid_sales
 
 
@@ -366,3 +368,26 @@ def stock_out_forecast(inventory: DataFrame, sales: DataFrame, today: dt.date, w
         F.when(F.col("recent_units") > 0, days_left).alias("days_left"),
         (F.col("stock_now") <= F.col("reorder_level")).alias("needs_reorder"),
     )
+
+
+def revenue_restatements(lines: DataFrame) -> DataFrame:
+    """How each sales month's reported revenue grew as late files arrived.
+
+    Reports are drawn at the start of every month (UTC) over the lines received before.  Copies of a
+    sale share all that a report counts, so a sale enters with its first copy and never changes again:
+    one aggregation by sale, then sums per sales month and report.
+    """
+    sales = lines.where(is_valid_sale() & F.col("received_at").isNotNull())
+    first_received = sales.groupBy(*SALE_KEY).agg(F.min("received_at").alias("received_at"))
+    added = first_received.groupBy(
+        F.trunc("sale_date", "month").alias("sale_month"),
+        F.add_months(F.trunc(utc_date("received_at"), "month"), 1).alias("reported_on"),
+    ).agg(F.count(F.lit(1)).alias("sales"), F.sum(revenue_exact()).alias("revenue"))
+    so_far = Window.partitionBy("sale_month").orderBy("reported_on")
+    return added.select(
+        "sale_month",
+        "reported_on",
+        F.sum("sales").over(so_far).alias("transactions"),
+        round_money(F.sum("revenue").over(so_far)).alias("revenue"),
+        round_money(F.coalesce("revenue", F.lit(0))).alias("revenue_change"),
+    )

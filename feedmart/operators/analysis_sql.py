@@ -189,3 +189,22 @@ FROM (SELECT product_id, product_name, stock_qty, reorder_level, last_updated, s
                      AND v.sale_date > DATE '2025-12-03' AND v.sale_date <= DATE '2025-12-31'), 0) AS BIGINT) AS recent_units
             FROM silver_inventory i))"""
 )
+
+# Every report drawn anew over the lines received before it, then compared with the one before.
+REVENUE_RESTATEMENTS_SQL = with_gold(
+    f"""SELECT sale_month, reported_on, transactions, {sql_money('revenue_micros')} AS revenue,
+       {sql_money('(coalesce(revenue_micros, 0) - coalesce(micros_before, 0))')} AS revenue_change
+FROM (SELECT *, lag(transactions, 1, 0) OVER reports AS transactions_before, lag(revenue_micros) OVER reports AS micros_before
+      FROM (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, reported_on, count(*) AS transactions,
+                   sum(CAST(quantity AS HUGEINT) * price_micros) AS revenue_micros
+            FROM (SELECT DISTINCT CAST(r.drawn_at AS DATE) AS reported_on, product_id, customer_id, sale_date, quantity, price_micros
+                  FROM ranked_lines l
+                  JOIN (SELECT unnest(generate_series(date_trunc('month', min(received_at AT TIME ZONE 'UTC')) + INTERVAL 1 MONTH,
+                                                      date_trunc('month', max(received_at AT TIME ZONE 'UTC')) + INTERVAL 1 MONTH,
+                                                      INTERVAL 1 MONTH)) AS drawn_at FROM sale_feed) r
+                    ON l.received_at AT TIME ZONE 'UTC' < r.drawn_at
+                  WHERE is_valid_record)
+            GROUP BY ALL)
+      WINDOW reports AS (PARTITION BY sale_month ORDER BY reported_on))
+WHERE transactions <> transactions_before"""
+)

@@ -212,6 +212,11 @@ def running_revenue_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.running_revenue_to_date(_daily(spark, source_dir)).orderBy("sale_date")
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales month's revenue in every monthly report that late files changed."""
+    return analysis.revenue_restatements(cleaning.convert_sales(_landed(spark, source_dir, SALES)))
+
+
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily, product and headline revenue agree within rounding."""
     s = _silver(spark, source_dir, "sales", "inventory")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,8 +89,8 @@ class DayCloser:
 
     A row is late when its sale date is more than ``late_days`` before the
     largest sale date among valid rows that arrived strictly earlier.  The
-    only global state is that one date; it is advanced per arrival step from
-    per-step maxima, which are few per batch.  Open days hold partial sums,
+    only global state is that one date; within a batch it is advanced by a
+    running maximum over the arrival steps.  Open days hold partial sums,
     and a day is closed (written once) when the watermark passes it.
     """
 
@@ -121,19 +121,18 @@ class DayCloser:
 
     def _close(self, valid: DataFrame, batch_id: int) -> None:
         spark = valid.sparkSession
-        # One row per arrival step in this batch: bounded by the files taken per batch.
-        steps = valid.groupBy("received_us").agg(F.max("sale_date").alias("step_max")).collect()
-        if not steps:
+        newest = valid.agg(F.max("sale_date")).first()[0]
+        if newest is None:
             return
         prev = self.last_committed(spark, batch_id)
-        running = prev["max_sale_date"] if prev else None
-        bounds = []
-        for step in sorted(steps, key=lambda r: r["received_us"]):
-            bounds.append((step["received_us"], running))
-            if step["step_max"] is not None and (running is None or step["step_max"] > running):
-                running = step["step_max"]
-        bounds_df = spark.createDataFrame(bounds, "received_us long, max_before date")
-        tagged = valid.join(F.broadcast(bounds_df), "received_us")
+        before = prev["max_sale_date"] if prev else None
+        running = max(newest, before or newest)
+        # One row per arrival step, so the window over all of them stays small.
+        earlier = Window.orderBy("received_us").rowsBetween(Window.unboundedPreceding, -1)
+        steps = valid.groupBy("received_us").agg(F.max("sale_date").alias("step_max")).select(
+            "received_us", F.greatest(F.lit(before).cast("date"), F.max("step_max").over(earlier)).alias("max_before")
+        )
+        tagged = valid.join(steps, "received_us")
         mark = F.date_sub("max_before", self.late_days)
         late = F.coalesce(F.col("sale_date") < mark, F.lit(False))
         tagged.where(late).select(
@@ -164,18 +163,19 @@ class DayCloser:
     def daily(self, spark: SparkSession) -> DataFrame:
         """Closed days, plus the days still open after the last batch (all closed at end of input)."""
         last = self.last_committed(spark, 2**62)
-        closed = spark.read.schema(f"{', '.join(_daily_fields())}, batch bigint").parquet(f"{self.root}/closed")
         if last is None:
-            return closed.select(*reports.DAILY_COLUMNS).limit(0)
+            return spark.createDataFrame([], ", ".join(_daily_fields()))
+        closed = spark.read.schema(f"{', '.join(_daily_fields())}, batch bigint").parquet(f"{self.root}/closed")
         still_open = _finalize(spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", last["batch"])))
         return closed.where(F.col("batch") <= last["batch"]).select(*reports.DAILY_COLUMNS).unionByName(still_open)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         last = self.last_committed(spark, 2**62)
+        if last is None:
+            return spark.createDataFrame([], _LATE_SCHEMA)
         schema = T.StructType(_LATE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
         rows = spark.read.schema(schema).parquet(f"{self.root}/quarantine")
-        bound = last["batch"] if last else -1
-        return rows.where(F.col("batch") <= bound).drop("batch")
+        return rows.where(F.col("batch") <= last["batch"]).drop("batch")
 
 
 def _daily_fields() -> list[str]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from feedmart.operators import analysis_sql, quality_sql
-from feedmart.plans import jobs
+from feedmart.operators import analysis_sql, quality, quality_sql
+from feedmart.plans import jobs, layers
+from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
 
 from conftest import assert_same_rows, data_dir
 
@@ -39,6 +42,7 @@ CASES = [
     (jobs.monthly_category_rollup, analysis_sql.MONTHLY_CATEGORY_ROLLUP_SQL),
     (jobs.revenue_calendar, analysis_sql.REVENUE_CALENDAR_SQL),
     (jobs.running_revenue_to_date, analysis_sql.RUNNING_REVENUE_TO_DATE_SQL),
+    (jobs.revenue_restatements, analysis_sql.REVENUE_RESTATEMENTS_SQL),
     (jobs.revenue_reconciliation, analysis_sql.REVENUE_RECONCILIATION_SQL),
     (jobs.sales_count_reconciliation, analysis_sql.SALES_COUNT_RECONCILIATION_SQL),
     (jobs.partitioned_sales_export, analysis_sql.PARTITIONED_SALES_EXPORT_SQL),
@@ -57,3 +61,28 @@ def test_reconciliations_balance(spark):
     assert row["balanced"]
     rev = jobs.revenue_reconciliation(spark, data_dir("odd")).collect()[0]
     assert rev["daily_ok"] and rev["product_ok"]
+
+
+def test_a_feed_that_breaks_its_schema_leaves_its_table_as_it_was(spark, tmp_path):
+    received = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+
+    def deliver(name, quantity, stock_qty):
+        # Made-up deliveries: one sales line, one stock row and no customers.
+        tables = {
+            "sale_feed": ([("S1", "PRD-00000001", "C1", "2024-03-01", quantity, "10.00", "ST01", None, "s.csv", received)], SALES),
+            "stock_feed": ([("PRD-00000001", "Lamp", "Lighting", stock_qty, "10", "5.00", "2024-03-01", "Acme", "i.csv", received)], STOCK),
+            "shopper_feed": ([], SHOPPERS),
+        }
+        for table, (rows, feed) in tables.items():
+            spark.createDataFrame(rows, feed.schema).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return jobs.enforce_schema(spark, f"{tmp_path}/{name}")
+
+    def stored(table, column):
+        return [row[0] for row in layers.stored_silver(spark)[table].select(column).collect()]
+
+    deliver("sound", "1", "40")
+    assert (stored("sales", "quantity"), stored("inventory", "stock_qty")) == ([1], [40])
+    report = deliver("broken", "2", "forty")
+    assert (stored("sales", "quantity"), stored("inventory", "stock_qty")) == ([2], [40])
+    with pytest.raises(quality.SchemaRejected, match="stock_qty"):
+        quality.require_accepted(report, STOCK)

@@ -94,3 +94,10 @@ def test_daily_totals_route_lines_behind_the_lateness_allowance(spark):
     late = jobs.stream_late_quarantine(spark, arrivals, root=root).collect()
     assert [(r["sale_id"], r["watermark_date"]) for r in late] == [("S4", dt.date(2024, 3, 5))]
     assert daily == {5: 1, 10: 1, 12: 2, 20: 1}
+
+
+def test_daily_totals_are_empty_until_a_valid_line_arrives(spark):
+    arrivals = _arrivals(spark, SALES, [[line("S1", "2024-03-10", at(10), customer=None)]])
+    root = tempfile.mkdtemp(prefix="feedmart-stream-")
+    assert jobs.stream_daily_revenue(spark, arrivals, root=root).collect() == []
+    assert jobs.stream_late_quarantine(spark, arrivals, root=root).collect() == []
