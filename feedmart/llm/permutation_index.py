@@ -4,7 +4,8 @@ Every vector is represented by the order in which it sees a fixed set of pivot v
 vectors close to each other see them in a similar order.  The index posts each vector in the inverted
 files of its nearest pivots.  A search reads the files of the query's nearest pivots, ranks what it
 finds there by footrule distance (the sum of differences between pivot ranks), and reranks the best
-by their true inner product.
+by their true inner product.  Equal vectors are indexed as one, so that many copies of a vector
+neither crowd out others nor are lost themselves; pivots are drawn from distinct vectors.
 
 The index is dealt over blocks of vectors, each with inverted files of its own, and the queries,
 also in blocks, visit every block; the best finds of all blocks are then merged.
@@ -44,26 +45,40 @@ class PermutationIndex:
     """Inverted files of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors, self.pivots = ids[order], vectors[order], pivots
+        vectors = np.ascontiguousarray(vectors + 0.0)  # -0.0 equals 0.0
+        rows = vectors.view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+        _, first, number, self.copies = np.unique(rows, return_index=True, return_inverse=True, return_counts=True)
+        self.ids = ids[np.lexsort((ids, number))]  # those of one vector stand together
+        self.starts = np.cumsum(self.copies) - self.copies
+        self.vectors, self.pivots = vectors[first], pivots
         self.ranks = _ranks(self.vectors, pivots)
         self.files = [np.flatnonzero(column < POSTED) for column in self.ranks.T]
 
     def search(self, query_id: int, query: np.ndarray, ranks: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``count`` nearest vectors found, other than the query's own."""
-        posted = np.zeros(len(self.ids), bool)
+        posted = np.zeros(len(self.vectors), bool)
         for pivot in np.flatnonzero(ranks < POSTED):
             posted[self.files[pivot]] = True
-        if posted.sum() <= count:
+        if self.copies[posted].sum() <= count:
             posted[:] = True  # too few to choose from
-        found = np.flatnonzero(posted & (self.ids != query_id))
-        reranked = max(LEAST_RERANKED, count, round(RERANKED_SHARE * len(self.ids)))
+        found = np.flatnonzero(posted)
+        reranked = max(LEAST_RERANKED, count + 1, round(RERANKED_SHARE * len(self.ids)))
         if len(found) > reranked:
             footrule = np.abs(self.ranks[found] - ranks).sum(axis=1, dtype=np.int32)
             found = found[np.argsort(footrule, kind="stable")[:reranked]]
         products = np.einsum("ij,j->i", self.vectors[found], query)
-        best = np.lexsort((self.ids[found], -products))[:count]
-        return self.ids[found][best], products[best]
+
+        # The vectors that can hold a place, each with its smallest ids; one more than asked for, as the query's own may be there.
+        order = np.argsort(-products, kind="stable")
+        last = np.searchsorted(np.cumsum(self.copies[found[order]]), count + 1)
+        near = products >= products[order[min(last, len(order) - 1)]]
+        found, products = found[near], products[near]
+        held = np.minimum(self.copies[found], count + 1)
+        ids = np.concatenate([self.ids[start : start + n] for start, n in zip(self.starts[found], held, strict=True)])
+        products = np.repeat(products, held)
+        best = np.lexsort((ids, -products))
+        best = best[ids[best] != query_id][:count]
+        return ids[best], products[best]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
@@ -73,7 +88,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     ``score``; equal scores are ranked by id.  A vector with the query's own id is no candidate.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    drawn = vectors.orderBy(F.xxhash64("vector"), "id").limit(PIVOTS).select("vector").collect()
+    digest = F.xxhash64("vector")
+    digests = [row[0] for row in vectors.select(digest.alias("digest")).distinct().orderBy("digest").limit(PIVOTS).collect()]
+    drawn = vectors.where(digest.isin(digests)).select("vector").distinct().orderBy(digest).collect()
     if not drawn:
         return queries.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
     width = len(drawn[0]["vector"])

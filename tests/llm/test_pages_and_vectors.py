@@ -74,3 +74,18 @@ def test_nearest_vectors_against_brute_force(spark):
     few = permutation_index.nearest(vectors.where("id < 4"), vectors.where("id < 4"), 10)
     assert few.groupBy("query_id").count().where(F.col("count") == 3).count() == 4
     assert permutation_index.nearest(vectors.limit(0), vectors, 10).count() == 0
+
+
+def test_copies_of_one_vector_hide_no_neighbours():
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(8_000, 16))
+    matrix[::3] = matrix[0]
+    queries = matrix[0] + rng.normal(size=(40, 16))
+    pivots = matrix[1:600:3][: permutation_index.PIVOTS]
+    index = permutation_index.PermutationIndex(np.arange(8_000), matrix, pivots)
+    recall = []
+    for query, ranks in zip(queries, permutation_index._ranks(queries, pivots), strict=True):
+        products = np.einsum("ij,j->i", matrix, query)
+        best = np.lexsort((np.arange(8_000), -products))[:20]
+        recall.append(len(set(best) & set(index.search(-1, query, ranks, 20)[0])) / 20)
+    assert np.mean(recall) >= 0.9
