@@ -17,9 +17,11 @@ def per_label(labelled: DataFrame, label: str, texts: int) -> tuple[DataFrame, d
     repeated texts count once.  Rows with a NULL text or label are passed over.
     """
     labelled = labelled.select("text", F.col(label).alias("label")).where("text is not null and label is not null")
-    sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    counted = labelled.groupBy("label").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("distinct")).collect()
+    sizes = {row["label"]: row["rows"] for row in counted}
     if not sizes:
         return labelled, sizes
-    share = F.create_map(*(F.lit(x) for value, n in sizes.items() for x in (value, min(1.0, texts / n))))
+    # Copies are picked together and folded into one, so the share is one of distinct texts.
+    share = F.create_map(*(F.lit(x) for row in counted for x in (row["label"], min(1.0, texts / max(1, row["distinct"])))))
     picked = F.pmod(F.xxhash64("text"), F.lit(BUCKETS)) < share[F.col("label")] * BUCKETS
     return labelled.where(picked).dropDuplicates(), sizes

@@ -75,7 +75,7 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, into: str) -> DataFrame
         "parameter_length": F.length(query),
         "suffix_blocked": F.coalesce("blocked", F.lit(0.5)),
     }
-    # One row for each host ending in a bounded sample, so small enough to broadcast.
+    # A labelled host ends as the host of its rule does, so there are no more rows than rules.
     joined = urls.withColumn("suffix", _suffix(F.col("host"))).join(F.broadcast(suffixes), "suffix", "left")
     named = joined.select(*urls.columns, F.struct(*(v.cast("double").alias(k) for k, v in values.items())).alias("features"))
     flat = named.select(*urls.columns, "features.*")
@@ -86,6 +86,14 @@ def _suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
+def _blocked_by_suffix(labelled: DataFrame, rows: dict[int, int]) -> DataFrame:
+    """Share of blocked URLs by host ending over all labelled rows, both verdicts weighing the same."""
+    ending = _suffix(host_and_path(F.col("text"))[0])
+    counted = labelled.where("blocked is not null").groupBy(ending.alias("suffix")).agg(F.sum("blocked").alias("n"), F.count("*").alias("all"))
+    blocked, allowed = F.col("n") / rows[1], (F.col("all") - F.col("n")) / rows[0]
+    return counted.select("suffix", (blocked / (blocked + allowed)).alias("blocked"))
+
+
 def judge(urls: DataFrame, allowed: list[str], blocked: list[str], urls_per_verdict: int = 10_000) -> DataFrame:
     """Judge a table with columns ``id`` and ``url``.
 
@@ -98,7 +106,7 @@ def judge(urls: DataFrame, allowed: list[str], blocked: list[str], urls_per_verd
     by_rule = F.when(F.col("rule").isin(blocked), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
 
     labelled = judged.select(F.col("url").alias("text"), (by_rule == BLOCK).cast("int").alias("blocked"))
-    sample, _ = samples.per_label(labelled, "blocked", urls_per_verdict)
+    sample, rows = samples.per_label(labelled, "blocked", urls_per_verdict)
     sample = sample.persist()
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
@@ -110,7 +118,7 @@ def judge(urls: DataFrame, allowed: list[str], blocked: list[str], urls_per_verd
     weight = F.when(F.col("label") == 1, 1 / sizes[1]).otherwise(1 / sizes[0]) * min(sizes.values())
     host, path = host_and_path(F.col("url"))
     examples = sample.withColumnRenamed("text", "url").withColumns({"host": host, "path": path, "weight": weight})
-    suffixes = examples.groupBy(_suffix(F.col("host")).alias("suffix")).agg((F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("blocked"))
+    suffixes = _blocked_by_suffix(labelled, rows).persist()  # for fitting and judging
     trees = GBTClassifier(featuresCol="spelling", labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=11)
     model = trees.fit(_with_features(examples, suffixes, "spelling").select("spelling", "label", "weight").coalesce(4))
     scored = model.transform(_with_features(judged, suffixes, "spelling"))

@@ -55,6 +55,16 @@ def test_longest_fitting_rule_decides(spark):
     assert url_filter.judge(table.limit(0), ["com/"], []).count() == 0
 
 
+def test_host_endings_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    seen, with_features = [], url_filter._with_features
+    monkeypatch.setattr(url_filter, "_with_features", lambda urls, suffixes, into: seen.append(suffixes) or with_features(urls, suffixes, into))
+    endings = [f"e{i}" for i in range(20)]
+    urls = spark.createDataFrame([(i, f"http://host{i}.{endings[i % 20]}/{'bad' if i % 3 else 'good'}/{i}") for i in range(600)], "id long, url string")
+    url_filter.judge(urls, [f"{e}/good/" for e in endings], [f"{e}/bad/" for e in endings], urls_per_verdict=5)
+    shares = {row["suffix"]: row["blocked"] for row in seen[0].collect()}
+    assert sorted(shares) == sorted(endings) and all(abs(share - 0.5) < 0.001 for share in shares.values())
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(5)
     matrix = rng.normal(size=(1_500, 16))

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from feedmart.llm import backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, token_counts, toxicity
+from feedmart.llm import backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, samples, token_counts, toxicity
 
 RANKS = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -125,6 +125,12 @@ def test_backoff_scores_by_hand(spark):
     assert backoff_scores.score(texts(spark, []), spark).count() == 0
 
 
+def test_copies_do_not_shrink_a_sample(spark):
+    copied = spark.range(30_000).selectExpr("if(id < 1000, concat('text ', id), 'copied') text", "'en' lang")
+    sample, sizes = samples.per_label(copied, "lang", 400)
+    assert 300 <= sample.count() <= 500 and sizes == {"en": 30_000}
+
+
 def test_languages_of_seen_and_unseen_words(spark):
     rows = [row for i in range(3) for row in ((f"the house and the garden {i}", "en"), (f"das haus und der garten {i}", "de"), (None, "en"), ("x", None))]
     model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
