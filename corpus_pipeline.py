@@ -13,6 +13,7 @@ from feedmart.llm import decontamination, language_id, near_duplicates, queries,
 from feedmart.sources.store import scratch_location
 
 LEAST_LANGUAGE_SCORE = 0.5
+LEAST_KNOWN = 0.5  # of the share of known words that is usual in the texts learned from
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; texts without letters or of unclear language go."""
-    found = language_id.identify(F.col("text"), queries.language_model(spark, sf_dir))
-    return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
+    model = queries.language_model(spark, sf_dir)
+    found = docs.withColumn("found", language_id.identify(F.col("text"), model))
+    clear = (F.col("found.score") >= LEAST_LANGUAGE_SCORE) & (F.col("found.known") >= LEAST_KNOWN * model.usually_known)
+    return found.where(clear).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

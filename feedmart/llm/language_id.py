@@ -5,6 +5,9 @@ scored by its character n-grams instead, first the longest; only if none of thos
 shorter ones tried.  The language with the highest sum wins, ties going to the first in
 alphabetical order, and the score is its posterior probability.
 
+That probability is among the learned languages only, so it is high for a long text in any other
+language too.  What tells such a text apart is the share of its words that the model knows.
+
 Texts that are NULL, empty or without any letter get ``und`` with score 0.
 """
 
@@ -35,30 +38,41 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
+    usually_known: float = 0.0  # known share of the words of the texts learned from
 
     def word_scores(self, word: str) -> np.ndarray:
         """Log frequency of one lower-case word in each language, backing off to shorter n-grams."""
         known = self.words.get(word)
         if known is not None:
             return known
-        marked = f"<{word}>"
         for size in range(LONGEST, SHORTEST - 1, -1):
-            found = [g for g in (self.grams.get(x) for x in _grams(marked, size)) if g is not None]
+            found = [g for g in (self.grams.get(x) for x in _grams(word, size)) if g is not None]
             if found:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages), np.float32)
 
+    def known_share(self, word: str) -> float:
+        """1 for a word seen in learning, otherwise the share of its longest n-grams that were."""
+        if word in self.words:
+            return 1.0
+        longest = _grams(word, LONGEST)
+        return sum(gram in self.grams for gram in longest) / max(1, len(longest))
+
     def token_scores(self, tokens: list[str]) -> np.ndarray:
-        """For each token between spaces the summed scores of its words, then how many words it holds."""
-        table = np.zeros((len(tokens), len(self.languages) + 1), np.float32)
+        """For each token between spaces the summed scores of its words, how many words it holds, and how many are known."""
+        table = np.zeros((len(tokens), len(self.languages) + 2), np.float32)
         for row, token in zip(table, tokens, strict=True):
             for word in [token] if token.isalpha() else LETTERS.findall(token):
-                row[:-1] += self.word_scores(word)
-                row[-1] += 1
+                row[:-2] += self.word_scores(word)
+                row[-2] += 1
+                row[-1] += self.known_share(word)
         return table
 
 
 def _grams(word: str, size: int) -> list[str]:
+    """N-grams of a word with its ends marked; single characters go without marks, which every language has."""
+    if size > 1:
+        word = f"<{word}>"
     return [word[i : i + size] for i in range(len(word) - size + 1)]
 
 
@@ -90,20 +104,23 @@ def fit(labelled: DataFrame, texts_per_language: int = 1_000) -> LanguageModel:
     for lang, word, count in counted.itertuples(index=False):
         words[lang][word] = count
         for size in range(SHORTEST, LONGEST + 1):
-            for gram in _grams(f"<{word}>", size):
+            for gram in _grams(word, size):
                 grams[lang][gram] += count
     languages = sorted(words)
-    return LanguageModel(languages, _log_frequencies(words, languages, 2), _log_frequencies(grams, languages, 2))
+    model = LanguageModel(languages, _log_frequencies(words, languages, 2), _log_frequencies(grams, languages, 2))
+    known = sum(n * model.known_share(word) for of_language in words.values() for word, n in of_language.items())
+    model.usually_known = known / max(1, sum(sum(of_language.values()) for of_language in words.values()))
+    return model
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """Language and score of a text column, as a struct of ``lang_pred`` and ``score``."""
+    """Language of a text column, as a struct of ``lang_pred``, ``score`` and ``known``, the share of words known."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rows = WordRows(model.token_scores, len(model.languages) + 1)
+        rows = WordRows(model.token_scores, len(model.languages) + 2)
         for texts in batches:
-            sums = np.zeros((len(texts), len(model.languages) + 1))
+            sums = np.zeros((len(texts), len(model.languages) + 2))
             for i, value in enumerate(texts):
                 tokens = value.lower().split() if value else []
                 if tokens:
@@ -116,11 +133,11 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
 
 def _decide(sums: np.ndarray, languages: list[str]) -> pd.DataFrame:
-    """The best language of each row of summed log frequencies; the last column counts words."""
-    logs, words = sums[:, :-1], sums[:, -1]
+    """The best language of each row of summed log frequencies; the last two columns count words and known ones."""
+    logs, words, known = sums[:, :-2], sums[:, -2], sums[:, -1] / np.maximum(1, sums[:, -2])
     if not languages:
-        return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(sums), "score": np.zeros(len(sums))})
+        return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(sums), "score": np.zeros(len(sums)), "known": known})
     best = logs.argmax(axis=1)
     score = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
     named = np.where(words > 0, np.array(languages, object)[best], UNDETERMINED)
-    return pd.DataFrame({"lang_pred": named, "score": np.where(words > 0, score, 0.0)})
+    return pd.DataFrame({"lang_pred": named, "score": np.where(words > 0, score, 0.0), "known": known})

@@ -101,7 +101,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document."""
     predicted = language_id.identify(F.col("text"), language_model(spark, folder))
     found = _table(spark, folder, "documents").select("doc_id", (_remainder(5) == 0).alias("held_out"), predicted.alias("predicted"))
-    return found.select("doc_id", "held_out", "predicted.*")
+    return found.select("doc_id", "held_out", "predicted.lang_pred", "predicted.score")
 
 
 def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedmart.llm import backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, samples, token_counts, toxicity
 
 RANKS = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -140,6 +141,14 @@ def test_languages_of_seen_and_unseen_words(spark):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_texts_in_languages_never_learned_are_dropped(spark, monkeypatch):
+    rows = [row for i in range(3) for row in ((f"the house and the garden {i}", "en"), (f"das haus und der garten {i}", "de"))]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    monkeypatch.setattr(corpus_pipeline.queries, "language_model", lambda *_: model)
+    values = ["the garden and the house", "das haus der gardens", "сад и дом у реки " * 40, "talo ja puutarha joen rannalla " * 40, "12 !"]
+    assert sorted(row["id"] for row in corpus_pipeline.drop_unknown_language(spark, texts(spark, values), "").collect()) == [0, 1]
+
+
 def test_toxicity_is_learned_from_labelled_texts(spark):
     # "grobz" words are made up and stand for insults; about one word in twenty of a toxic text is one.
     def text(seed: int) -> str:
