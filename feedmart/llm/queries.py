@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import (
-    backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, permutation_index, token_counts, toxicity, url_filter, warc,
+    backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, permutation_index, piece_bpe, token_counts, toxicity, url_filter, warc,
 )
 from feedmart.sources.store import scratch_location
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 ALLOWED = ["com/", "www.example.com/en/"]
 BLOCKED = ["example.com/en/", "net/es/", "net/fr/"]
 TOXIC_FROM = 0.7
@@ -118,6 +119,19 @@ def digests(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     )
 
 
+def piece_encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text decoded from them, as digests.
+
+    ``model`` is a model file, by default that in the folder that TOKENIZER_DIR names.
+    """
+    pieces = piece_bpe.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = _table(spark, folder, "documents").select("doc_id", piece_bpe.encode(F.col("text"), pieces).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(piece_bpe.decode(F.col("ids"), pieces), 256).alias("decoded_sha256"),
+    )
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL."""
     pages = _table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url")
