@@ -13,13 +13,13 @@ Texts that are NULL, empty or without any letter get ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,27 +28,26 @@ from feedmart.llm.word_rows import WordRows
 
 UNDETERMINED = "und"
 LONGEST, SHORTEST = 5, 1
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and character n-grams, a column for each language."""
+    """Log frequencies of words and character n-grams: where each has its row, and a column for each language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: np.ndarray
     usually_known: float = 0.0  # known share of the words of the texts learned from
 
     def word_scores(self, word: str) -> np.ndarray:
         """Log frequency of one lower-case word in each language, backing off to shorter n-grams."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+        if (known := self.words.get(word)) is not None:
+            return self.table[known]
         for size in range(LONGEST, SHORTEST - 1, -1):
-            found = [g for g in (self.grams.get(x) for x in _grams(word, size)) if g is not None]
-            if found:
-                return np.mean(found, axis=0)
+            if found := [self.grams[gram] for gram in _grams(word, size) if gram in self.grams]:
+                return self.table[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
     def known_share(self, word: str) -> float:
@@ -76,16 +75,15 @@ def _grams(word: str, size: int) -> list[str]:
     return [word[i : i + size] for i in range(len(word) - size + 1)]
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of every key that all languages together hold ``least`` times."""
+def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int) -> tuple[list[str], np.ndarray]:
+    """The keys that all languages together hold ``least`` times, and a row of smoothed log frequencies for each."""
     keys = Counter()
     for of_language in counts.values():
         keys.update(of_language)
     kept = [key for key, n in keys.items() if n >= least]
     table = np.array([[counts[lang][key] for lang in languages] for key in kept], np.float64).reshape(-1, len(languages))
     totals = np.array([sum(counts[lang].values()) for lang in languages])
-    logs = np.log((table + 0.1) / (totals + 0.1 * max(1, len(keys)))).astype(np.float32)
-    return dict(zip(kept, logs, strict=True))
+    return kept, np.log((table + 0.1) / (totals + 0.1 * max(1, len(keys)))).astype(np.float32)
 
 
 def fit(labelled: DataFrame, texts_per_language: int = 1_000) -> LanguageModel:
@@ -107,7 +105,11 @@ def fit(labelled: DataFrame, texts_per_language: int = 1_000) -> LanguageModel:
             for gram in _grams(word, size):
                 grams[lang][gram] += count
     languages = sorted(words)
-    model = LanguageModel(languages, _log_frequencies(words, languages, 2), _log_frequencies(grams, languages, 2))
+    (known_words, of_words), (known_grams, of_grams) = (_log_frequencies(counts, languages, 2) for counts in (words, grams))
+    model = LanguageModel(
+        languages, {word: i for i, word in enumerate(known_words)}, {gram: i for i, gram in enumerate(known_grams, len(known_words))},
+        np.concatenate([of_words, of_grams]),
+    )
     known = sum(n * model.known_share(word) for of_language in words.values() for word, n in of_language.items())
     model.usually_known = known / max(1, sum(sum(of_language.values()) for of_language in words.values()))
     return model

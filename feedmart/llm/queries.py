@@ -38,8 +38,8 @@ def _remainder(divisor: int):
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """Learned from the labelled documents that are not held out."""
-    labels = _table(spark, folder, "labels").where(_remainder(3) != 1).select("doc_id", "toxic")
-    return toxicity.fit(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").where(_remainder(3) != 1).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return toxicity.fit(_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"), labels)
 
 
 def language_model(spark: SparkSession, folder: str) -> language_id.LanguageModel:

@@ -33,7 +33,7 @@ WINDOW, STEP = 64, 32  # words in a window, and from one window's start to the n
 GRAM_SIZES = (3, 4, 5)
 GRAM_ROWS = 1 << 15
 WORD_SIZE, STATE_SIZE = 16, 8
-WINDOWS_AT_ONCE = 2_048
+WINDOWS_AT_ONCE = 512
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 PADDING = -1
 
@@ -222,13 +222,15 @@ def _of_texts(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.add.reduceat(logits, starts) / counts, np.maximum.reduceat(logits, starts), np.ones(len(counts))], axis=1)
 
 
-def fit(labelled: DataFrame, texts_per_label: int = 2_000, steps: int = 300, known_words: int = 5_000) -> ToxicityModel:
-    """Learn from columns ``text`` and ``toxic`` (0 or 1).
+def fit(
+    documents: DataFrame, labels: DataFrame, texts_per_label: int = 2_000, steps: int = 300, known_words: int = 5_000
+) -> ToxicityModel:
+    """Learn from texts (``id``, ``text``) and their labels (``id``, ``label``: 0 or 1).
 
     About ``texts_per_label`` whole texts of each label are used, whatever the size of the table;
     this bounds the memory and time of the training, which runs on the driver.
     """
-    sample, sizes = samples.per_label(labelled, "toxic", texts_per_label)
+    sample, sizes = samples.per_joined_label(documents, labels, texts_per_label)
     number: dict[str, int] = {}  # of each token
     texts, toxic = [], []
     for text, label in sample.orderBy(F.xxhash64("text"), "text", "label").toLocalIterator():

@@ -157,11 +157,39 @@ def test_toxicity_is_learned_from_labelled_texts(spark):
                         for i, word in enumerate(random_text(seed % 97, 30 + seed % 200).split()))
 
     rows = [(text(i), i % 2) for i in range(600)]
-    model = toxicity.fit(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"), steps=150)
+    rows = [(i, *row) for i, row in enumerate([*rows, (None, 1), ("x", None)])]
+    learned = spark.createDataFrame(rows, "id long, text string, label int")
+    model = toxicity.fit(learned.select("id", "text"), learned.select("id", "label"), steps=150)
     held_out = [text(i) for i in range(1_000, 1_200)]
     found = texts(spark, [*held_out, None, "", " "]).select("id", toxicity.score(F.col("text"), model).alias("s")).orderBy("id").collect()
     scores = [row["s"] for row in found]
     assert np.mean([(s >= 0.5) == bool(i % 2) for i, s in enumerate(scores[:200])]) >= 0.95
     assert scores[200:] == [0, 0, 0] and 0 <= min(scores) <= max(scores) <= 1
-    untaught = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
+    untaught = toxicity.fit(learned.select("id", "text").limit(0), learned.select("id", "label"))
     assert texts(spark, ["any text"]).select(toxicity.score(F.col("text"), untaught).alias("s")).first()["s"] < 0.01
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [("der hund und die katze", "de"), ("the dog and the cat", "en")] * 5
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    found = texts(spark, ["½ ² ①", "12,5 %", "the dog", None]).select("id", language_id.identify(F.col("text"), model).alias("p")).orderBy("id")
+    assert [row["p"]["lang_pred"] for row in found.collect()] == ["und", "und", "en", "und"]
+
+
+def test_labels_and_texts_of_two_tables_are_sampled_as_those_of_one(spark):
+    learned = spark.createDataFrame([(i, f"text {i % 300}", i % 2) for i in range(900)], "id long, text string, label int")
+    joined, sizes = samples.per_joined_label(learned.select("id", "text"), learned.select("id", "label"), 40)
+    together, same_sizes = samples.per_label(learned, "label", 40)
+    assert sizes == same_sizes == {0: 450, 1: 450}
+    assert set(joined.collect()) == set(together.collect())
+
+
+def test_pipeline_runs_from_end_to_end(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").count()
+    encoded = corpus_pipeline.run(spark, folder)
+    assert encoded.columns == ["doc_id", "ids", "decoded_sha256"]
+    assert documents / 2 < encoded.count() < documents
+    decoded = encoded.select("doc_id", "decoded_sha256")
+    texts_kept = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.sha2("text", 256).alias("sha256"))
+    assert decoded.join(texts_kept, "doc_id").where("decoded_sha256 <> sha256").isEmpty()
