@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontamination, language_id, near_duplicates, queries, toxicity
+from feedmart.llm import byte_bpe, decontamination, language_id, near_duplicates, queries, toxicity
 from feedmart.sources.store import scratch_location
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -24,9 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; texts without letters or of unclear language go."""
     model = queries.language_model(spark, sf_dir)
-    found = docs.withColumn("found", language_id.identify(F.col("text"), model))
+    found = docs.select(F.struct("*").alias("doc"), language_id.identify(F.col("text"), model).alias("found"))
     clear = (F.col("found.score") >= LEAST_LANGUAGE_SCORE) & (F.col("found.known") >= LEAST_KNOWN * model.usually_known)
-    return found.where(clear).select(*docs.columns)
+    return found.where(clear).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +42,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document, with a digest of the bytes that they decode to."""
     ranks = queries.vocabulary_ranks()
-    return docs.select("doc_id", queries.byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    ids = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return ids.withColumn("decoded_sha256", F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256))
 
 
 STAGES = [
