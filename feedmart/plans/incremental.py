@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from feedmart.operators import cleaning, reports
 from feedmart.sources import feeds
 from feedmart.sources.feeds import DEFAULT_LOAD_TIME, SALES
-from feedmart.sources.store import replace_table, table_location
+from feedmart.sources.store import read_stored, replace_table, table_location
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Default split of the incremental demonstrations: rows received up to this instant form run 1.
@@ -147,11 +147,9 @@ def _update_daily_state(spark: SparkSession, new_lines: DataFrame, state: str, d
     merged.hint("rebalance", "sale_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("sale_date").parquet(state_path)
-    daily_path = table_location(spark, GOLD, daily)
-    kept_days = spark.read.parquet(daily_path).where(~F.coalesce(in_touched, F.lit(False)))
+    kept_days = read_stored(spark, GOLD, daily).where(~F.coalesce(in_touched, F.lit(False)))
     restated = _daily_from(merged)
-    new_daily = kept_days.unionByName(restated).checkpoint(eager=True)
-    new_daily.write.mode("overwrite").parquet(daily_path)
+    replace_table(kept_days.unionByName(restated), spark, GOLD, daily)
     return touched
 
 

@@ -22,7 +22,7 @@ from feedmart.operators import cleaning, quality, reports
 from feedmart.sources import feeds
 from feedmart.sources.csv_files import land_feed_csv
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK, Feed
-from feedmart.sources.store import read_stored, replace_table, table_location
+from feedmart.sources.store import publish_table, read_stored, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -266,14 +266,12 @@ def publish_named_tables(spark: SparkSession, source_dir: str, load_time: dt.dat
     """Refresh all tables, name them in one database per layer, and return their data dictionary.
 
     The databases are ``<prefix>_bronze``, ``<prefix>_silver`` and ``<prefix>_gold``.  A name points at
-    the stored table, so publishing copies no data and dropping a name keeps the files.
+    the stored table, so publishing copies no data and dropping a name keeps the files.  Later
+    refreshes move the names to the tables they write.
     """
     written = [(row["layer"], row["table_name"]) for row in refresh_all(spark, source_dir, load_time).collect()]
     entries = []
     for layer, table in written:
-        database, name = f"`{prefix}_{layer}`", f"`{prefix}_{layer}`.`{table}`"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, table_location(spark, layer, table), "parquet")
-        entries.append(quality.data_dictionary(spark.table(name), layer, table))
+        publish_table(spark, layer, table, f"{prefix}_{layer}.{table}")
+        entries.append(quality.data_dictionary(spark.table(f"`{prefix}_{layer}`.`{table}`"), layer, table))
     return reduce(DataFrame.unionByName, entries)
