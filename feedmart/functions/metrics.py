@@ -20,6 +20,7 @@ from feedmart.functions.columns import as_col
 # Money decimals carry ten fractional digits (see parsing.MONEY_TYPE).
 MONEY_SCALE = 10
 WHOLE = "decimal(38,0)"
+LARGE_TOTAL = 10**17
 
 
 def whole(c: Column | str) -> Column:
@@ -53,14 +54,17 @@ def scaled(count: Column, places: int) -> Column:
 
 def round_money(amount: Column | str, places: int = 2) -> Column:
     """Exact decimal amount rounded half away from zero, as a double."""
-    units = rounded_ratio(money_units(amount), F.lit(10 ** (MONEY_SCALE - places)))
-    return scaled(units, places)
+    return F.round(as_col(amount), places).cast("double")
 
 
 def mean_units(total: Column | str, count: Column | str, places: int = 2) -> Column:
     """Exact mean of money values as a whole count of 10^-places, rounded half away from zero."""
     den = whole(count) * F.lit(10 ** (MONEY_SCALE - places)).cast(WHOLE)
-    return rounded_ratio(money_units(total), den)
+    exact = rounded_ratio(money_units(total), den)
+    # Larger totals have no room for exact division; a double holds no smaller digits of them either.
+    large = F.abs(as_col(total)) >= F.lit(LARGE_TOTAL)
+    mean = as_col(total).cast("double") / as_col(count) * F.lit(float(10**places))
+    return F.when(large, F.round(mean.try_cast("decimal(38,4)"), 0).cast(WHOLE)).otherwise(exact)
 
 
 def mean_money(total: Column | str, count: Column | str, places: int = 2) -> Column:

@@ -85,6 +85,17 @@ def money_of(value: Column | str) -> Column:
     return as_col(value).try_cast(MONEY_TYPE)
 
 
+def money_times(quantity: Column | str, price: Column | str) -> Column:
+    """Exact decimal value of a quantity at a price held as a double.
+
+    A price with more digits than the money type has is multiplied as a double, so that no
+    price loses its revenue; NULL only from 10^28 on.
+    """
+    units, value = as_col(quantity), as_col(price)
+    exact = money_of(value)
+    return F.when(exact.cast("double") == value, units * exact).otherwise((units * value).try_cast("decimal(38,10)"))
+
+
 # Month abbreviations in calendar order, numbered 01 to 12.
 MONTH_NUMBERS = {m: f"{i:02d}" for i, m in enumerate(MONTH_ABBREVIATIONS.split("|"), start=1)}
 

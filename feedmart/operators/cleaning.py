@@ -17,7 +17,7 @@ from feedmart.functions.parsing import (
     SALE_DATE_PATTERNS,
     SIGNUP_DATE_PATTERNS,
     STOCK_DATE_PATTERNS,
-    money_of,
+    money_times,
     parse_date,
     parse_decimal_double,
     parse_int,
@@ -59,12 +59,7 @@ def is_valid_sale() -> Column:
 
 def line_revenue() -> Column:
     """Quantity times price, exact, for valid lines; NULL otherwise."""
-    return F.when(is_valid_sale(), (F.col("quantity") * money_of("unit_price")).cast("double"))
-
-
-def exact_revenue() -> Column:
-    """Exact decimal revenue of a valid line, for sums and means."""
-    return F.when(is_valid_sale(), F.col("quantity") * money_of("unit_price"))
+    return F.when(is_valid_sale(), money_times("quantity", "unit_price").cast("double"))
 
 
 def convert_sales(landed: DataFrame) -> DataFrame:
@@ -146,7 +141,11 @@ def newest_first(date_col: str = "last_updated") -> Column:
 
 def clean_inventory(landed: DataFrame) -> DataFrame:
     """Silver inventory: one current, normalised row per product with a low-stock flag."""
-    rows = convert_stock(landed)
+    return current_stock(convert_stock(landed))
+
+
+def current_stock(rows: DataFrame) -> DataFrame:
+    """The row of each product that is current among converted inventory rows."""
     order = F.struct(
         newest_first().alias("date_rank"),
         *STOCK_TIE_ORDER,

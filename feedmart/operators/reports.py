@@ -22,7 +22,7 @@ from feedmart.functions.metrics import (
     scaled,
     whole,
 )
-from feedmart.functions.parsing import money_of
+from feedmart.functions.parsing import money_of, money_times
 
 DAILY_COLUMNS = ("sale_date", "total_revenue", "total_transactions", "total_units_sold", "avg_order_value")
 PRODUCT_COLUMNS = (
@@ -52,7 +52,7 @@ def valid_sales(sales: DataFrame) -> DataFrame:
 
 def revenue_exact() -> Column:
     """Exact decimal revenue of a valid silver line (NULL when its quantity is NULL)."""
-    return F.col("quantity") * money_of("unit_price")
+    return money_times("quantity", "unit_price")
 
 
 def line_count() -> Column:
@@ -98,7 +98,7 @@ def product_performance(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     per_product = valid_sales(sales).groupBy("product_id").agg(
         F.sum("quantity").alias("total_units_sold"),
         *revenue_aggs(),
-        F.sum(money_of("unit_price")).alias("price_sum"),
+        F.sum(money_times(F.lit(1), "unit_price")).alias("price_sum"),
         F.count("unit_price").alias("price_n"),
     )
     dim = inventory.select("product_id", "product_name", "category", "unit_cost")

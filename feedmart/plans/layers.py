@@ -18,9 +18,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.metrics import round_money
 from feedmart.operators import cleaning, quality, reports
-from feedmart.sources import feeds
-from feedmart.sources.csv_files import land_feed_csv
+from feedmart.sources import feeds, text_feed
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK, Feed
 from feedmart.sources.store import publish_table, read_stored, replace_table
 
@@ -28,7 +28,11 @@ log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SILVER_TABLES = {"sales": SALES, "inventory": STOCK, "customers": SHOPPERS}
+FEEDS = (SALES, STOCK, SHOPPERS)
 GOLD_TABLES = ("daily_revenue", "product_performance", "inventory_health", "customer_summary", "executive_kpis")
+ALL_TABLES = [
+    *[(BRONZE, feed.bronze_table) for feed in FEEDS], *[(SILVER, name) for name in SILVER_TABLES], *[(GOLD, name) for name in GOLD_TABLES],
+]
 
 
 def _write_counted(df: DataFrame, spark: SparkSession, layer: str, name: str, **extra) -> tuple[DataFrame, dict]:
@@ -58,18 +62,18 @@ def _served(df: DataFrame, name: str) -> DataFrame:
 # ----------------------------------------------------------------------------- bronze
 
 
-def land_feed(spark: SparkSession, source_dir: str, feed: Feed, load_time: dt.datetime | None = None,
-              from_csv: bool = False):
-    """Replace a bronze table with the feed as sent; the rows landed are counted during the write."""
-    if from_csv:
-        landed = land_feed_csv(spark, f"{source_dir.rstrip('/')}/*{feed.text_marker}*.csv", feed, load_time)
-    else:
-        landed = feeds.landed_feed(spark, source_dir, feed, load_time)
+def store_landed(spark: SparkSession, feed: Feed, landed: DataFrame) -> tuple[DataFrame, dict]:
+    """Replace a bronze table with landed rows, which are counted during the write."""
     stored, measured = _write_counted(landed, spark, BRONZE, feed.bronze_table)
     log.info("landed %s rows into bronze %s", measured["rows"], feed.bronze_table)
     return stored, measured
 
 
+def land_feed(spark: SparkSession, source_dir: str, feed: Feed, load_time: dt.datetime | None = None):
+    """Replace a bronze table with the feed as sent."""
+    return store_landed(spark, feed, feeds.landed_feed(spark, source_dir, feed, load_time))
+
+
 def land_sale_feed(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Bronze raw_sales: every sales line as sent, with load time and source file."""
     return land_feed(spark, source_dir, SALES, load_time)[0]
@@ -85,13 +89,16 @@ def land_shopper_feed(spark: SparkSession, source_dir: str, load_time: dt.dateti
     return land_feed(spark, source_dir, SHOPPERS, load_time)[0]
 
 
-def run_bronze(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None,
-               from_csv: bool = False) -> list[tuple]:
-    """Land the three feeds with one load time and store their profile; rows per table."""
+def landed_feeds(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The three feeds in bronze layout, by feed name."""
+    return {feed.name: feeds.landed_feed(spark, source_dir, feed, load_time) for feed in FEEDS}
+
+
+def run_bronze(spark: SparkSession, landed: dict[str, DataFrame]) -> list[tuple]:
+    """Store the three landed feeds and their profile; rows per table."""
     counts, stored = [], {}
-    feeds_in_order = (SALES, STOCK, SHOPPERS)
-    results = _in_parallel([lambda f=f: land_feed(spark, source_dir, f, load_time, from_csv) for f in feeds_in_order])
-    for feed, (table, measured) in zip(feeds_in_order, results):
+    results = _in_parallel([lambda f=f: store_landed(spark, f, landed[f.name]) for f in FEEDS])
+    for feed, (table, measured) in zip(FEEDS, results):
         stored[feed.name] = table
         counts.append((feed.bronze_table, int(measured["rows"])))
     profile = quality.profile_feeds(stored[SALES.name], stored[STOCK.name], stored[SHOPPERS.name])
@@ -101,7 +108,7 @@ def run_bronze(spark: SparkSession, source_dir: str, load_time: dt.datetime | No
 
 def bronze_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Landing step: the three bronze tables and their profile; one row per table written."""
-    rows = run_bronze(spark, source_dir, load_time)
+    rows = run_bronze(spark, landed_feeds(spark, source_dir, load_time))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -155,7 +162,7 @@ def run_silver(spark: SparkSession, landed: dict[str, DataFrame]) -> list[tuple]
 
 def silver_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Cleaning step: the three silver tables; one row per table with rows and valid rows."""
-    landed = {f.name: feeds.landed_feed(spark, source_dir, f, load_time) for f in SILVER_TABLES.values()}
+    landed = landed_feeds(spark, source_dir, load_time)
     rows = run_silver(spark, landed)
     return spark.createDataFrame(rows, "table_name string, rows bigint, valid_rows bigint")
 
@@ -230,16 +237,17 @@ def stored_silver(spark: SparkSession) -> dict[str, DataFrame]:
 
 def gold_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Reporting step: rebuild silver from the feeds, then the five gold tables from stored silver."""
-    landed = {f.name: feeds.landed_feed(spark, source_dir, f, load_time) for f in SILVER_TABLES.values()}
+    landed = landed_feeds(spark, source_dir, load_time)
     run_silver(spark, landed)
     rows = run_gold(spark, stored_silver(spark))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def _refresh(spark: SparkSession, source_dir: str, load_time: dt.datetime | None, from_csv: bool) -> DataFrame:
-    rows = [("bronze", t, n) for t, n in run_bronze(spark, source_dir, load_time, from_csv)]
-    landed = {f.name: read_stored(spark, BRONZE, f.bronze_table) for f in SILVER_TABLES.values()}
-    rows += [("silver", t, n) for t, n, _ in run_silver(spark, landed)]
+def refresh_feeds(spark: SparkSession, landed: dict[str, DataFrame]) -> DataFrame:
+    """Replace all eleven tables from landed feeds: bronze, then silver from it, then gold from silver."""
+    rows = [("bronze", t, n) for t, n in run_bronze(spark, landed)]
+    stored = {f.name: read_stored(spark, BRONZE, f.bronze_table) for f in FEEDS}
+    rows += [("silver", t, n) for t, n, _ in run_silver(spark, stored)]
     rows += [("gold", t, n) for t, n in run_gold(spark, stored_silver(spark))]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
@@ -250,15 +258,40 @@ def refresh_all(spark: SparkSession, source_dir: str, load_time: dt.datetime | N
     Every table is replaced whole and depends only on the feeds and the load
     time, so a run that stopped anywhere is repaired by running it again.
     """
-    return _refresh(spark, source_dir, load_time, from_csv=False)
+    return refresh_feeds(spark, landed_feeds(spark, source_dir, load_time))
 
 
-def refresh_from_csv(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
-    """Full refresh from a folder of vendor CSV files, whose names hold sales, inventory or customers.
+def refresh_from_files(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Full refresh from a folder of vendor CSV files, with control totals of every table written.
 
-    Malformed lines stay visible in the bronze tables' ``_corrupt_record``.
+    The path of each file below the folder holds sales, inventory or customers.  Malformed lines
+    stay visible in the bronze tables' ``_corrupt_record``.
     """
-    return _refresh(spark, source_dir, load_time, from_csv=True)
+    refresh_feeds(spark, {feed.name: text_feed.read_feed_files(spark, source_dir, feed, load_time) for feed in FEEDS})
+    return control_totals(spark)
+
+
+REVENUE_COLUMNS = {
+    "daily_revenue": "total_revenue", "product_performance": "total_revenue", "customer_summary": "total_spend", "executive_kpis": "total_revenue",
+}
+
+
+def control_totals(spark: SparkSession) -> DataFrame:
+    """Rows, malformed lines and revenue of each of the eleven stored tables."""
+    totals = []
+    for layer, name in ALL_TABLES:
+        table = read_stored(spark, layer, name)
+        malformed = revenue = F.lit(None)
+        if layer == BRONZE:
+            malformed = F.count("_corrupt_record") if "_corrupt_record" in table.columns else F.lit(0)
+        if name == "sales":
+            revenue = round_money(F.sum(F.when(F.col("is_valid_record"), reports.revenue_exact())))
+        elif name in REVENUE_COLUMNS:
+            revenue = F.sum(F.col(REVENUE_COLUMNS[name]).cast("decimal(38,2)")).cast("double")
+        totals.append(table.agg(F.count("*").alias("rows"), malformed.cast("long").alias("malformed"), revenue.cast("double").alias("revenue")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows", "malformed", "revenue"
+        ))
+    return reduce(DataFrame.unionByName, totals)
 
 
 def publish_named_tables(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None,

@@ -17,8 +17,9 @@ without backtracking.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.sources.feeds import FEEDS, SALES, Feed, load_time_col
@@ -135,6 +136,35 @@ def parse_feed_files(lines: DataFrame, feed: Feed = SALES, load_time: dt.datetim
         "source_file", without_bom(F.col("text")).alias("header")
     )
     body = split.where(F.col("line_no") != 1).join(headers, "source_file", "left")
+    return _parsed(body, feed, load_time).select(
+        *[F.col(f"`{c}`") for c in feed.columns], "line_no", "_corrupt_record", "_source_file", "_ingested_at"
+    )
+
+
+def read_feed_files(spark: SparkSession, folder: str, feed: Feed, load_time: dt.datetime | None = None) -> DataFrame:
+    """Bronze rows of a feed's CSV files in a folder, parsed by the rules above, with ``_corrupt_record``.
+
+    A file belongs to the feed that its path below the folder names.  Large files are read in
+    pieces; the first line of a file's first piece is its header.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    located = lines.select(
+        F.col("value").alias("line"),
+        F.element_at(F.split("_metadata.file_path", re.escape(f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/"), 2), -1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("starts_at"),
+        F.monotonically_increasing_id().alias("line_no"),
+    ).where(F.col("source_file").contains(feed.text_marker))
+    first = located.where("starts_at = 0").groupBy("source_file").agg(F.min_by("line", "line_no").alias("header"))
+    headers = first.select("source_file", without_bom(without_carriage_return(F.col("header"))).alias("header"))
+    body = split_lines(located).join(headers, "source_file").withColumn("text", without_bom(F.col("text")))
+    return _parsed(body, feed, load_time).select(
+        *[F.col(f"`{c}`") for c in feed.columns], "received_at", "_ingested_at", "_source_file", "_corrupt_record"
+    )
+
+
+def _parsed(body: DataFrame, feed: Feed, load_time: dt.datetime | None) -> DataFrame:
+    """Feed columns of split lines, but for blank ones and those equal to their file's ``header``."""
     rows = body.where(~is_blank(F.col("text")) & ~F.coalesce(F.col("text") == F.col("header"), F.lit(False)))
     n = len(feed.columns)
     malformed = F.col("unclosed") | (F.size("fields") != n)
@@ -142,6 +172,7 @@ def parse_feed_files(lines: DataFrame, feed: Feed = SALES, load_time: dt.datetim
     return rows.select(
         *values,
         "line_no",
+        "received_at",
         F.when(malformed, F.col("text")).alias("_corrupt_record"),
         F.col("source_file").alias("_source_file"),
         load_time_col(load_time).alias("_ingested_at"),

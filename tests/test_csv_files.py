@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from feedmart.sources.csv_files import land_feed_csv
 from feedmart.sources.feeds import STOCK
+from feedmart.sources.text_feed import read_feed_files
 
 # Made-up stock file with a spaced header, a quoted comma, a short line and a long line.
 LINES = [
@@ -22,7 +22,7 @@ def test_csv_rows_land_as_text_with_corrupt_lines_kept(spark):
     folder = tempfile.mkdtemp(prefix="feedmart-csv-")
     with open(os.path.join(folder, "inventory_20250502.csv"), "w") as fh:
         fh.write("\n".join(LINES) + "\n")
-    rows = {r["Product_ID"]: r for r in land_feed_csv(spark, folder, STOCK).collect()}
+    rows = {r["Product_ID"]: r for r in read_feed_files(spark, folder, STOCK).collect()}
     assert set(rows) == {"GD-1", "GD-2", "GD-3", "GD-4"}
     assert rows["GD-2"]["product_name"] == "Rake, steel"
     assert rows["GD-2"]["stock_qty"] == "004"

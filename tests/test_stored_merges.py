@@ -72,27 +72,6 @@ def test_history_takes_in_late_deliveries(spark, tmp_path):
     assert cities() == [("Oslo", False), ("Moss", False), ("Oslo", True)]
 
 
-def test_refresh_from_csv_builds_all_tables(spark, tmp_path):
-    # Made-up vendor files; the last sales line lacks fields.
-    (tmp_path / "sales.csv").write_text(
-        "sale_id,Product ID,customer_id,Sale_Date,quantity,unit_price,store_id,notes\n"
-        "L1,kt-1,U1,2025-03-01,2,4.50,N1,\nL2,KT-1,U1,03/02/2025,1,4.50,N1,\nL3,KT-1\n"
-    )
-    (tmp_path / "inventory.csv").write_text(
-        "Product_ID,product_name,Category,stock_qty,reorder_level,unit_cost,last_updated,supplier\n"
-        "KT-1,Tea tin,kitchen,10,2,1.50,2025-02-28,Birch\n"
-    )
-    (tmp_path / "customers.csv").write_text(
-        "customer_id,Full_Name,email,phone,city,signup_date,loyalty_tier\n"
-        "U1,ada finch,ada@post.example,555-0101,Oslo,2024-11-02,Gold\n"
-    )
-    counts = {r.table_name: r.rows for r in layers.refresh_from_csv(spark, str(tmp_path)).collect()}
-    assert counts == {
-        "raw_sales": 3, "raw_inventory": 1, "raw_customers": 1, "sales": 3, "inventory": 1, "customers": 1,
-        "daily_revenue": 2, "product_performance": 1, "inventory_health": 1, "customer_summary": 1, "executive_kpis": 1,
-    }
-
-
 def test_tables_are_published_by_name(spark):
     first = Counter(spark_rows(layers.publish_named_tables(spark, data_dir("odd"))))
     again = layers.publish_named_tables(spark, data_dir("odd"))
