@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmart.functions.columns import utc_date
 from feedmart.functions.metrics import mean_money, round_money
 from feedmart.operators import cleaning, merges, reports
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
@@ -49,7 +50,7 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
                        disorder: dt.timedelta = operators.DISORDER) -> DataFrame:
     """Append cleaned sales lines to the silver table, dropping duplicates that arrive within ``window``.
 
-    Files may be picked up out of order by as much as ``disorder``.
+    A key is remembered for the window plus ``disorder``; no line is dropped for being late.
     """
     out, cp = stream_paths(spark, "clean_sales", root)
     kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window, disorder).select(
@@ -61,8 +62,11 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
 
 # ----------------------------------------------------------------------------- daily totals with late-row routing
 
-_OPEN_SCHEMA = "sale_date date, rev decimal(38,10), rev_n bigint, transactions bigint, units bigint"
+# Sales of open days are summed by store and customer, which keeps customers countable.
+_OPEN_KEYS = ("sale_date", "store_id", "customer_id")
+_OPEN_SCHEMA = "sale_date date, store_id string, customer_id string, rev decimal(38,10), rev_n bigint, transactions bigint, units bigint"
 _META_SCHEMA = "max_sale_date date"
+_STORE_SCHEMA = "store_id string, sale_date date, revenue double, transactions bigint, units bigint, customers bigint"
 _LATE_SCHEMA = T.StructType(
     [
         T.StructField("sale_id", T.StringType()),
@@ -74,7 +78,9 @@ _LATE_SCHEMA = T.StructType(
 )
 
 
-def _finalize(days: DataFrame) -> DataFrame:
+def _finalize(sales: DataFrame) -> DataFrame:
+    """Daily totals from the summed sales of whole days."""
+    days = sales.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in ("rev", "rev_n", "transactions", "units")])
     return days.select(
         "sale_date",
         round_money("rev").alias("total_revenue"),
@@ -84,12 +90,23 @@ def _finalize(days: DataFrame) -> DataFrame:
     ).select(*reports.DAILY_COLUMNS)
 
 
+def _finalize_stores(sales: DataFrame) -> DataFrame:
+    """Totals of each store and day from the summed sales of whole days."""
+    return sales.groupBy("store_id", "sale_date").agg(
+        round_money(F.sum("rev")).alias("revenue"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("units").alias("units"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 class DayCloser:
     """``foreachBatch`` step: route late rows to quarantine and close days behind the watermark.
 
     A row is late when its sale date is more than ``late_days`` before the
-    largest sale date among valid rows that arrived strictly earlier.  The
-    only global state is that one date; within a batch it is advanced by a
+    largest sale date among valid rows that arrived strictly earlier.  Sale
+    dates after their row's own arrival are misread and never raise that
+    date.  It is the only global state; within a batch it is advanced by a
     running maximum over the arrival steps.  Open days hold partial sums,
     and a day is closed (written once) when the watermark passes it.
     """
@@ -121,15 +138,16 @@ class DayCloser:
 
     def _close(self, valid: DataFrame, batch_id: int) -> None:
         spark = valid.sparkSession
-        newest = valid.agg(F.max("sale_date")).first()[0]
-        if newest is None:
+        plausible = F.when(F.col("sale_date") <= utc_date("received_at"), F.col("sale_date"))
+        newest, lines = valid.agg(F.max(plausible), F.count("*")).first()
+        if not lines:
             return
         prev = self.last_committed(spark, batch_id)
         before = prev["max_sale_date"] if prev else None
-        running = max(newest, before or newest)
+        running = max(filter(None, (newest, before)), default=None)
         # One row per arrival step, so the window over all of them stays small.
         earlier = Window.orderBy("received_us").rowsBetween(Window.unboundedPreceding, -1)
-        steps = valid.groupBy("received_us").agg(F.max("sale_date").alias("step_max")).select(
+        steps = valid.groupBy("received_us").agg(F.max(plausible).alias("step_max")).select(
             "received_us", F.greatest(F.lit(before).cast("date"), F.max("step_max").over(earlier)).alias("max_before")
         )
         tagged = valid.join(steps, "received_us")
@@ -138,7 +156,7 @@ class DayCloser:
         tagged.where(late).select(
             "sale_id", "_source_file", "sale_date", "received_at", mark.alias("watermark_date")
         ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        partial = tagged.where(~late).groupBy("sale_date").agg(
+        partial = tagged.where(~late).groupBy(*_OPEN_KEYS).agg(
             F.sum(reports.revenue_exact()).cast("decimal(38,10)").alias("rev"),
             F.count(reports.revenue_exact()).alias("rev_n"),
             F.count("sale_id").alias("transactions"),
@@ -146,28 +164,33 @@ class DayCloser:
         )
         if prev is not None:
             previous_open = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", prev["batch"]))
-            partial = previous_open.unionByName(partial).groupBy("sale_date").agg(
+            partial = previous_open.unionByName(partial).groupBy(*_OPEN_KEYS).agg(
                 F.sum("rev").cast("decimal(38,10)").alias("rev"),
                 F.sum("rev_n").alias("rev_n"),
                 F.sum("transactions").alias("transactions"),
                 F.sum("units").alias("units"),
             )
         merged = partial.checkpoint(eager=True)
-        watermark = F.date_sub(F.lit(running), self.late_days)
-        _finalize(merged.where(F.col("sale_date") < watermark)).write.mode("overwrite").parquet(
-            self._path("closed", batch_id)
-        )
-        merged.where(~(F.col("sale_date") < watermark)).write.mode("overwrite").parquet(self._path("open", batch_id))
+        passed = F.coalesce(F.col("sale_date") < F.date_sub(F.lit(running).cast("date"), self.late_days), F.lit(False))
+        _finalize(merged.where(passed)).write.mode("overwrite").parquet(self._path("closed", batch_id))
+        _finalize_stores(merged.where(passed)).write.mode("overwrite").parquet(self._path("closed_stores", batch_id))
+        merged.where(~passed).write.mode("overwrite").parquet(self._path("open", batch_id))
         spark.createDataFrame([(running,)], _META_SCHEMA).write.mode("overwrite").parquet(self._path("meta", batch_id))
 
-    def daily(self, spark: SparkSession) -> DataFrame:
+    def _totals(self, spark: SparkSession, part: str, schema: str, finalize) -> DataFrame:
         """Closed days, plus the days still open after the last batch (all closed at end of input)."""
         last = self.last_committed(spark, 2**62)
         if last is None:
-            return spark.createDataFrame([], ", ".join(_daily_fields()))
-        closed = spark.read.schema(f"{', '.join(_daily_fields())}, batch bigint").parquet(f"{self.root}/closed")
-        still_open = _finalize(spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", last["batch"])))
-        return closed.where(F.col("batch") <= last["batch"]).select(*reports.DAILY_COLUMNS).unionByName(still_open)
+            return spark.createDataFrame([], schema)
+        closed = spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.root}/{part}")
+        still_open = finalize(spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", last["batch"])))
+        return closed.where(F.col("batch") <= last["batch"]).drop("batch").unionByName(still_open)
+
+    def daily(self, spark: SparkSession) -> DataFrame:
+        return self._totals(spark, "closed", ", ".join(_daily_fields()), _finalize)
+
+    def stores(self, spark: SparkSession) -> DataFrame:
+        return self._totals(spark, "closed_stores", _STORE_SCHEMA, _finalize_stores)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         last = self.last_committed(spark, 2**62)
@@ -194,7 +217,7 @@ def sales_daily_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
     out, cp = stream_paths(spark, "sales_daily", root)
     kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window).select(
         "sale_id", "_source_file", "sale_date", "received_at", "received_us", "quantity", "unit_price",
-        "customer_id", "is_valid_record",
+        "customer_id", "store_id", "is_valid_record",
     )
     closer = DayCloser(out, late_days)
 
@@ -211,6 +234,12 @@ def stream_daily_revenue(spark: SparkSession, arrivals_dir: str, late_days: int
     return sales_daily_stream(spark, arrivals_dir, late_days=late_days, root=root).daily(spark)
 
 
+def stream_store_daily_revenue(spark: SparkSession, arrivals_dir: str, late_days: int = DEFAULT_LATE_DAYS,
+                               root: str | None = None) -> DataFrame:
+    """Revenue per store and day maintained from arriving sales, by the lateness rule of the daily totals."""
+    return sales_daily_stream(spark, arrivals_dir, late_days=late_days, root=root).stores(spark)
+
+
 def stream_late_quarantine(spark: SparkSession, arrivals_dir: str, late_days: int = DEFAULT_LATE_DAYS,
                            root: str | None = None) -> DataFrame:
     """Valid kept sales lines that arrived too late for the streaming daily totals."""

@@ -54,7 +54,7 @@ _DEDUP_OUT = T.StructType(
 _DEDUP_STATE = T.StructType([T.StructField("kept_us", T.LongType())])
 
 
-def _dedup_fn(window_us: int):
+def _dedup_fn(window_us: int, keep_ms: int):
     columns = [f.name for f in _DEDUP_OUT.fields]
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -80,15 +80,14 @@ def _dedup_fn(window_us: int):
                 kept_us = max(int(received_us), kept_us or int(received_us))
             keep_rows = rows.loc[keep] if keep else None
         state.update((kept_us,))
-        state.setTimeoutTimestamp(kept_us // 1000 + window_us // 1000 + 1)
+        state.setTimeoutDuration(keep_ms)
         if keep_rows is not None and len(keep_rows):
             yield keep_rows[columns]
 
     return step
 
 
-# How far out of order files may be picked up: Spark drops rows that are later than this.
-# A key's state, one number, stays this much longer.
+# How long a key's state, one number, outlives the window: copies in files picked up later are kept.
 DISORDER = dt.timedelta(days=30)
 
 
@@ -97,22 +96,22 @@ def dedup_within_window(stream: DataFrame, window: dt.timedelta, disorder: dt.ti
 
     Among lines of one key arriving together, only the smallest in sale_id,
     then store_id (NULLs first) can be kept.  Keys are the silver duplicate
-    key; a key's state expires once event time passes its last kept arrival
-    plus the window and ``disorder``.
+    key.  Lines may be picked up in any order, and none is dropped for being
+    late.  A key's state expires when no line of it was kept or compared for
+    the window plus ``disorder``, measured by the clock.
     """
     lines = cleaning.convert_sales(land_stream(stream, SALES)).withColumn(
         "received_us", F.unix_micros("received_at")
     )
     kept = (
         lines.select(*[f.name for f in _DEDUP_OUT.fields])
-        .withWatermark("received_at", f"{int(disorder.total_seconds())} seconds")
         .groupBy(*cleaning.SALE_KEY)
         .applyInPandasWithState(
-            _dedup_fn(int(window.total_seconds() * 1_000_000)),
+            _dedup_fn(int(window.total_seconds() * 1_000_000), int((window + disorder).total_seconds() * 1_000)),
             _DEDUP_OUT,
             _DEDUP_STATE,
             "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
     return cleaning.with_sale_flags(kept)

@@ -51,15 +51,18 @@ def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int)
     A stateful query fixes its number of state partitions from the shuffle
     setting when it first starts (later restarts reuse the checkpointed
     value).  The query keeps its own copy of the session settings, so the
-    caller's setting is restored as soon as the query has started.
+    caller's settings are restored as soon as the query has started.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    # Without new rows there is nothing to do: state that expires by the clock can wait for the next batch.
+    own = {"spark.sql.shuffle.partitions": str(state_partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_to_end(spark: SparkSession, make_writer: Callable[[], DataStreamWriter], restarts: int = 0,

@@ -48,10 +48,11 @@ def test_cleaning_keeps_lines_of_files_picked_up_days_late(spark):
     arrivals = _arrivals(spark, SALES, [[sale("S1", at(9))]])
     root = tempfile.mkdtemp(prefix="feedmart-stream-")
     jobs.clean_sales_stream(spark, arrivals, window=dt.timedelta(days=3), root=root)
-    late = [sale("S2", at(7), qty="2"), sale("S3", at(8)), sale("S4", at(2))]  # S2: another key; S3: a day from S1
+    late = [sale("S2", at(7), qty="2"), sale("S3", at(8)), sale("S4", at(2)),
+            sale("S5", at(9) - dt.timedelta(days=50))]  # S2: another key; S3: a day from S1; S5: weeks late
     spark.createDataFrame(late, SALES.schema).coalesce(1).write.mode("append").parquet(arrivals)
     kept = jobs.clean_sales_stream(spark, arrivals, window=dt.timedelta(days=3), root=root)
-    assert sorted(r["sale_id"] for r in kept.collect()) == ["S1", "S2", "S4"]
+    assert sorted(r["sale_id"] for r in kept.collect()) == ["S1", "S2", "S4", "S5"]
 
 
 def stock(qty, reorder, received, updated):
@@ -82,18 +83,21 @@ def line(sale_id, sale_date, received, customer="C000000001"):
 
 def test_daily_totals_route_lines_behind_the_lateness_allowance(spark):
     files = [
-        [line("S1", "2024-03-10", at(10)), line("S2", "2024-03-12", at(10))],  # max becomes 03-12
-        [line("S3", "2024-03-05", at(12))],   # 7 days before 03-12: not late
-        [line("S4", "2024-03-04", at(13))],   # 8 days before 03-12: late, watermark 03-05
+        [line("S7", "2024-12-03", at(10))],   # misread date after its arrival: counted, but no line is late for it
+        [line("S1", "2024-03-10", at(12)), line("S2", "2024-03-12", at(12))],  # max becomes 03-12
+        [line("S3", "2024-03-05", at(13))],   # 7 days before 03-12: not late
+        [line("S4", "2024-03-04", at(14))],   # 8 days before 03-12: late, watermark 03-05
         [line("S5", "2024-03-20", at(20)), line("S6", "2024-03-12", at(20))],  # same step: S6 not late
     ]
     arrivals = _arrivals(spark, SALES, files)
     root = tempfile.mkdtemp(prefix="feedmart-stream-")
     daily = {r["sale_date"].day: r["total_transactions"] for r in jobs.stream_daily_revenue(spark, arrivals, root=root)
              .collect()}
+    stores = {r["sale_date"].day: tuple(r)[2:] for r in jobs.stream_store_daily_revenue(spark, arrivals, root=root).collect()}
     late = jobs.stream_late_quarantine(spark, arrivals, root=root).collect()
     assert [(r["sale_id"], r["watermark_date"]) for r in late] == [("S4", dt.date(2024, 3, 5))]
-    assert daily == {5: 1, 10: 1, 12: 2, 20: 1}
+    assert daily == {3: 1, 5: 1, 10: 1, 12: 2, 20: 1}
+    assert stores == {3: (10.0, 1, 1, 1), 5: (10.0, 1, 1, 1), 10: (10.0, 1, 1, 1), 12: (20.0, 2, 2, 1), 20: (10.0, 1, 1, 1)}
 
 
 def test_daily_totals_are_empty_until_a_valid_line_arrives(spark):
