@@ -10,7 +10,7 @@ neither crowd out others nor are lost themselves; pivots are drawn from distinct
 The index is dealt over blocks of vectors, each with inverted files of its own, and the queries,
 also in blocks, visit every block; the best finds of all blocks are then merged.
 
-Vectors that are NULL, zero, of another length than most pivots, or hold NULL or non-finite components take no part.
+Vectors that are NULL, zero, of another length than most vectors, or hold NULL or non-finite components take no part.
 """
 
 from __future__ import annotations
@@ -86,16 +86,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
 
     Both tables have columns ``id`` and ``vector``.  Returns ``query_id``, ``rank`` from 1, ``id`` and
     ``score``; equal scores are ranked by id.  A vector with the query's own id is no candidate.
+    Vectors of another length than the commonest one have no inner product with it and take no part.
     """
     vectors, queries = _usable(vectors), _usable(queries)
+    lengths = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = lengths["width"] if lengths else 0
+    vectors, queries = vectors.where(F.size("vector") == width), queries.where(F.size("vector") == width)
     digest = F.xxhash64("vector")
     digests = [row[0] for row in vectors.select(digest.alias("digest")).distinct().orderBy("digest").limit(PIVOTS).collect()]
     drawn = vectors.where(digest.isin(digests)).select("vector").distinct().orderBy(digest).collect()
     if not drawn:
         return queries.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
-    width = len(drawn[0]["vector"])
-    pivots = np.array([row["vector"] for row in drawn if len(row["vector"]) == width])
-    vectors, queries = vectors.where(F.size("vector") == width), queries.where(F.size("vector") == width)
+    pivots = np.array([row["vector"] for row in drawn])
 
     blocks = -(-vectors.count() // BLOCK_VECTORS)
     query_blocks = -(-queries.count() // BLOCK_QUERIES)

@@ -168,7 +168,7 @@ def _record(archive: memoryview, place: int) -> tuple[dict, int]:
         raise ValueError("no version line")
     start, size = place, 4_096
     while (header_end := bytes(archive[start : start + size]).find(b"\r\n\r\n")) < 0:
-        if start + size >= len(archive) or size > 1_000_000:
+        if start + size >= len(archive):
             raise ValueError("header without an end")
         size *= 4
     _, _, lines = bytes(archive[start : start + header_end]).partition(b"\r\n")

@@ -99,3 +99,19 @@ def test_copies_of_one_vector_hide_no_neighbours():
         best = np.lexsort((np.arange(8_000), -products))[:20]
         recall.append(len(set(best) & set(index.search(-1, query, ranks, 20)[0])) / 20)
     assert np.mean(recall) >= 0.9
+
+
+def test_a_vector_of_odd_length_costs_no_other_its_neighbours(spark):
+    for odd in range(5):  # whichever of them sorts first by its hash
+        rows = [(i, [float(i), 1.0, 2.0, 3.0]) for i in range(1, 30)] + [(99, [float(odd + 1)] * 3)]
+        vectors = spark.createDataFrame(rows, "id long, vector array<float>")
+        found = permutation_index.nearest(vectors, vectors.where("id in (1, 99)"), 3).orderBy("rank").collect()
+        assert [(row["query_id"], row["id"]) for row in found] == [(1, 29), (1, 28), (1, 27)]
+
+
+def test_a_page_with_a_very_long_url_is_read_back(spark, tmp_path):
+    url = "http://a.example/" + "x" * 2_000_000
+    pages = spark.createDataFrame([(1, url, "<p>one</p>"), (2, "http://b.example/", "<p>two</p>")], "page_id long, url string, html string")
+    warc.write_pages(pages, str(tmp_path / "archive"))
+    found = warc.read_archives(spark, str(tmp_path / "archive")).where("problem is null").collect()
+    assert {len(row["target_uri"]) for row in found} == {len(url), len("http://b.example/")}
