@@ -6,6 +6,7 @@ the smallest id becomes a response record, and the others become revisit records
 The reader takes plain archives and archives of gzip members, checks every record, and salvages what
 it can: after a record that fails its checks it searches for the next version line or gzip member and
 goes on from there.  The bytes in between are returned as gaps, with their place and the reason.
+A gzip member may hold any number of records.  Of a damaged one, the records before the damage are kept.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.llm.tables import written
+
 VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 LEAST_SHARED_BYTES = 100
@@ -60,7 +63,8 @@ def write_pages(pages: DataFrame, path: str) -> None:
         .groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("copies"))
         .where("copies > 1").drop("copies")
     )
-    pages = pages.join(shared, "digest", "left")
+    # Once stored, their size is known.  Where it is small, Spark sends them to the pages instead of moving the pages.
+    pages = pages.join(written(shared, pages.sparkSession, "shared-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("first_page") != F.col("page_id"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(END))
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
@@ -83,8 +87,8 @@ def write_pages(pages: DataFrame, path: str) -> None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of all archives under ``path``, with the columns ``READ_COLUMNS``.
 
-    Rows with a ``problem`` are gaps: ``length`` bytes from ``offset`` that hold no sound record.  In
-    archives of gzip members, offsets and lengths are those of the compressed bytes.  The digest is
+    Rows with a ``problem`` are gaps: ``length`` bytes from ``offset`` that hold no sound record.  Rows
+    from a gzip member carry the place and length of the member's compressed bytes.  The digest is
     computed from the payload; of a revisit record, which has none, it is the one it states, and
     ``payload_bytes`` the length its HTTP header states.  Archives are read whole, as many at once as
     ``spark.sql.files.maxPartitionBytes`` puts into one partition.
@@ -110,21 +114,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, READ_COLUMNS)
 
 
-def salvage(archive: memoryview) -> Iterator[dict]:
-    """Sound records of one archive, and the gaps between them."""
+def salvage(archive: memoryview, verified_only: bool = False) -> Iterator[dict]:
+    """Sound records of one archive, and the gaps between them.
+
+    With ``verified_only``, records without a digest to check their content by count as damaged.
+    """
     place, gap, problem = 0, None, ""
     while place < len(archive):
-        try:
-            row, after = _member(archive, place) if bytes(archive[place : place + 3]) == MEMBER else _record(archive, place)
-        except ValueError as error:
-            if gap is None:
-                gap, problem = place, str(error)
-            place = _next_start(archive, place + 1)
-            continue
-        if gap is not None:
+        rows, fault = iter(()), ""
+        if bytes(archive[place : place + 3]) == MEMBER:
+            content, after, fault = _decompressed(archive, place)
+            span = {"offset": place, "length": after - place}
+            rows = (row | span for row in salvage(memoryview(content), bool(fault)) if not (fault and "problem" in row))
+        else:
+            try:
+                row, after = _record(archive, place, verified_only)
+                rows = iter([{"offset": place, "length": after - place, **row}])
+            except ValueError as error:
+                fault = str(error)
+        if gap is not None and not fault:
             yield {"offset": gap, "length": place - gap, "problem": problem}
             gap = None
-        yield {"offset": place, "length": after - place, **row}
+        yield from rows
+        if fault:
+            if gap is None:
+                gap, problem = place, fault
+            after = _next_start(archive, place + 1)
         place = after
     if gap is not None:
         yield {"offset": gap, "length": len(archive) - gap, "problem": problem}
@@ -136,21 +151,18 @@ def _next_start(archive: memoryview, place: int) -> int:
     return found.start() if found else len(archive)
 
 
-def _member(archive: memoryview, place: int) -> tuple[dict, int]:
-    """The record in one gzip member, whose checksum zlib verifies."""
+def _decompressed(archive: memoryview, place: int) -> tuple[bytearray, int, str]:
+    """Content of a gzip member as far as it can be read, the place after that, and what is wrong with it, if anything."""
     reader, content = zlib.decompressobj(wbits=31), bytearray()
     while not reader.eof:
         if place >= len(archive):
-            raise ValueError("gzip member without an end")
+            return content, place, "gzip member without an end"
         try:
-            content += reader.decompress(archive[place : place + 65_536])
+            content += reader.decompress(archive[place : place + 4_096])
         except zlib.error as error:
-            raise ValueError(f"damaged gzip member: {error}") from None
-        place = min(place + 65_536, len(archive))
-    row, after = _record(memoryview(content), 0)
-    if after != len(content):
-        raise ValueError("gzip member with more than one record")
-    return row, place - len(reader.unused_data)
+            return content, place, f"damaged gzip member: {error}"
+        place = min(place + 4_096, len(archive))
+    return content, place - len(reader.unused_data), ""
 
 
 def _headers(lines: bytes) -> dict[bytes, str]:
@@ -162,7 +174,7 @@ def _headers(lines: bytes) -> dict[bytes, str]:
     return fields
 
 
-def _record(archive: memoryview, place: int) -> tuple[dict, int]:
+def _record(archive: memoryview, place: int, verified_only: bool) -> tuple[dict, int]:
     """The record that starts here and the place after it; ValueError if it fails a check."""
     if bytes(archive[place : place + len(VERSION)]) != VERSION:
         raise ValueError("no version line")
@@ -185,6 +197,8 @@ def _record(archive: memoryview, place: int) -> tuple[dict, int]:
     if fields.get(b"content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
     kind, stated = fields.get(b"warc-type"), fields.get(b"warc-payload-digest")
+    if verified_only and not fields.get(b"warc-block-digest") and (kind == "revisit" or not stated):
+        raise ValueError("no digest to check the content by")
     row = {
         "record_id": fields.get(b"warc-record-id"), "record_type": kind, "target_uri": fields.get(b"warc-target-uri"),
         "refers_to": fields.get(b"warc-refers-to"),

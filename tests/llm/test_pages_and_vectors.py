@@ -43,6 +43,19 @@ def test_records_after_damage_are_recovered():
     assert list(warc.salvage(memoryview(b""))) == []
 
 
+def test_a_gzip_member_may_hold_many_records():
+    noise = np.random.default_rng(3)  # does not compress, so that damage hits one record only
+    records = [record(i, noise.bytes(20_000)) for i in range(6)]
+    whole = gzip.compress(b"".join(records[:3]) + b"junk" + b"".join(records[3:]))
+    found = list(warc.salvage(memoryview(whole + gzip.compress(records[0]))))
+    assert [row.get("record_id") for row in found] == [*(f"<urn:page:{i}>" if i >= 0 else None for i in (0, 1, 2, -1, 3, 4, 5, 0))]
+    assert {(row["offset"], row["length"]) for row in found[:-1]} == {(0, len(whole))} and found[-1]["offset"] == len(whole)
+    # Cut off within the fourth record: those before it are kept, and the rest is a gap.
+    cut = list(warc.salvage(memoryview(whole[:70_000] + records[5])))
+    assert [row.get("record_id") for row in cut] == ["<urn:page:0>", "<urn:page:1>", "<urn:page:2>", None, "<urn:page:5>"]
+    assert (cut[3]["offset"], cut[3]["length"]) == (0, 70_000) and "gzip member" in cut[3]["problem"]
+
+
 def test_longest_fitting_rule_decides(spark):
     urls = [
         "http://WWW.Example.com/en/1", "http://a.example.com/en/1?x", "https://b.com/en", "http://b.com", "ftp://x.net/es/é", "http://xnet/es/", "no scheme", None,
