@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import analysis, approx, cleaning, quality, reports
+from feedmart.operators import analysis, approx, cleaning, forecasts, quality, reports
 from feedmart.plans.layers import SILVER, silver_frames, write_silver
 from feedmart.sources import feeds, text_feed
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
@@ -288,6 +288,11 @@ def stock_out_forecast(spark: SparkSession, source_dir: str, today: dt.date = dt
     return analysis.stock_out_forecast(silver["inventory"], silver["sales"], today, window_days)
 
 
+def forecast_store_revenue(spark: SparkSession, source_dir: str, last_day: dt.date = dt.date(2025, 11, 2)) -> DataFrame:
+    """Revenue expected of each store on each of the 28 days after the last known one."""
+    return forecasts.forecast_store_revenue(silver_frames(spark, source_dir, None, ("sales",))["sales"], last_day)
+
+
 def parse_sales_files(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Raw sales files parsed into the bronze sales layout, malformed lines kept visible, stored."""
     lines = feeds.read_table(spark, source_dir, "feed_text")

@@ -276,11 +276,14 @@ REVENUE_COLUMNS = {
 }
 
 
-def control_totals(spark: SparkSession) -> DataFrame:
-    """Rows, malformed lines and revenue of each of the eleven stored tables."""
+def control_totals(spark: SparkSession, read: Callable[[str, str], DataFrame] | None = None) -> DataFrame:
+    """Rows, malformed lines and revenue of each of the eleven tables, by default as stored now.
+
+    ``read`` gives a table by layer and name.
+    """
     totals = []
     for layer, name in ALL_TABLES:
-        table = read_stored(spark, layer, name)
+        table = read(layer, name) if read else read_stored(spark, layer, name)
         malformed = revenue = F.lit(None)
         if layer == BRONZE:
             malformed = F.count("_corrupt_record") if "_corrupt_record" in table.columns else F.lit(0)

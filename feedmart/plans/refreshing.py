@@ -204,15 +204,18 @@ def _file_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source_file").agg(F.max("received_at").alias("arrived_at"))
 
 
+def arrived_by(raw: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
+    """The rows of files that arrived by a point in time, of feeds given by name."""
+    arrived = {name: _file_arrivals(rows).where(F.col("arrived_at") <= F.lit(cutoff)) for name, rows in raw.items()}
+    return {name: rows.join(arrived[name], "source_file", "left_semi").select(*rows.columns) for name, rows in raw.items()}
+
+
 def refresh_incremental(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc),
                         first_load: dt.datetime = DEFAULT_LOAD_TIME,
                         second_load: dt.datetime = DEFAULT_LOAD_TIME + dt.timedelta(days=1)) -> DataFrame:
     """Refresh all tables from files arrived by the cut-off, then from the later ones only; what that changed."""
     raw = {feed.name: feeds.read_feed(spark, source_dir, feed) for feed in FEEDS}
-    early = {
-        feed.name: raw[feed.name].join(_file_arrivals(raw[feed.name]).where(F.col("arrived_at") <= F.lit(cutoff)), "source_file", "left_semi")
-        for feed in FEEDS
-    }
+    early = arrived_by(raw, cutoff)
     refresh_feeds(spark, {feed.name: feeds.land(early[feed.name], feed, first_load) for feed in FEEDS})
     split_sales_by_month(spark)
     before = current_versions(spark)

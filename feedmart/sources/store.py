@@ -91,33 +91,43 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def stored_version(spark: SparkSession, layer: str, name: str, number: int | None = None) -> TableVersion | None:
-    """The current version of a table, or an earlier one by its number; None for a table never stored."""
-    folder = f"{table_root(spark, layer, name)}/_versions"
+def write_numbered(spark: SparkSession, root: str, content: dict) -> int:
+    """Add the next numbered record to those of a folder, whole or not at all; returns its number."""
+    number = max(version_numbers(spark, f"{root}/_versions"), default=0) + 1
+    files, draft = _file_system(spark, f"{root}/_drafts/{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
+    _, target = _file_system(spark, f"{root}/_versions/{number}")
+    files.mkdirs(target.getParent())
+    if not files.rename(draft, target):
+        raise RuntimeError(f"another run has just replaced {root}")
+    return number
+
+
+def read_numbered(spark: SparkSession, root: str, number: int | None = None) -> dict | None:
+    """A numbered record of a folder, by default the newest; None if there is none yet."""
     if number is None:
-        if not (numbers := version_numbers(spark, folder)):
+        if not (numbers := version_numbers(spark, f"{root}/_versions")):
             return None
         number = numbers[-1]
-    files, path = _file_system(spark, f"{folder}/{number}")
+    files, path = _file_system(spark, f"{root}/_versions/{number}")
     stream = files.open(path)
     try:
-        return TableVersion(**json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
 
 
+def stored_version(spark: SparkSession, layer: str, name: str, number: int | None = None) -> TableVersion | None:
+    """The current version of a table, or an earlier one by its number; None for a table never stored."""
+    found = read_numbered(spark, table_root(spark, layer, name), number)
+    return TableVersion(**found) if found else None
+
+
 def store_version(spark: SparkSession, layer: str, name: str, version: TableVersion) -> int:
     """Make a version the current one, also for the names under which the table is published; returns its number."""
-    root = table_root(spark, layer, name)
-    number = max(version_numbers(spark, f"{root}/_versions"), default=0) + 1
-    files, draft = _file_system(spark, f"{root}/_drafts/{uuid.uuid4().hex}")
-    stream = files.create(draft)
-    stream.write(bytearray(json.dumps(asdict(version)).encode()))
-    stream.close()
-    _, target = _file_system(spark, f"{root}/_versions/{number}")
-    files.mkdirs(target.getParent())
-    if not files.rename(draft, target):
-        raise RuntimeError(f"another run has just replaced {layer} {name}")
+    number = write_numbered(spark, table_root(spark, layer, name), asdict(version))
     for table in published_names(spark, layer, name):
         _point_name(spark, table, version)
     return number
