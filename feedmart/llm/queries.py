@@ -79,8 +79,12 @@ def backoff_scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokens of each line of every document, from one encoding of the whole document."""
-    counts = token_counts.section_tokens(F.col("text"), token_counts.line_lengths(F.col("text")), vocabulary_ranks(vocabulary))
+    """Tokens of each line of every document, from one encoding of the whole document.
+
+    A NULL text counts as an empty one: a single line without tokens.
+    """
+    text = F.coalesce("text", F.lit(""))
+    counts = token_counts.section_tokens(text, token_counts.line_lengths(text), vocabulary_ranks(vocabulary))
     return _table(spark, folder, "documents").select("doc_id", F.posexplode(counts).alias("line", "n_tokens"))
 
 

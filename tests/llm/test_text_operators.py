@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedmart.llm import backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, samples, token_counts, toxicity
+from feedmart.llm import backoff_scores, byte_bpe, decontamination, language_id, near_duplicates, queries, samples, token_counts, toxicity
 
 RANKS = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -52,6 +52,18 @@ def test_line_tokens_add_up_to_the_whole_text(spark, rule):
             assert (len(row["n"]), sum(row["n"])) == (text.count("\n") + 1, len(reference.encode_ordinary(text)))
 
 
+def test_each_token_counts_for_the_line_it_starts_in(spark, tmp_path):
+    reference = tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=RANKS, special_tokens={})
+    texts(spark, ODD_TEXTS).withColumnRenamed("id", "doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = set()
+    for number, text in enumerate(value or "" for value in ODD_TEXTS):
+        starts = reference.decode_with_offsets(reference.encode_ordinary(text))[1]
+        lines = [text.count("\n", 0, start) for start in starts]
+        expected |= {(number, line, lines.count(line)) for line in range(text.count("\n") + 1)}
+    found = queries.line_token_counts(spark, str(tmp_path)).collect()
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
 def test_tokens_across_boundaries_follow_the_rule():
     sizes, lengths = np.array([4, 4]), np.array([3, 4, 1])  # tokens abcd efgh, sections abc defg h
     assert token_counts.allocate(sizes, "abcdefgh", lengths, "start").tolist() == [1, 1, 0]
