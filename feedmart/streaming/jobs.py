@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ from feedmart.streaming.sources import feed_stream, run_to_end, stream_paths
 
 DEFAULT_WINDOW = dt.timedelta(days=3)
 DEFAULT_LATE_DAYS = 7
+_KEPT_SCHEMA = (
+    "sale_id string, product_id string, customer_id string, quantity int, unit_price double, store_id string, "
+    "_ingested_at timestamp, _source_file string, sale_date date, has_null_customer boolean, has_null_price boolean, "
+    "is_valid_record boolean, line_revenue double"
+)
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str):
@@ -45,19 +50,41 @@ def land_sales_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0,
     return spark.read.schema(landed.schema).parquet(out)
 
 
+def _store_kept(lines: DataFrame, root: str, batch_id: int, window: dt.timedelta) -> DataFrame:
+    """Store a batch's sales lines without those that repeat a kept line; returns the kept ones as stored.
+
+    The stored lines are also what later batches compare theirs with, so no other state is needed.
+    """
+    spark = lines.sparkSession
+    known = None
+    if path_exists(spark, root):
+        first, last = lines.agg(F.min("received_us"), F.max("received_us")).first()
+        if first is None:
+            first = last = 0
+        reach = int(window.total_seconds() * 1_000_000)
+        stored = spark.read.schema(T.StructType([*lines.schema.fields, T.StructField("batch", T.LongType())])).parquet(root)
+        known = stored.where((F.col("batch") < batch_id) & F.col("received_us").between(first - reach, last + reach))
+    kept = cleaning.with_sale_flags(operators.dedup_within_window(lines, known, window))
+    kept.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    return spark.read.schema(kept.schema).parquet(f"{root}/batch={batch_id}")
+
+
 def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timedelta = DEFAULT_WINDOW,
-                       restarts: int = 0, root: str | None = None,
-                       disorder: dt.timedelta = operators.DISORDER) -> DataFrame:
+                       restarts: int = 0, root: str | None = None) -> DataFrame:
     """Append cleaned sales lines to the silver table, dropping duplicates that arrive within ``window``.
 
-    A key is remembered for the window plus ``disorder``; no line is dropped for being late.
+    No line is dropped for being late, and kept lines are never forgotten.
     """
-    out, cp = stream_paths(spark, "clean_sales", root)
-    kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window, disorder).select(
-        *cleaning.SALES_COLUMNS
-    )
-    run_to_end(spark, _file_sink(kept, out, cp), restarts)
-    return spark.read.schema(kept.schema).parquet(out)
+    out, cp = stream_paths(spark, "kept_sales", root)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _store_kept(operators.sale_lines(batch), out, batch_id, window)
+
+    def make():
+        return feed_stream(spark, arrivals_dir, SALES).writeStream.foreachBatch(keep).option("checkpointLocation", cp)
+
+    run_to_end(spark, make, restarts)
+    return spark.read.schema(_KEPT_SCHEMA).parquet(out)
 
 
 # ----------------------------------------------------------------------------- daily totals with late-row routing
@@ -111,9 +138,10 @@ class DayCloser:
     and a day is closed (written once) when the watermark passes it.
     """
 
-    def __init__(self, root: str, late_days: int):
+    def __init__(self, root: str, late_days: int, window: dt.timedelta = DEFAULT_WINDOW):
         self.root = root
         self.late_days = late_days
+        self.window = window
 
     def _path(self, part: str, batch_id: int) -> str:
         return f"{self.root}/{part}/batch={batch_id}"
@@ -128,13 +156,18 @@ class DayCloser:
         return row[0] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read by several actions below; keep it so the upstream
-        # stateful step runs once per batch.
-        valid = batch.where(F.col("is_valid_record")).persist()
-        try:
-            self._close(valid, batch_id)
-        finally:
-            valid.unpersist()
+        # Validity depends on the duplicate key alone, so copies of valid lines are valid too.
+        lines = operators.sale_lines(batch).where(cleaning.is_valid_sale())
+        self._close(_store_kept(lines, f"{self.root}/kept", batch_id, self.window), batch_id)
+
+    def _passed(self, newest: dt.date | None) -> Column:
+        """Whether the watermark has passed a day, given the largest sale date so far."""
+        return F.coalesce(F.col("sale_date") < F.date_sub(F.lit(newest).cast("date"), self.late_days), F.lit(False))
+
+    def _open_sums(self, spark: SparkSession, batch) -> DataFrame:
+        """Sums of the days that were open after a batch."""
+        sums = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("sums", batch["batch"]))
+        return sums.where(~self._passed(batch["max_sale_date"]))
 
     def _close(self, valid: DataFrame, batch_id: int) -> None:
         spark = valid.sparkSession
@@ -145,11 +178,13 @@ class DayCloser:
         prev = self.last_committed(spark, batch_id)
         before = prev["max_sale_date"] if prev else None
         running = max(filter(None, (newest, before)), default=None)
-        # One row per arrival step, so the window over all of them stays small.
+        # One row per arrival step, so the window over all of them stays small.  The steps are stored
+        # first: then Spark knows their size and need not shuffle the lines to join them.
         earlier = Window.orderBy("received_us").rowsBetween(Window.unboundedPreceding, -1)
-        steps = valid.groupBy("received_us").agg(F.max(plausible).alias("step_max")).select(
+        valid.groupBy("received_us").agg(F.max(plausible).alias("step_max")).select(
             "received_us", F.greatest(F.lit(before).cast("date"), F.max("step_max").over(earlier)).alias("max_before")
-        )
+        ).write.mode("overwrite").parquet(self._path("steps", batch_id))
+        steps = spark.read.schema("received_us bigint, max_before date").parquet(self._path("steps", batch_id))
         tagged = valid.join(steps, "received_us")
         mark = F.date_sub("max_before", self.late_days)
         late = F.coalesce(F.col("sale_date") < mark, F.lit(False))
@@ -163,19 +198,17 @@ class DayCloser:
             F.sum("quantity").alias("units"),
         )
         if prev is not None:
-            previous_open = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", prev["batch"]))
-            partial = previous_open.unionByName(partial).groupBy(*_OPEN_KEYS).agg(
+            partial = self._open_sums(spark, prev).unionByName(partial).groupBy(*_OPEN_KEYS).agg(
                 F.sum("rev").cast("decimal(38,10)").alias("rev"),
                 F.sum("rev_n").alias("rev_n"),
                 F.sum("transactions").alias("transactions"),
                 F.sum("units").alias("units"),
             )
-        merged = partial.checkpoint(eager=True)
-        passed = F.coalesce(F.col("sale_date") < F.date_sub(F.lit(running).cast("date"), self.late_days), F.lit(False))
-        _finalize(merged.where(passed)).write.mode("overwrite").parquet(self._path("closed", batch_id))
-        _finalize_stores(merged.where(passed)).write.mode("overwrite").parquet(self._path("closed_stores", batch_id))
-        merged.where(~passed).write.mode("overwrite").parquet(self._path("open", batch_id))
-        spark.createDataFrame([(running,)], _META_SCHEMA).write.mode("overwrite").parquet(self._path("meta", batch_id))
+        partial.write.mode("overwrite").parquet(self._path("sums", batch_id))
+        passed = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("sums", batch_id)).where(self._passed(running))
+        _finalize(passed).write.mode("overwrite").parquet(self._path("closed", batch_id))
+        _finalize_stores(passed).write.mode("overwrite").parquet(self._path("closed_stores", batch_id))
+        spark.createDataFrame([(running,)], _META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("meta", batch_id))
 
     def _totals(self, spark: SparkSession, part: str, schema: str, finalize) -> DataFrame:
         """Closed days, plus the days still open after the last batch (all closed at end of input)."""
@@ -183,7 +216,7 @@ class DayCloser:
         if last is None:
             return spark.createDataFrame([], schema)
         closed = spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.root}/{part}")
-        still_open = finalize(spark.read.schema(_OPEN_SCHEMA).parquet(self._path("open", last["batch"])))
+        still_open = finalize(self._open_sums(spark, last))
         return closed.where(F.col("batch") <= last["batch"]).drop("batch").unionByName(still_open)
 
     def daily(self, spark: SparkSession) -> DataFrame:
@@ -214,15 +247,11 @@ def _daily_fields() -> list[str]:
 def sales_daily_stream(spark: SparkSession, arrivals_dir: str, window: dt.timedelta = DEFAULT_WINDOW,
                        late_days: int = DEFAULT_LATE_DAYS, restarts: int = 0, root: str | None = None) -> DayCloser:
     """Run the cleaned-sales stream into daily totals and the late-row quarantine."""
-    out, cp = stream_paths(spark, "sales_daily", root)
-    kept = operators.dedup_within_window(feed_stream(spark, arrivals_dir, SALES), window).select(
-        "sale_id", "_source_file", "sale_date", "received_at", "received_us", "quantity", "unit_price",
-        "customer_id", "store_id", "is_valid_record",
-    )
-    closer = DayCloser(out, late_days)
+    out, cp = stream_paths(spark, "kept_sales_daily", root)
+    closer = DayCloser(out, late_days, window)
 
     def make():
-        return kept.writeStream.foreachBatch(closer).option("checkpointLocation", cp).outputMode("append")
+        return feed_stream(spark, arrivals_dir, SALES).writeStream.foreachBatch(closer).option("checkpointLocation", cp)
 
     run_to_end(spark, make, restarts)
     return closer

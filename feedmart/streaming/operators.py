@@ -1,21 +1,21 @@
-"""Stateful streaming operators over the vendor feeds.
+"""Operators that streams apply to each micro-batch of a vendor feed.
 
-Per-key state lives in Spark's state store (``applyInPandasWithState``):
-the function sees the new rows of one key per micro-batch, orders them by
-arrival and walks the arrival steps.  The Python here is a small per-step
-loop over the few rows one key receives in a batch; Spark partitions,
-shuffles and checkpoints the work.
+What earlier batches left is an input like the new rows: the jobs read it
+from their own stored output.  So a batch costs one sort of its rows by key,
+however many keys there are, and holds no key's rows in memory at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,8 +24,8 @@ from feedmart.operators import cleaning, merges
 from feedmart.operators.reports import OK, OUT_OF_STOCK, REORDER_NOW, WATCH
 from feedmart.sources.feeds import SALES, STOCK, land
 
-# The per-key functions below run in Python workers; shipping this module by
-# value lets them run where the package itself is not installed.
+# The function below that keeps lines runs in Python workers; shipping this module by
+# value lets it run where the package itself is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -36,85 +36,53 @@ def land_stream(stream: DataFrame, feed) -> DataFrame:
 
 # ----------------------------------------------------------------------------- dedup within a window
 
-_DEDUP_OUT = T.StructType(
-    [
-        T.StructField("product_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("unit_price", T.DoubleType()),
-        T.StructField("sale_id", T.StringType()),
-        T.StructField("store_id", T.StringType()),
-        T.StructField("_ingested_at", T.TimestampType()),
-        T.StructField("_source_file", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("received_us", T.LongType()),
-    ]
-)
-_DEDUP_STATE = T.StructType([T.StructField("kept_us", T.LongType())])
-
-
-def _dedup_fn(window_us: int, keep_ms: int):
-    columns = [f.name for f in _DEDUP_OUT.fields]
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        chunks = list(batches)
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        kept_us = state.get[0] if state.exists else None
-        if len(rows) == 1:
-            # The common case: one line for this key in the batch.
-            received_us = int(rows["received_us"].iat[0])
-            if kept_us is not None and abs(received_us - kept_us) <= window_us:
-                return
-            keep_rows, kept_us = rows, max(received_us, kept_us or received_us)
-        else:
-            rows = rows.sort_values(["received_us", "sale_id", "store_id"], na_position="first", kind="stable")
-            keep = []
-            for received_us, arrival in rows.groupby("received_us", sort=True):
-                if kept_us is not None and abs(received_us - kept_us) <= window_us:
-                    continue
-                keep.append(arrival.index[0])
-                kept_us = max(int(received_us), kept_us or int(received_us))
-            keep_rows = rows.loc[keep] if keep else None
-        state.update((kept_us,))
-        state.setTimeoutDuration(keep_ms)
-        if keep_rows is not None and len(keep_rows):
-            yield keep_rows[columns]
-
-    return step
-
-
-# How long a key's state, one number, outlives the window: copies in files picked up later are kept.
-DISORDER = dt.timedelta(days=30)
-
-
-def dedup_within_window(stream: DataFrame, window: dt.timedelta, disorder: dt.timedelta = DISORDER) -> DataFrame:
-    """Converted sales lines, dropping a line when a kept line of its key arrived at most ``window`` earlier.
-
-    Among lines of one key arriving together, only the smallest in sale_id,
-    then store_id (NULLs first) can be kept.  Keys are the silver duplicate
-    key.  Lines may be picked up in any order, and none is dropped for being
-    late.  A key's state expires when no line of it was kept or compared for
-    the window plus ``disorder``, measured by the clock.
+# A time before all others, for lines without an arrival time: they count as arriving together, first.
+_NO_TIME = -(2**62)
+KEPT_COLUMNS = ("product_id", "customer_id", "sale_date", "quantity", "unit_price", "sale_id", "store_id",
+                "_ingested_at", "_source_file", "received_at", "received_us")
+
+
+def sale_lines(stream: DataFrame) -> DataFrame:
+    """Converted lines of a sales stream, with their arrival time as a number."""
+    received_us = F.coalesce(F.unix_micros("received_at"), F.lit(_NO_TIME)).alias("received_us")
+    return cleaning.convert_sales(land_stream(stream, SALES)).select(*KEPT_COLUMNS[:-1], received_us)
+
+
+def _keep_fn(window_us: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[int] = []  # arrival times of the current key's kept lines, ascending
+        for batch in batches:
+            chosen = []
+            for starts_key, is_kept, at in zip(*(batch.column(c).to_pylist() for c in ("_starts_key", "_is_kept", "received_us"))):
+                if starts_key:
+                    kept = []
+                place = bisect_left(kept, at)
+                near = not is_kept and (
+                    (place > 0 and at - kept[place - 1] <= window_us) or (place < len(kept) and kept[place] - at <= window_us)
+                )
+                if not near:
+                    kept.insert(place, at)
+                chosen.append(not near and not is_kept)
+            yield batch.select(KEPT_COLUMNS).filter(pa.array(chosen, pa.bool_()))
+
+    return keep
+
+
+def dedup_within_window(lines: DataFrame, kept_before: DataFrame | None, window: dt.timedelta) -> DataFrame:
+    """New sales lines, dropping a line when a kept line of its key arrived at most ``window`` away.
+
+    ``kept_before`` holds the lines kept from earlier batches that arrived near the new ones.  Lines
+    are taken in order of arrival.  Among lines of one key arriving together, only the smallest in
+    sale_id, then store_id (NULLs first) can be kept.  Keys are the silver duplicate key.
     """
-    lines = cleaning.convert_sales(land_stream(stream, SALES)).withColumn(
-        "received_us", F.unix_micros("received_at")
-    )
-    kept = (
-        lines.select(*[f.name for f in _DEDUP_OUT.fields])
-        .groupBy(*cleaning.SALE_KEY)
-        .applyInPandasWithState(
-            _dedup_fn(int(window.total_seconds() * 1_000_000), int((window + disorder).total_seconds() * 1_000)),
-            _DEDUP_OUT,
-            _DEDUP_STATE,
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
-    return cleaning.with_sale_flags(kept)
+    rows = lines.withColumn("_is_kept", F.lit(False))
+    if kept_before is not None:
+        known = kept_before.select(*cleaning.SALE_KEY, "received_us", F.lit(True).alias("_is_kept"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    order = Window.partitionBy(*cleaning.SALE_KEY).orderBy(F.desc("_is_kept"), "received_us", "sale_id", "store_id")
+    # The window leaves each key's lines together and in order, so one pass over a partition sees them so.
+    ordered = rows.withColumn("_starts_key", F.row_number().over(order) == 1)
+    return ordered.mapInArrow(_keep_fn(int(window.total_seconds() * 1_000_000)), lines.select(*KEPT_COLUMNS).schema)
 
 
 # ----------------------------------------------------------------------------- inventory urgency changes

@@ -105,3 +105,24 @@ def test_daily_totals_are_empty_until_a_valid_line_arrives(spark):
     root = tempfile.mkdtemp(prefix="feedmart-stream-")
     assert jobs.stream_daily_revenue(spark, arrivals, root=root).collect() == []
     assert jobs.stream_late_quarantine(spark, arrivals, root=root).collect() == []
+
+
+def _with_late_copy(spark, sale_date):
+    """Arrivals of one sale sent again a week later, and then a file with a copy from the day after the first."""
+    # Made-up lines: the copy of 3 March repeats the line of 2 March, though one of 9 March is kept as well.
+    arrivals = _arrivals(spark, SALES, [[line("S9", "2024-03-01", at(1))], [line("S1", sale_date, at(2))], [line("S1", sale_date, at(9))]])
+    root = tempfile.mkdtemp(prefix="feedmart-stream-")
+
+    def add_copy():
+        copy = [line("S1", sale_date, at(3))]
+        spark.createDataFrame(copy, SALES.schema).coalesce(1).write.mode("append").parquet(arrivals)
+
+    return arrivals, root, add_copy
+
+
+def test_a_late_copy_is_compared_with_every_kept_line_near_it(spark):
+    arrivals, root, add_copy = _with_late_copy(spark, "2024-03-01")
+    jobs.clean_sales_stream(spark, arrivals, root=root)
+    add_copy()
+    kept = jobs.clean_sales_stream(spark, arrivals, root=root).where("sale_id = 'S1'")
+    assert kept.count() == 2
