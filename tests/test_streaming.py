@@ -126,3 +126,10 @@ def test_a_late_copy_is_compared_with_every_kept_line_near_it(spark):
     add_copy()
     kept = jobs.clean_sales_stream(spark, arrivals, root=root).where("sale_id = 'S1'")
     assert kept.count() == 2
+
+
+def test_a_late_copy_is_not_added_to_daily_revenue(spark):
+    arrivals, root, add_copy = _with_late_copy(spark, "2024-03-01")
+    jobs.stream_daily_revenue(spark, arrivals, root=root)
+    add_copy()
+    assert [tuple(r)[1:3] for r in jobs.stream_daily_revenue(spark, arrivals, root=root).collect()] == [(30.0, 3)]
