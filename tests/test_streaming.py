@@ -133,3 +133,11 @@ def test_a_late_copy_is_not_added_to_daily_revenue(spark):
     jobs.stream_daily_revenue(spark, arrivals, root=root)
     add_copy()
     assert [tuple(r)[1:3] for r in jobs.stream_daily_revenue(spark, arrivals, root=root).collect()] == [(30.0, 3)]
+
+
+def test_a_late_copy_is_not_quarantined_again(spark):
+    arrivals, root, add_copy = _with_late_copy(spark, "2024-02-01")
+    jobs.stream_late_quarantine(spark, arrivals, root=root)
+    add_copy()
+    late = jobs.stream_late_quarantine(spark, arrivals, root=root).collect()
+    assert sorted(r["received_at"].day for r in late) == [2, 9]
