@@ -141,3 +141,10 @@ def test_a_late_copy_is_not_quarantined_again(spark):
     add_copy()
     late = jobs.stream_late_quarantine(spark, arrivals, root=root).collect()
     assert sorted(r["received_at"].day for r in late) == [2, 9]
+
+
+def test_a_late_copy_is_not_added_to_store_revenue(spark):
+    arrivals, root, add_copy = _with_late_copy(spark, "2024-03-01")
+    jobs.stream_store_daily_revenue(spark, arrivals, root=root)
+    add_copy()
+    assert [tuple(r)[2:4] for r in jobs.stream_store_daily_revenue(spark, arrivals, root=root).collect()] == [(30.0, 3)]
