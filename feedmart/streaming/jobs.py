@@ -277,14 +277,37 @@ def stream_late_quarantine(spark: SparkSession, arrivals_dir: str, late_days: in
 
 # ----------------------------------------------------------------------------- stock alerts and customer upserts
 
+_ALERT_SCHEMA = (
+    "product_id string, changed_at timestamp, stock_qty int, reorder_level int, reorder_urgency string, "
+    "previous_urgency string"
+)
 
 def inventory_alerts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0, root: str | None = None
                             ) -> DataFrame:
-    """Reorder-urgency changes of products as inventory snapshots arrive."""
-    out, cp = stream_paths(spark, "inventory_alerts", root)
-    alerts = operators.inventory_alerts(feed_stream(spark, arrivals_dir, STOCK))
-    run_to_end(spark, _file_sink(alerts, out, cp), restarts)
-    return spark.read.schema(alerts.schema).parquet(out)
+    """Reorder-urgency changes of products as inventory snapshots arrive.
+
+    Every batch stores the steps at which a product's urgency changed, and the row current after it
+    for each product, from which the next batch goes on.
+    """
+    out, cp = stream_paths(spark, "urgency_changes", root)
+
+    def add_alerts(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = f"{out}/current/batch={batch_id - 1}"
+        current = session.read.parquet(before) if path_exists(session, before) else None
+        steps = operators.stock_steps(operators.stock_lines(batch), current).persist()
+        try:
+            operators.urgency_changes(steps).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+            last = steps.where("is_last").select("product_id", "received_at", "row")
+            last.write.mode("overwrite").parquet(f"{out}/current/batch={batch_id}")
+        finally:
+            steps.unpersist()
+
+    def make():
+        return feed_stream(spark, arrivals_dir, STOCK).writeStream.foreachBatch(add_alerts).option("checkpointLocation", cp)
+
+    run_to_end(spark, make, restarts)
+    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{out}/alerts")
 
 
 def customer_upserts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0, root: str | None = None

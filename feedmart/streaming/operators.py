@@ -12,16 +12,13 @@ import sys
 from bisect import bisect_left
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedmart.operators import cleaning, merges
-from feedmart.operators.reports import OK, OUT_OF_STOCK, REORDER_NOW, WATCH
+from feedmart.operators.reports import OK, OUT_OF_STOCK, REORDER_NOW, WATCH, reorder_urgency
 from feedmart.sources.feeds import SALES, STOCK, land
 
 # The function below that keeps lines runs in Python workers; shipping this module by
@@ -87,39 +84,8 @@ def dedup_within_window(lines: DataFrame, kept_before: DataFrame | None, window:
 
 # ----------------------------------------------------------------------------- inventory urgency changes
 
-_ALERT_OUT = T.StructType(
-    [
-        T.StructField("product_id", T.StringType()),
-        T.StructField("changed_at", T.TimestampType()),
-        T.StructField("stock_qty", T.IntegerType()),
-        T.StructField("reorder_level", T.IntegerType()),
-        T.StructField("reorder_urgency", T.StringType()),
-        T.StructField("previous_urgency", T.StringType()),
-    ]
-)
-# The current row of a product as ranked by the stock merge, plus the last urgency reported.
-_ALERT_FIELDS = ("age", "received_us", "stock_qty", "product_name", "supplier", "category", "reorder_level")
-_ALERT_STATE = T.StructType(
-    [
-        T.StructField("age", T.LongType()),
-        T.StructField("received_us", T.LongType()),
-        T.StructField("stock_qty", T.LongType()),
-        T.StructField("product_name", T.StringType()),
-        T.StructField("supplier", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("reorder_level", T.LongType()),
-        T.StructField("urgency", T.StringType()),
-    ]
-)
-
-
-def _value(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
-
-
-def _rank(row: tuple) -> tuple:
-    """Sort key of a current-row candidate: the stock merge's order, NULLs smallest."""
-    return tuple((0,) if v is None else (1, v) for v in row[:7])
+# The rank of a product's rows, largest last: the stock merge's order, NULLs smallest.
+_STOCK_RANK = ("age", "received_us", "stock_qty", "product_name", "supplier", "category", "reorder_level")
 
 
 def urgency(stock, reorder) -> str:
@@ -133,37 +99,36 @@ def urgency(stock, reorder) -> str:
     return OK
 
 
-def _alerts_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("received_us", kind="stable")
-    best, last = None, None
-    if state.exists:
-        saved = state.get
-        best, last = tuple(saved[:7]), saved[7]
-    out = []
-    for received_us, arrival in rows.groupby("received_us", sort=True):
-        for rec in arrival[list(_ALERT_FIELDS)].itertuples(index=False):
-            cand = tuple(_value(v) for v in rec)
-            cand = tuple(int(v) if i in (0, 1, 2, 6) and v is not None else v for i, v in enumerate(cand))
-            if best is None or _rank(cand) > _rank(best):
-                best = cand
-        now = urgency(best[2], best[6])
-        if now != last:
-            out.append((key[0], arrival["received_at"].iloc[0], best[2], best[6], now, last))
-            last = now
-    state.update((*best, last))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _ALERT_OUT.fields]).astype(
-            {"stock_qty": "Int32", "reorder_level": "Int32"}
-        )
-
-
-def inventory_alerts(stream: DataFrame) -> DataFrame:
+def stock_lines(stream: DataFrame) -> DataFrame:
+    """Converted rows of a stock stream, with the columns that rank them in ``row``."""
+    rows = merges.stock_upsert_rows(land_stream(stream, STOCK)).withColumn("received_us", F.unix_micros("received_at"))
+    return rows.select("product_id", "received_at", F.struct(*_STOCK_RANK).alias("row"))
+
+
+def stock_steps(rows: DataFrame, current: DataFrame | None) -> DataFrame:
+    """The current row of each product after each of its arrivals, with its urgency and the one before.
+
+    ``current`` holds the rows that were current before these arrivals; they come back as first
+    steps, with ``is_new`` false.
+    """
+    # Rows arriving together make one step, so a product has one row per step.
+    steps = rows.groupBy("product_id", "received_at").agg(F.max("row").alias("row")).withColumn("is_new", F.lit(True))
+    if current is not None:
+        steps = steps.unionByName(current.select("product_id", "received_at", "row", F.lit(False).alias("is_new")))
+    order = Window.partitionBy("product_id").orderBy("is_new", "received_at")
+    best = steps.withColumn("row", F.max("row").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    stock, reorder = F.col("row.stock_qty"), F.col("row.reorder_level")
+    rated = best.withColumn("reorder_urgency", reorder_urgency(stock, reorder, cleaning.low_stock(stock, reorder)))
+    return rated.withColumns({
+        "previous_urgency": F.lag("reorder_urgency").over(order),
+        "is_last": F.lead("is_new").over(order).isNull(),
+    })
+
+
+def urgency_changes(steps: DataFrame) -> DataFrame:
     """A row whenever a product's reorder urgency changes as its snapshots arrive."""
-    rows = merges.stock_upsert_rows(land_stream(stream, STOCK)).withColumn(
-        "received_us", F.unix_micros("received_at")
-    )
-    return (
-        rows.select("product_id", "received_at", *_ALERT_FIELDS)
-        .groupBy("product_id")
-        .applyInPandasWithState(_alerts_fn, _ALERT_OUT, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    changed = F.col("is_new") & ~F.col("reorder_urgency").eqNullSafe(F.col("previous_urgency"))
+    return steps.where(changed).select(
+        "product_id", F.col("received_at").alias("changed_at"), F.col("row.stock_qty").cast("int").alias("stock_qty"),
+        F.col("row.reorder_level").cast("int").alias("reorder_level"), "reorder_urgency", "previous_urgency",
     )

@@ -148,3 +148,14 @@ def test_a_late_copy_is_not_added_to_store_revenue(spark):
     jobs.stream_store_daily_revenue(spark, arrivals, root=root)
     add_copy()
     assert [tuple(r)[2:4] for r in jobs.stream_store_daily_revenue(spark, arrivals, root=root).collect()] == [(30.0, 3)]
+
+
+def test_inventory_alerts_go_on_from_the_row_current_before_a_stop(spark):
+    arrivals = _arrivals(spark, STOCK, [[stock("100", "10", None, "2024-03-01")], [stock("12", "10", at(3), "2024-03-03")]])
+    root = tempfile.mkdtemp(prefix="feedmart-stream-")
+    jobs.inventory_alerts_stream(spark, arrivals, root=root)
+    later = [stock("500", "10", at(5), "2024-02-01"), stock("11", "10", at(6), "2024-03-06"), stock("0", "10", at(7), "2024-03-07")]
+    spark.createDataFrame(later, STOCK.schema).coalesce(1).write.mode("append").parquet(arrivals)
+    alerts = jobs.inventory_alerts_stream(spark, arrivals, root=root).collect()
+    # The first snapshot has no arrival time and counts as the first step.
+    assert {(r["previous_urgency"], r["reorder_urgency"]) for r in alerts} == {(None, "OK"), ("OK", "WATCH"), ("WATCH", "OUT OF STOCK")}
