@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from feedmart.operators import cleaning, reports
 from feedmart.sources import feeds
 from feedmart.sources.feeds import DEFAULT_LOAD_TIME, SALES
-from feedmart.sources.store import read_stored, replace_table, table_location
+from feedmart.sources.store import read_stored, replace_table, stored_list, table_location
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Default split of the incremental demonstrations: rows received up to this instant form run 1.
@@ -60,7 +60,7 @@ def land_new_files(spark: SparkSession, raw: DataFrame, table: str, load_time: d
     if not fresh:
         ledger = _read_partitioned(spark, ledger_root, _ledger_schema())
         files = files.join(ledger.where(F.col("_run") != run).select("source_file"), "source_file", "left_anti")
-    files = files.select("source_file")
+    files = stored_list(files.select("source_file"), "new-files")
     batch = raw.join(files, "source_file", "left_semi")
     landed = feeds.land(batch, SALES, load_time)
     mode = "overwrite"
@@ -77,6 +77,7 @@ def landed_sales_table(spark: SparkSession, table: str) -> DataFrame:
     """Rows of all runs that the ledger holds."""
     root = table_location(spark, BRONZE, table)
     recorded = _read_partitioned(spark, table_location(spark, BRONZE, f"{table}_ledger"), _ledger_schema()).select("_run").distinct()
+    recorded = stored_list(recorded, "landed-runs")
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in SALES.columns]
         + [

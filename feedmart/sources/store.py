@@ -67,6 +67,16 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/feedmart-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored_list(df: DataFrame, purpose: str) -> DataFrame:
+    """A list, such as file names, as read back from a scratch folder.
+
+    Spark then knows its size before it plans a join, and a small list does not make it move the other table.
+    """
+    folder = scratch_location(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class TableVersion:
     """What a table consists of: a folder for each named part, the file format and the schema."""
