@@ -24,7 +24,7 @@ from feedmart.operators import cleaning, reports
 from feedmart.plans.layers import ALL_TABLES, BRONZE, FEEDS, GOLD, SILVER, _in_parallel, refresh_feeds
 from feedmart.sources import feeds
 from feedmart.sources.feeds import DEFAULT_LOAD_TIME, SALES, SHOPPERS, STOCK, Feed
-from feedmart.sources.store import TableVersion, read_stored, replace_table, store_version, stored_version, write_part, write_parts
+from feedmart.sources.store import TableVersion, read_stored, replace_table, store_version, stored_list, stored_version, write_part, write_parts
 
 SURVIVOR_COLUMNS = (*cleaning.SALE_KEY, *cleaning.SALE_SURVIVOR_ORDER)
 # Withdrawn rows are kept under these names in the bronze layer.
@@ -105,7 +105,7 @@ def refresh_new_files(spark: SparkSession, incoming: dict[str, DataFrame], load_
     for feed in FEEDS:
         bronze[feed.name] = stored_version(spark, BRONZE, feed.bronze_table)
         landed = feeds.land(incoming[feed.name], feed, load_time)
-        known = bronze[feed.name].read(spark).select("_source_file").distinct()
+        known = stored_list(bronze[feed.name].read(spark).select("_source_file").distinct(), "landed-files")
         fresh = landed.join(known, "_source_file", "left_anti").select(*landed.columns)
         added[feed.name] = TableVersion({part: write_part(fresh, spark, BRONZE, feed.bronze_table)}, fresh.schema.json())
     rows = {name: version.read(spark) for name, version in added.items()}
@@ -137,7 +137,7 @@ def withdraw_files(spark: SparkSession, files: DataFrame) -> bool:
     Their raw rows are kept in the bronze tables ``withdrawn_sales``, ``withdrawn_inventory`` and
     ``withdrawn_customers``.  Returns whether any of the files had landed.
     """
-    named = files.select(F.col("source_file").alias("_source_file")).distinct()
+    named = stored_list(files.select(F.col("source_file").alias("_source_file")).distinct(), "withdrawn-files")
     gone, left = {}, {}
     for feed in FEEDS:
         bronze = read_stored(spark, BRONZE, feed.bronze_table)
@@ -174,22 +174,42 @@ def current_versions(spark: SparkSession) -> dict[tuple[str, str], TableVersion]
     return {table: stored_version(spark, *table) for table in ALL_TABLES}
 
 
+def _row_digests(rows: DataFrame) -> DataFrame:
+    """A digest of every row, over its values by column name, in 16 bytes; the file that the row came in stays beside it."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*sorted(rows.columns))))).alias("_row")
+    return rows.select(digest, *[c for c in ("_source_file",) if c in rows.columns])
+
+
+def _of_changed_files(sides: DataFrame) -> DataFrame:
+    """The rows, old (``_side`` -1) and new (1), of vendor files whose rows are not the same on both sides.
+
+    Files are told apart by the sums of their rows' hashes, so unchanged rows are not moved.
+    """
+    moved = F.sum(F.xxhash64("_row").cast("decimal(38,0)") * F.col("_side"))
+    sums = sides.groupBy("_source_file").agg(F.sum("_side").alias("_more"), moved.alias("_moved"))
+    changed = sums.where((F.col("_more") != 0) | (F.col("_moved") != 0)).select("_source_file")
+    return _matching(sides, stored_list(changed, "changed-files"), "left_semi")
+
+
 def changes_since(spark: SparkSession, before: dict[tuple[str, str], TableVersion]) -> DataFrame:
     """Rows of each table now, and how many were added and removed since earlier versions.
 
     All columns but the load time are compared; repeated rows count as often as they occur.  Parts
-    that both versions share are not read.
+    that both versions share are not read.  Rows are compared by digest, which is all that is moved of them.
     """
 
     def compared(table: tuple[str, str]) -> tuple:
         old, new = before[table], stored_version(spark, *table)
         shared = set(old.parts.values()) & set(new.parts.values())
         sides = [
-            version.read(spark, {part for part, folder in version.parts.items() if folder not in shared}).drop("_ingested_at").withColumn("_side", F.lit(side))
+            _row_digests(version.read(spark, {part for part, folder in version.parts.items() if folder not in shared}).drop("_ingested_at"))
+            .withColumn("_side", F.lit(side))
             for version, side in ((old, -1), (new, 1))
         ]
-        rows = sides[0].unionByName(sides[1])
-        balance = rows.groupBy(*[c for c in rows.columns if c != "_side"]).agg(F.sum("_side").alias("_balance"))
+        rows = sides[0].union(sides[1])
+        if "_source_file" in rows.columns:
+            rows = _of_changed_files(rows)
+        balance = rows.groupBy("_row").agg(F.sum("_side").alias("_balance"))
         added, removed = balance.agg(
             F.coalesce(F.sum(F.greatest("_balance", F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(-F.col("_balance"), F.lit(0))), F.lit(0))
         ).first()
@@ -206,7 +226,10 @@ def _file_arrivals(rows: DataFrame) -> DataFrame:
 
 def arrived_by(raw: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
     """The rows of files that arrived by a point in time, of feeds given by name."""
-    arrived = {name: _file_arrivals(rows).where(F.col("arrived_at") <= F.lit(cutoff)) for name, rows in raw.items()}
+    arrived = {
+        name: stored_list(_file_arrivals(rows).where(F.col("arrived_at") <= F.lit(cutoff)).select("source_file"), "arrived-files")
+        for name, rows in raw.items()
+    }
     return {name: rows.join(arrived[name], "source_file", "left_semi").select(*rows.columns) for name, rows in raw.items()}
 
 

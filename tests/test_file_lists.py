@@ -41,3 +41,11 @@ def test_landed_rows_are_read_without_moving_them(spark, many_lines):
     landed = incremental.landed_sales_table(spark, "made_up_sales")
     assert "SortMergeJoin" not in plan(landed)
     assert landed.count() == 20_000
+
+
+def test_only_rows_of_changed_files_are_compared(spark):
+    rows = "_row binary, _source_file string, _side int"
+    same = [(b"1", "a", -1), (b"1", "a", 1), (b"2", None, -1), (b"2", None, 1)]
+    changed = [(b"3", "b", -1), (b"4", "b", 1), (b"5", "c", 1)]
+    found = refreshing._of_changed_files(spark.createDataFrame(same + changed, rows))
+    assert sorted((bytes(r[0]), r[1], r[2]) for r in found.collect()) == changed
