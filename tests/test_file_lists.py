@@ -49,3 +49,20 @@ def test_only_rows_of_changed_files_are_compared(spark):
     changed = [(b"3", "b", -1), (b"4", "b", 1), (b"5", "c", 1)]
     found = refreshing._of_changed_files(spark.createDataFrame(same + changed, rows))
     assert sorted((bytes(r[0]), r[1], r[2]) for r in found.collect()) == changed
+
+
+def test_changes_are_counted_with_repeated_rows(spark, tmp_path, monkeypatch):
+    # Made-up versions of one table: a row loses one of two copies, and a NULL and a text change places.
+    old = [("f", "x", None), ("f", "y", "1"), ("f", "y", "1"), (None, "z", "2")]
+    new = [("f", None, "x"), ("f", "y", "1"), (None, "z", "2")]
+    for name, rows in (("old", old), ("new", new)):
+        data = spark.createDataFrame(rows, "_source_file string, a string, b string").withColumn("_ingested_at", F.current_timestamp())
+        data.write.parquet(str(tmp_path / name))
+    versions = {name: store.TableVersion({"all": str(tmp_path / name)}) for name in ("old", "new")}
+    monkeypatch.setattr(refreshing, "ALL_TABLES", [("bronze", "made_up")])
+    monkeypatch.setattr(refreshing, "stored_version", lambda *_: versions["new"])
+    digests = []
+    monkeypatch.setattr(refreshing, "_row_digests", lambda rows, f=refreshing._row_digests: digests.append(f(rows)) or digests[-1])
+    found = refreshing.changes_since(spark, {("bronze", "made_up"): versions["old"]}).collect()
+    assert [tuple(r) for r in found] == [("bronze", "made_up", 3, 1, 2)]
+    assert all(d.columns == ["_row", "_source_file"] for d in digests) and digests
