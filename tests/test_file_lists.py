@@ -66,3 +66,9 @@ def test_changes_are_counted_with_repeated_rows(spark, tmp_path, monkeypatch):
     found = refreshing.changes_since(spark, {("bronze", "made_up"): versions["old"]}).collect()
     assert [tuple(r) for r in found] == [("bronze", "made_up", 3, 1, 2)]
     assert all(d.columns == ["_row", "_source_file"] for d in digests) and digests
+
+
+def test_rows_arrived_by_a_cutoff_are_chosen_without_moving_them(spark, many_lines):
+    early = refreshing.arrived_by({"sale_feed": many_lines}, CUTOFF)["sale_feed"]
+    assert "SortMergeJoin" not in plan(early)
+    assert early.count() == 12_000
