@@ -84,7 +84,7 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
         return feed_stream(spark, arrivals_dir, SALES).writeStream.foreachBatch(keep).option("checkpointLocation", cp)
 
     run_to_end(spark, make, restarts)
-    return spark.read.schema(_KEPT_SCHEMA).parquet(out)
+    return spark.read.schema(_KEPT_SCHEMA).parquet(out).drop("batch")
 
 
 # ----------------------------------------------------------------------------- daily totals with late-row routing
@@ -307,7 +307,7 @@ def inventory_alerts_stream(spark: SparkSession, arrivals_dir: str, restarts: in
         return feed_stream(spark, arrivals_dir, STOCK).writeStream.foreachBatch(add_alerts).option("checkpointLocation", cp)
 
     run_to_end(spark, make, restarts)
-    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{out}/alerts")
+    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{out}/alerts").drop("batch")
 
 
 def customer_upserts_stream(spark: SparkSession, arrivals_dir: str, restarts: int = 0, root: str | None = None

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from feedmart.operators import cleaning
 from feedmart.sources.feeds import SALES, STOCK
 from feedmart.streaming import jobs
 
@@ -126,6 +127,7 @@ def test_a_late_copy_is_compared_with_every_kept_line_near_it(spark):
     add_copy()
     kept = jobs.clean_sales_stream(spark, arrivals, root=root).where("sale_id = 'S1'")
     assert kept.count() == 2
+    assert kept.columns == list(cleaning.SALES_COLUMNS)
 
 
 def test_a_late_copy_is_not_added_to_daily_revenue(spark):
@@ -157,5 +159,7 @@ def test_inventory_alerts_go_on_from_the_row_current_before_a_stop(spark):
     later = [stock("500", "10", at(5), "2024-02-01"), stock("11", "10", at(6), "2024-03-06"), stock("0", "10", at(7), "2024-03-07")]
     spark.createDataFrame(later, STOCK.schema).coalesce(1).write.mode("append").parquet(arrivals)
     alerts = jobs.inventory_alerts_stream(spark, arrivals, root=root).collect()
+    assert alerts[0].__fields__ == [
+        "product_id", "changed_at", "stock_qty", "reorder_level", "reorder_urgency", "previous_urgency"]
     # The first snapshot has no arrival time and counts as the first step.
     assert {(r["previous_urgency"], r["reorder_urgency"]) for r in alerts} == {(None, "OK"), ("OK", "WATCH"), ("WATCH", "OUT OF STOCK")}
