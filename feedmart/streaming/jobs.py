@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.functions.columns import utc_date
 from feedmart.functions.metrics import mean_money, round_money
 from feedmart.operators import cleaning, merges, reports
+from feedmart.plans.layers import _in_parallel
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK
 from feedmart.sources.store import path_exists
 from feedmart.streaming import operators
@@ -92,7 +94,8 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
 # Sales of open days are summed by store and customer, which keeps customers countable.
 _OPEN_KEYS = ("sale_date", "store_id", "customer_id")
 _OPEN_SCHEMA = "sale_date date, store_id string, customer_id string, rev decimal(38,10), rev_n bigint, transactions bigint, units bigint"
-_META_SCHEMA = "max_sale_date date"
+_META_SCHEMA = pa.schema({"max_sale_date": pa.date32()})
+_MARKS_SCHEMA = pa.schema({"since": pa.int64(), "until": pa.int64(), "max_before": pa.date32()})
 _STORE_SCHEMA = "store_id string, sale_date date, revenue double, transactions bigint, units bigint, customers bigint"
 _LATE_SCHEMA = T.StructType(
     [
@@ -105,6 +108,11 @@ _LATE_SCHEMA = T.StructType(
 )
 
 
+def _local_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """A small table of rows held by the driver."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+
+
 def _finalize(sales: DataFrame) -> DataFrame:
     """Daily totals from the summed sales of whole days."""
     days = sales.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in ("rev", "rev_n", "transactions", "units")])
@@ -133,9 +141,9 @@ class DayCloser:
     A row is late when its sale date is more than ``late_days`` before the
     largest sale date among valid rows that arrived strictly earlier.  Sale
     dates after their row's own arrival are misread and never raise that
-    date.  It is the only global state; within a batch it is advanced by a
-    running maximum over the arrival steps.  Open days hold partial sums,
-    and a day is closed (written once) when the watermark passes it.
+    date.  It is the only global state; within a batch it rises when a larger
+    sale date first arrives.  Open days hold partial sums, and a day is closed
+    (written once) when the watermark passes it.
     """
 
     def __init__(self, root: str, late_days: int, window: dt.timedelta = DEFAULT_WINDOW):
@@ -151,7 +159,7 @@ class DayCloser:
         meta_root = f"{self.root}/meta"
         if not path_exists(spark, meta_root):
             return None
-        meta = spark.read.schema(f"{_META_SCHEMA}, batch bigint").parquet(meta_root)
+        meta = spark.read.schema("max_sale_date date, batch bigint").parquet(meta_root)
         row = meta.where(F.col("batch") < before).orderBy(F.col("batch").desc()).limit(1).collect()
         return row[0] if row else None
 
@@ -160,6 +168,12 @@ class DayCloser:
         lines = operators.sale_lines(batch).where(cleaning.is_valid_sale())
         self._close(_store_kept(lines, f"{self.root}/kept", batch_id, self.window), batch_id)
 
+    def _write(self, batch_id: int, **parts: DataFrame) -> None:
+        """Write outputs of a batch that do not depend on each other, side by side."""
+        _in_parallel([
+            lambda part=part, rows=rows: rows.write.mode("overwrite").parquet(self._path(part, batch_id)) for part, rows in parts.items()
+        ])
+
     def _passed(self, newest: dt.date | None) -> Column:
         """Whether the watermark has passed a day, given the largest sale date so far."""
         return F.coalesce(F.col("sale_date") < F.date_sub(F.lit(newest).cast("date"), self.late_days), F.lit(False))
@@ -172,25 +186,18 @@ class DayCloser:
     def _close(self, valid: DataFrame, batch_id: int) -> None:
         spark = valid.sparkSession
         plausible = F.when(F.col("sale_date") <= utc_date("received_at"), F.col("sale_date"))
-        newest, lines = valid.agg(F.max(plausible), F.count("*")).first()
-        if not lines:
+        first_seen, prev = _in_parallel([
+            valid.groupBy(plausible.alias("day")).agg(F.min("received_us").alias("at")).collect,  # bounded by the calendar
+            lambda: self.last_committed(spark, batch_id),
+        ])
+        if not first_seen:
             return
-        prev = self.last_committed(spark, batch_id)
-        before = prev["max_sale_date"] if prev else None
-        running = max(filter(None, (newest, before)), default=None)
-        # One row per arrival step, so the window over all of them stays small.  The steps are stored
-        # first: then Spark knows their size and need not shuffle the lines to join them.
-        earlier = Window.orderBy("received_us").rowsBetween(Window.unboundedPreceding, -1)
-        valid.groupBy("received_us").agg(F.max(plausible).alias("step_max")).select(
-            "received_us", F.greatest(F.lit(before).cast("date"), F.max("step_max").over(earlier)).alias("max_before")
-        ).write.mode("overwrite").parquet(self._path("steps", batch_id))
-        steps = spark.read.schema("received_us bigint, max_before date").parquet(self._path("steps", batch_id))
-        tagged = valid.join(steps, "received_us")
+        marks = operators.high_marks([(row["at"], row["day"]) for row in first_seen if row["day"]], prev and prev["max_sale_date"])
+        running = marks[-1][2]
+        tagged = valid.join(F.broadcast(_local_table(spark, marks, _MARKS_SCHEMA)), F.col("received_us").between(F.col("since"), F.col("until")))
         mark = F.date_sub("max_before", self.late_days)
         late = F.coalesce(F.col("sale_date") < mark, F.lit(False))
-        tagged.where(late).select(
-            "sale_id", "_source_file", "sale_date", "received_at", mark.alias("watermark_date")
-        ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+        quarantined = tagged.where(late).select("sale_id", "_source_file", "sale_date", "received_at", mark.alias("watermark_date"))
         partial = tagged.where(~late).groupBy(*_OPEN_KEYS).agg(
             F.sum(reports.revenue_exact()).cast("decimal(38,10)").alias("rev"),
             F.count(reports.revenue_exact()).alias("rev_n"),
@@ -204,11 +211,10 @@ class DayCloser:
                 F.sum("transactions").alias("transactions"),
                 F.sum("units").alias("units"),
             )
-        partial.write.mode("overwrite").parquet(self._path("sums", batch_id))
+        self._write(batch_id, quarantine=quarantined, sums=partial)
         passed = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("sums", batch_id)).where(self._passed(running))
-        _finalize(passed).write.mode("overwrite").parquet(self._path("closed", batch_id))
-        _finalize_stores(passed).write.mode("overwrite").parquet(self._path("closed_stores", batch_id))
-        spark.createDataFrame([(running,)], _META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("meta", batch_id))
+        self._write(batch_id, closed=_finalize(passed), closed_stores=_finalize_stores(passed))
+        self._write(batch_id, meta=_local_table(spark, [(running,)], _META_SCHEMA))
 
     def _totals(self, spark: SparkSession, part: str, schema: str, finalize) -> DataFrame:
         """Closed days, plus the days still open after the last batch (all closed at end of input)."""

@@ -82,6 +82,23 @@ def dedup_within_window(lines: DataFrame, kept_before: DataFrame | None, window:
     return ordered.mapInArrow(_keep_fn(int(window.total_seconds() * 1_000_000)), lines.select(*KEPT_COLUMNS).schema)
 
 
+# ----------------------------------------------------------------------------- lateness
+
+
+def high_marks(first_seen: list[tuple[int, dt.date]], before: dt.date | None) -> list[tuple[int, int, dt.date | None]]:
+    """The largest sale date that arrived strictly earlier, for every time of arrival.
+
+    ``first_seen`` tells when each sale date first arrived, ``before`` is the largest one until then.
+    Returns spans of arrival times, both ends included, with the date that holds for each.
+    """
+    marks, since, largest = [], -(2**63), before
+    for at, day in sorted(first_seen):
+        if largest is None or day > largest:
+            marks.append((since, at, largest))
+            since, largest = at + 1, day
+    return [*marks, (since, 2**63 - 1, largest)]
+
+
 # ----------------------------------------------------------------------------- inventory urgency changes
 
 # The rank of a product's rows, largest last: the stock merge's order, NULLs smallest.

@@ -8,7 +8,7 @@ import tempfile
 
 from feedmart.operators import cleaning
 from feedmart.sources.feeds import SALES, STOCK
-from feedmart.streaming import jobs
+from feedmart.streaming import jobs, operators
 
 
 def _arrivals(spark, feed, files):
@@ -108,6 +108,15 @@ def test_daily_totals_are_empty_until_a_valid_line_arrives(spark):
     assert jobs.stream_late_quarantine(spark, arrivals, root=root).collect() == []
 
 
+def test_high_marks_rise_only_when_a_larger_sale_date_arrives():
+    first, second, third = (dt.date(2024, 3, day) for day in (1, 2, 3))
+    marks = operators.high_marks([(50, third), (10, first), (10, second), (30, first)], None)
+    # Two dates arriving together: the smaller one holds for no time.
+    assert [(since, until, day) for since, until, day in marks if since <= until] == [
+        (-(2**63), 10, None), (11, 50, second), (51, 2**63 - 1, third)]
+    assert operators.high_marks([(10, first)], second) == [(-(2**63), 2**63 - 1, second)]
+
+
 def _with_late_copy(spark, sale_date):
     """Arrivals of one sale sent again a week later, and then a file with a copy from the day after the first."""
     # Made-up lines: the copy of 3 March repeats the line of 2 March, though one of 9 March is kept as well.
