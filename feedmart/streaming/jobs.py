@@ -79,11 +79,13 @@ def clean_sales_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
     """
     out, cp = stream_paths(spark, "kept_sales", root)
 
+    lines = operators.sale_lines(feed_stream(spark, arrivals_dir, SALES))
+
     def keep(batch: DataFrame, batch_id: int) -> None:
-        _store_kept(operators.sale_lines(batch), out, batch_id, window)
+        _store_kept(batch, out, batch_id, window)
 
     def make():
-        return feed_stream(spark, arrivals_dir, SALES).writeStream.foreachBatch(keep).option("checkpointLocation", cp)
+        return lines.writeStream.foreachBatch(keep).option("checkpointLocation", cp)
 
     run_to_end(spark, make, restarts)
     return spark.read.schema(_KEPT_SCHEMA).parquet(out).drop("batch")
@@ -163,10 +165,8 @@ class DayCloser:
         row = meta.where(F.col("batch") < before).orderBy(F.col("batch").desc()).limit(1).collect()
         return row[0] if row else None
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Validity depends on the duplicate key alone, so copies of valid lines are valid too.
-        lines = operators.sale_lines(batch).where(cleaning.is_valid_sale())
-        self._close(_store_kept(lines, f"{self.root}/kept", batch_id, self.window), batch_id)
+    def __call__(self, valid: DataFrame, batch_id: int) -> None:
+        self._close(_store_kept(valid, f"{self.root}/kept", batch_id, self.window), batch_id)
 
     def _write(self, batch_id: int, **parts: DataFrame) -> None:
         """Write outputs of a batch that do not depend on each other, side by side."""
@@ -255,9 +255,11 @@ def sales_daily_stream(spark: SparkSession, arrivals_dir: str, window: dt.timede
     """Run the cleaned-sales stream into daily totals and the late-row quarantine."""
     out, cp = stream_paths(spark, "kept_sales_daily", root)
     closer = DayCloser(out, late_days, window)
+    # Validity depends on the duplicate key alone, so copies of valid lines are valid too.
+    valid = operators.sale_lines(feed_stream(spark, arrivals_dir, SALES)).where(cleaning.is_valid_sale())
 
     def make():
-        return feed_stream(spark, arrivals_dir, SALES).writeStream.foreachBatch(closer).option("checkpointLocation", cp)
+        return valid.writeStream.foreachBatch(closer).option("checkpointLocation", cp)
 
     run_to_end(spark, make, restarts)
     return closer

@@ -117,6 +117,15 @@ def test_high_marks_rise_only_when_a_larger_sale_date_arrives():
     assert operators.high_marks([(10, first)], second) == [(-(2**63), 2**63 - 1, second)]
 
 
+def test_each_batch_starts_from_lines_that_the_stream_has_converted(spark, monkeypatch):
+    calls = []
+    convert = operators.sale_lines
+    monkeypatch.setattr(operators, "sale_lines", lambda rows: calls.append(rows.isStreaming) or convert(rows))
+    arrivals = _arrivals(spark, SALES, [[line("S1", "2024-03-01", at(1))], [line("S2", "2024-03-02", at(2))]])
+    daily = jobs.stream_daily_revenue(spark, arrivals, root=tempfile.mkdtemp(prefix="feedmart-stream-"))
+    assert daily.count() == 2 and calls == [True]
+
+
 def _with_late_copy(spark, sale_date):
     """Arrivals of one sale sent again a week later, and then a file with a copy from the day after the first."""
     # Made-up lines: the copy of 3 March repeats the line of 2 March, though one of 9 March is kept as well.
