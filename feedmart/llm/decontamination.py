@@ -135,7 +135,7 @@ class PassageSearch:
     def _numbers(self, tokens: list[str]) -> np.ndarray:
         """Index numbers of the tokens' words; the last number stands for all words of no item."""
         known, unknown = self.number_of, len(self.index.lists)
-        if len(known) > 500_000:
+        if len(known) > 100_000:
             known.clear()
         for token in set(tokens).difference(known):
             known[token] = self.index.numbers.get(NOT_WORD.sub("", token), unknown)

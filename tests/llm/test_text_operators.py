@@ -205,3 +205,10 @@ def test_pipeline_runs_from_end_to_end(spark):
     decoded = encoded.select("doc_id", "decoded_sha256")
     texts_kept = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.sha2("text", 256).alias("sha256"))
     assert decoded.join(texts_kept, "doc_id").where("decoded_sha256 <> sha256").isEmpty()
+
+
+def test_decontamination_remembers_a_bounded_number_of_words():
+    search = decontamination.PassageSearch(decontamination.ItemIndex([(1, "one item")], {"one": 1, "item": 1}, 1, 2.0), 0.7, 0.6, 0.5)
+    for text in range(3):
+        assert search.leaks(" ".join(f"w{text}x{word}" for word in range(60_000))) == []
+    assert len(search.number_of) <= 120_000
