@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,10 +115,24 @@ def _local_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
 
 
+def _as_sums(lines: DataFrame) -> DataFrame:
+    """Sales lines in the layout of the open days' sums."""
+    revenue = reports.revenue_exact()
+    return lines.select(
+        *_OPEN_KEYS, revenue.cast("decimal(38,10)").alias("rev"), revenue.isNotNull().cast("long").alias("rev_n"),
+        F.col("sale_id").isNotNull().cast("long").alias("transactions"), F.col("quantity").cast("long").alias("units"),
+    )
+
+
+def _summed(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(
+        F.sum("rev").cast("decimal(38,10)").alias("rev"), *[F.sum(c).alias(c) for c in ("rev_n", "transactions", "units")]
+    )
+
+
 def _finalize(sales: DataFrame) -> DataFrame:
-    """Daily totals from the summed sales of whole days."""
-    days = sales.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in ("rev", "rev_n", "transactions", "units")])
-    return days.select(
+    """Daily totals from the sums of whole days."""
+    return _summed(sales, "sale_date").select(
         "sale_date",
         round_money("rev").alias("total_revenue"),
         F.col("transactions").alias("total_transactions"),
@@ -128,7 +142,7 @@ def _finalize(sales: DataFrame) -> DataFrame:
 
 
 def _finalize_stores(sales: DataFrame) -> DataFrame:
-    """Totals of each store and day from the summed sales of whole days."""
+    """Totals of each store and day from the sums of whole days."""
     return sales.groupBy("store_id", "sale_date").agg(
         round_money(F.sum("rev")).alias("revenue"),
         F.sum("transactions").alias("transactions"),
@@ -174,14 +188,18 @@ class DayCloser:
             lambda part=part, rows=rows: rows.write.mode("overwrite").parquet(self._path(part, batch_id)) for part, rows in parts.items()
         ])
 
-    def _passed(self, newest: dt.date | None) -> Column:
-        """Whether the watermark has passed a day, given the largest sale date so far."""
-        return F.coalesce(F.col("sale_date") < F.date_sub(F.lit(newest).cast("date"), self.late_days), F.lit(False))
+    def _split(self, sales: DataFrame, newest: dt.date | None) -> tuple[DataFrame, DataFrame]:
+        """Sales of days that the watermark has passed, given the largest sale date so far, and the others.
+
+        The date comes as a table, because with a new constant in each batch Spark compiles the query anew.
+        """
+        dated = sales.crossJoin(F.broadcast(_local_table(sales.sparkSession, [(newest,)], _META_SCHEMA)))
+        passed = F.coalesce(F.col("sale_date") < F.date_sub("max_sale_date", self.late_days), F.lit(False))
+        return dated.where(passed).drop("max_sale_date"), dated.where(~passed).drop("max_sale_date")
 
     def _open_sums(self, spark: SparkSession, batch) -> DataFrame:
         """Sums of the days that were open after a batch."""
-        sums = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("sums", batch["batch"]))
-        return sums.where(~self._passed(batch["max_sale_date"]))
+        return self._split(spark.read.schema(_OPEN_SCHEMA).parquet(self._path("sums", batch["batch"])), batch["max_sale_date"])[1]
 
     def _close(self, valid: DataFrame, batch_id: int) -> None:
         spark = valid.sparkSession
@@ -198,22 +216,14 @@ class DayCloser:
         mark = F.date_sub("max_before", self.late_days)
         late = F.coalesce(F.col("sale_date") < mark, F.lit(False))
         quarantined = tagged.where(late).select("sale_id", "_source_file", "sale_date", "received_at", mark.alias("watermark_date"))
-        partial = tagged.where(~late).groupBy(*_OPEN_KEYS).agg(
-            F.sum(reports.revenue_exact()).cast("decimal(38,10)").alias("rev"),
-            F.count(reports.revenue_exact()).alias("rev_n"),
-            F.count("sale_id").alias("transactions"),
-            F.sum("quantity").alias("units"),
-        )
+        counted = _as_sums(tagged.where(~late))
         if prev is not None:
-            partial = self._open_sums(spark, prev).unionByName(partial).groupBy(*_OPEN_KEYS).agg(
-                F.sum("rev").cast("decimal(38,10)").alias("rev"),
-                F.sum("rev_n").alias("rev_n"),
-                F.sum("transactions").alias("transactions"),
-                F.sum("units").alias("units"),
-            )
-        self._write(batch_id, quarantine=quarantined, sums=partial)
-        passed = spark.read.schema(_OPEN_SCHEMA).parquet(self._path("sums", batch_id)).where(self._passed(running))
-        self._write(batch_id, closed=_finalize(passed), closed_stores=_finalize_stores(passed))
+            counted = self._open_sums(spark, prev).unionByName(counted)
+        # Every day goes either to the closed totals or to the open sums, so no write waits for another.
+        passed, still_open = self._split(counted, running)
+        self._write(
+            batch_id, quarantine=quarantined, sums=_summed(still_open, *_OPEN_KEYS), closed=_finalize(passed), closed_stores=_finalize_stores(passed),
+        )
         self._write(batch_id, meta=_local_table(spark, [(running,)], _META_SCHEMA))
 
     def _totals(self, spark: SparkSession, part: str, schema: str, finalize) -> DataFrame:

@@ -101,6 +101,14 @@ def test_daily_totals_route_lines_behind_the_lateness_allowance(spark):
     assert stores == {3: (10.0, 1, 1, 1), 5: (10.0, 1, 1, 1), 10: (10.0, 1, 1, 1), 12: (20.0, 2, 2, 1), 20: (10.0, 1, 1, 1)}
 
 
+def test_a_batch_keeps_sums_of_open_days_only(spark):
+    arrivals = _arrivals(spark, SALES, [[line("S1", "2024-03-01", at(2))], [line("S2", "2024-03-20", at(20))]])
+    root = tempfile.mkdtemp(prefix="feedmart-stream-")
+    jobs.stream_daily_revenue(spark, arrivals, root=root)
+    stored = {part: {row["sale_date"].day for row in spark.read.parquet(f"{root}/out/kept_sales_daily/{part}").collect()} for part in ("closed", "sums")}
+    assert stored == {"closed": {1}, "sums": {20}}
+
+
 def test_daily_totals_are_empty_until_a_valid_line_arrives(spark):
     arrivals = _arrivals(spark, SALES, [[line("S1", "2024-03-10", at(10), customer=None)]])
     root = tempfile.mkdtemp(prefix="feedmart-stream-")
