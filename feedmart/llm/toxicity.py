@@ -14,12 +14,10 @@ texts without any word score 0.
 from __future__ import annotations
 
 import re
-import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -42,6 +40,33 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ 0xEDB88320, table >> 1).astype(np.uint32)
+    return table
+
+
+CRC_TABLE = _crc_table()
+
+
+def gram_hashes(text: str, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For each of the ascending ``sizes``, the CRC-32 of the UTF-8 bytes of every run of so many characters."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    widths = np.diff(starts, append=len(data))
+    crc, found = np.full(len(starts), 0xFFFFFFFF, np.uint32), []
+    for size in range(1, sizes[-1] + 1):
+        # Every run grows by its next character; the last run has none left.
+        crc, start, width = crc[: max(0, len(starts) - size + 1)], starts[size - 1 :], widths[size - 1 :]
+        for byte in range(width.max(initial=0)):
+            longer = slice(None) if byte == 0 else np.flatnonzero(width > byte)
+            crc[longer] = CRC_TABLE[(crc[longer] ^ data[start[longer] + byte]) & 0xFF] ^ crc[longer] >> 8
+        if size in sizes:
+            found.append(~crc)
+    return found
+
+
 @dataclass
 class ToxicityModel:
     """Word numbers and the network's weights, by name."""
@@ -49,29 +74,37 @@ class ToxicityModel:
     words: dict[str, int]
     weights: dict[str, np.ndarray]
 
-    def features(self, token: str) -> list[int]:
-        """Rows of the vector table that stand for a token: its n-grams and, if known, its word."""
-        word = NOT_LETTERS.sub("", token)
-        marked = f"<{word}>"
-        rows = [zlib.crc32(marked[i : i + n].encode()) % GRAM_ROWS for n in GRAM_SIZES for i in range(len(marked) - n + 1)]
-        if word in self.words:
-            rows.append(GRAM_ROWS + self.words[word])
-        return rows or [0]
-
-    def all_features(self, tokens: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Features of many tokens one after another, and how many each has."""
-        flat, sizes = array("i"), array("i")
-        for token in tokens:
-            rows = self.features(token)
-            flat.extend(rows)
-            sizes.append(len(rows))
-        return np.array(flat, np.int32), np.array(sizes, np.int64)
+    def features(self, tokens: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the vector table that stand for each token, one token after another, and how many each has.
+
+        They are those of its n-grams and, if it is known, of its word.
+        """
+        found = [self._features([NOT_LETTERS.sub("", token) for token in some]) for some in batched(tokens, 10_000)]
+        flat, sizes = zip(*found, strict=True) if found else ([np.zeros(0, np.int32)], [np.zeros(0, np.int64)])
+        return np.concatenate(flat), np.concatenate(sizes)
+
+    def _features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        known = np.fromiter((self.words.get(word, -1) for word in words), np.int64, len(words))
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2  # a word stands between < and >
+        counts = [np.maximum(lengths - n + 1, 0) for n in GRAM_SIZES]
+        grams = sum(counts)
+        sizes = np.maximum(grams + (known >= 0), 1)
+        place = np.cumsum(sizes) - sizes
+        flat = np.zeros(sizes.sum(), np.int32)
+        flat[(place + grams)[known >= 0]] = GRAM_ROWS + known[known >= 0]
+        ends = np.cumsum(lengths)
+        left = np.repeat(ends, lengths) - np.arange(lengths.sum())  # letters from each one to its word's end
+        for n, count, hashes in zip(GRAM_SIZES, counts, gram_hashes("".join([f"<{word}>" for word in words]), GRAM_SIZES), strict=True):
+            first = np.flatnonzero(left >= n)
+            flat[np.repeat(place - np.cumsum(count) + count, count) + np.arange(len(first))] = hashes[first] % GRAM_ROWS
+            place = place + count
+        return flat, sizes
 
     def projections(self, tokens: Iterable[str]) -> np.ndarray:
         """What each token adds to the gates of both directions."""
         found = []
         for some in batched(tokens, 10_000):
-            flat, sizes = self.all_features(some)
+            flat, sizes = self.features(some)
             vectors = np.add.reduceat(self.weights["vectors"][flat], np.cumsum(sizes) - sizes)
             found.append(vectors / np.sqrt(sizes).astype(np.float32)[:, None] @ self.weights["into"] + self.weights["into_bias"])
         return np.concatenate(found)
@@ -189,7 +222,7 @@ def _initial_weights(words: int, rng: np.random.Generator) -> dict[str, np.ndarr
 def _train(model: ToxicityModel, numbers: np.ndarray, toxic: np.ndarray, tokens: Iterable[str], steps: int, rng: np.random.Generator) -> None:
     """Fit the weights to labelled windows with Adam, over ``steps`` batches of 256 windows."""
     weights = model.weights
-    flat, sizes = model.all_features(tokens)
+    flat, sizes = model.features(tokens)
     starts = np.cumsum(sizes) - sizes
     trained = [name for name in weights if name != "of_text"]
     mean = {name: np.zeros_like(weights[name]) for name in trained}
@@ -271,15 +304,18 @@ def score(text: Column, model: ToxicityModel) -> Column:
         rows = WordRows(model.projections, 6 * STATE_SIZE)
         for texts in batches:
             scores = np.zeros(len(texts))
-            waiting: list[np.ndarray] = []
+            waiting: list[list[str]] = []
             places: list[int] = []
             held = 0
 
             def settle() -> None:
                 if waiting:
-                    numbers = np.concatenate(waiting)
-                    logits = [_logits(rows.rows, numbers[i : i + WINDOWS_AT_ONCE], model.weights) for i in range(0, len(numbers), WINDOWS_AT_ONCE)]
-                    pooled = _of_texts(np.concatenate(logits), np.array([len(w) for w in waiting]))
+                    # Vectors of new words are computed for many texts at once, which is faster than for each.
+                    numbers = np.split(rows.numbers([*chain.from_iterable(waiting)]), np.cumsum([len(tokens) for tokens in waiting[:-1]], dtype=int))
+                    cut = [windows(text) for text in numbers]
+                    together = np.concatenate(cut)
+                    logits = [_logits(rows.rows, together[i : i + WINDOWS_AT_ONCE], model.weights) for i in range(0, len(together), WINDOWS_AT_ONCE)]
+                    pooled = _of_texts(np.concatenate(logits), np.array([len(c) for c in cut]))
                     scores[places] = _sigmoid(pooled @ model.weights["of_text"])
                     waiting.clear()
                     places.clear()
@@ -288,10 +324,10 @@ def score(text: Column, model: ToxicityModel) -> Column:
             for place, text in enumerate(texts):
                 tokens = text.lower().split() if text else []
                 if tokens:
-                    waiting.append(windows(rows.numbers(tokens)))
+                    waiting.append(tokens)
                     places.append(place)
-                    held += len(waiting[-1])
-                if held >= WINDOWS_AT_ONCE:
+                    held += max(WINDOW, len(tokens))
+                if held >= WINDOWS_AT_ONCE * STEP:
                     settle()
                     held = 0
             settle()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -212,3 +214,33 @@ def test_decontamination_remembers_a_bounded_number_of_words():
     for text in range(3):
         assert search.leaks(" ".join(f"w{text}x{word}" for word in range(60_000))) == []
     assert len(search.number_of) <= 120_000
+
+
+def test_shingles_remember_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(near_duplicates.Shingler, "limit", 100)
+    shingler = near_duplicates.Shingler()
+    for start in range(0, 600, 60):
+        text = " ".join(f"word{i}" for i in range(start, start + 60))
+        assert shingler.shingles(text).tolist() == near_duplicates.Shingler().shingles(text).tolist()
+        assert len(shingler.hashes) <= 100
+
+
+def test_gram_hashes_are_those_of_the_characters_bytes():
+    text = "<naïve><слово><日本><x😀y>"
+    found = toxicity.gram_hashes(text, (3, 4, 5))
+    assert [hashes.tolist() for hashes in found] == [
+        [zlib.crc32(text[i : i + n].encode()) for i in range(len(text) - n + 1)] for n in (3, 4, 5)
+    ]
+
+
+def test_new_words_of_many_texts_are_looked_up_together(monkeypatch):
+    calls = []
+    projections = toxicity.ToxicityModel.projections
+    monkeypatch.setattr(toxicity.ToxicityModel, "projections", lambda model, words: calls.append(len(words)) or projections(model, words))
+    monkeypatch.setattr(toxicity.F, "pandas_udf", lambda _: lambda scored: lambda text: scored)
+    model = toxicity.ToxicityModel({}, toxicity._initial_weights(0, np.random.default_rng(1)))
+    texts_ = [" ".join(f"word{i}x{chr(97 + j)}" for j in range(5)) for i in range(20)]
+    together = next(toxicity.score(None, model)(iter([pd.Series([*texts_, None])])))
+    assert len(calls) == 1 and together[20] == 0
+    alone = [next(toxicity.score(None, model)(iter([pd.Series([text])])))[0] for text in texts_]
+    assert np.allclose(together[:20], alone, atol=1e-6)
