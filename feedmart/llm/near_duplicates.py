@@ -49,7 +49,12 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Shingler:
-    """Hashes of a text's five-word shingles."""
+    """Hashes of a text's five-word shingles.
+
+    Hashes of up to ``limit`` words are remembered between texts, which bounds the memory of a task.
+    """
+
+    limit = 100_000
 
     def __init__(self) -> None:
         self.hashes: dict[str, int] = {}
@@ -62,9 +67,11 @@ class Shingler:
         """Hash of each shingle of the text, in order, repeated ones included."""
         tokens = text.lower().split() if text else []
         known = self.hashes
-        if len(known) > 500_000:
+        new = set(tokens).difference(known)
+        if len(known) + len(new) > self.limit:
             known.clear()
-        for token in set(tokens).difference(known):
+            new = set(tokens)
+        for token in new:
             known[token] = self._hash(token)
         words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
         words = words[words != 0]
