@@ -326,8 +326,8 @@ def score(text: Column, model: ToxicityModel) -> Column:
                 if tokens:
                     waiting.append(tokens)
                     places.append(place)
-                    held += max(WINDOW, len(tokens))
-                if held >= WINDOWS_AT_ONCE * STEP:
+                    held += 1 + max(0, -(-(len(tokens) - WINDOW) // STEP))  # as many windows as it will be cut into
+                if held >= WINDOWS_AT_ONCE:
                     settle()
                     held = 0
             settle()
