@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,6 +30,7 @@ SPLIT_PATTERN = (
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 500  # whose ids are held beside the batch that Spark sends
 LONG_WORD = 300  # bytes
 
 
@@ -80,8 +82,15 @@ def _fold_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i : end[i]]] for i in range(size) if end[i]]
 
 
+def _few_at_once(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in shorter arrays, so that a worker never holds the results of a whole batch."""
+    for values in batches:
+        for start in range(0, len(values), TEXTS_AT_ONCE):
+            yield values.slice(start, TEXTS_AT_ONCE)
+
+
 class Encoder(dict):
-    """Ids of a piece of text between two word starts, computed once for each distinct piece."""
+    """Ids of a piece of text between two word starts, as bytes of 32-bit integers, computed once for each distinct piece."""
 
     split = regex.compile(SPLIT_PATTERN)
     # A space before anything but white space always starts a word, so texts can be cut there.
@@ -93,9 +102,9 @@ class Encoder(dict):
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         words = [piece] if piece[1:].isalpha() and piece[0] == " " else self.split.findall(piece)
-        ids = tuple(chain.from_iterable(fold_merges(word.encode(), self.ranks) for word in words))
+        ids = array("i", chain.from_iterable(fold_merges(word.encode(), self.ranks) for word in words)).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[piece] = ids
@@ -110,7 +119,7 @@ class Encoder(dict):
         else:
             first, *rest = text.split(" ")
             pieces = [*filter(None, [first]), *(" " + piece for piece in rest)]
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
@@ -119,11 +128,11 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     @arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks)
-        for texts in batches:
+        for texts in _few_at_once(batches):
             found = [encoder.encode(text.as_py()) for text in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int64)
             if ends[-1] >= 2**31:
-                raise ValueError("over 2^31 ids in one Arrow batch; lower spark.sql.execution.arrow.maxRecordsPerBatch")
+                raise ValueError(f"over 2^31 ids in {len(texts)} texts")
             yield pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([np.zeros(0, np.int32), *found]))
 
     return ids(text)
@@ -135,7 +144,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     @arrow_udf("binary")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece_of = {rank: piece for piece, rank in ranks.items()}.__getitem__
-        for arrays in batches:
+        for arrays in _few_at_once(batches):
             yield pa.array([b"".join(map(piece_of, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in arrays], pa.binary())
 
     return pieces(ids)

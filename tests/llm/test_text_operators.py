@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ def test_encoding_matches_tiktoken_and_decodes(spark):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_encoding_holds_the_ids_of_few_texts_at_once(spark):
+    batches = [pa.array([str(n) for n in range(1201)]), pa.array([], pa.string()), pa.array(["last", None])]
+    short = list(byte_bpe._few_at_once(iter(batches)))
+    assert max(map(len, short)) <= 500
+    assert [value for values in short for value in values.to_pylist()] == [*map(str, range(1201)), "last", None]
+
+    numbers = spark.range(0, 1201, 1, 1).select("id", F.col("id").cast("string").alias("text"))  # one batch
+    ids = numbers.select("id", byte_bpe.encode(F.col("text"), RANKS).alias("ids"))
+    decoded = ids.select("id", byte_bpe.decode(F.col("ids"), RANKS).cast("string").alias("text")).collect()
+    assert sorted((row["id"], row["text"]) for row in decoded) == [(n, str(n)) for n in range(1201)]
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_line_tokens_add_up_to_the_whole_text(spark, rule):
     reference = tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=RANKS, special_tokens={})
