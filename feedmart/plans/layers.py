@@ -22,7 +22,7 @@ from feedmart.functions.metrics import round_money
 from feedmart.operators import cleaning, quality, reports
 from feedmart.sources import feeds, text_feed
 from feedmart.sources.feeds import SALES, SHOPPERS, STOCK, Feed
-from feedmart.sources.store import publish_table, read_stored, replace_table
+from feedmart.sources.store import publish_table, read_stored, replace_table, sorting_session, stored_version
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +134,7 @@ def write_silver(spark: SparkSession, name: str, landed: DataFrame) -> tuple[Dat
 
 def clean_sales(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Silver sales, replaced whole: typed, flagged, deduplicated, with line revenue."""
-    return write_silver(spark, "sales", feeds.landed_feed(spark, source_dir, SALES, load_time))[0]
+    return write_silver(spark, "sales", feeds.landed_feed(sorting_session(spark), source_dir, SALES, load_time))[0]
 
 
 def clean_inventory(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def run_silver(spark: SparkSession, landed: dict[str, DataFrame]) -> list[tuple]
 
 def silver_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Cleaning step: the three silver tables; one row per table with rows and valid rows."""
-    landed = landed_feeds(spark, source_dir, load_time)
+    landed = landed_feeds(sorting_session(spark), source_dir, load_time)
     rows = run_silver(spark, landed)
     return spark.createDataFrame(rows, "table_name string, rows bigint, valid_rows bigint")
 
@@ -237,7 +237,7 @@ def stored_silver(spark: SparkSession) -> dict[str, DataFrame]:
 
 def gold_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Reporting step: rebuild silver from the feeds, then the five gold tables from stored silver."""
-    landed = landed_feeds(spark, source_dir, load_time)
+    landed = landed_feeds(sorting_session(spark), source_dir, load_time)
     run_silver(spark, landed)
     rows = run_gold(spark, stored_silver(spark))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
@@ -246,7 +246,8 @@ def gold_layer_run(spark: SparkSession, source_dir: str, load_time: dt.datetime
 def refresh_feeds(spark: SparkSession, landed: dict[str, DataFrame]) -> DataFrame:
     """Replace all eleven tables from landed feeds: bronze, then silver from it, then gold from silver."""
     rows = [("bronze", t, n) for t, n in run_bronze(spark, landed)]
-    stored = {f.name: read_stored(spark, BRONZE, f.bronze_table) for f in FEEDS}
+    finely = sorting_session(spark)  # sales lines are sorted to find copies before any are moved
+    stored = {f.name: stored_version(spark, BRONZE, f.bronze_table).read(finely) for f in FEEDS}
     rows += [("silver", t, n) for t, n, _ in run_silver(spark, stored)]
     rows += [("gold", t, n) for t, n in run_gold(spark, stored_silver(spark))]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

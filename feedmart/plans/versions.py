@@ -18,23 +18,13 @@ from pyspark.sql import functions as F
 from feedmart.plans.layers import ALL_TABLES, FEEDS, control_totals, refresh_feeds
 from feedmart.plans.refreshing import arrived_by
 from feedmart.sources import feeds
-from feedmart.sources.store import LAKE_CONF, TableVersion, lake_root, read_numbered, store_version, stored_version, write_numbered
+from feedmart.sources.store import LAKE_CONF, TableVersion, lake_root, read_numbered, session_with, store_version, stored_version, write_numbered
 
 
 def _versions_root(spark: SparkSession) -> str:
     return f"{lake_root(spark)}/refreshes"
 
 
-def _session_with_lake(spark: SparkSession, lake: str) -> SparkSession:
-    """A session with the same settings that keeps its tables elsewhere."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set(LAKE_CONF, lake)
-    return session
-
-
 def _make_newest(spark: SparkSession, tables: dict[str, dict]) -> int:
     """Add a version of all tables, then let each table by itself follow it.
 
@@ -49,7 +39,7 @@ def _make_newest(spark: SparkSession, tables: dict[str, dict]) -> int:
 
 def refresh_as_version(spark: SparkSession, landed: dict[str, DataFrame]) -> int:
     """Full refresh from landed feeds, by feed name, as a new version; returns its number."""
-    own = _session_with_lake(spark, f"{_versions_root(spark)}/run-{uuid.uuid4().hex}")
+    own = session_with(spark, {LAKE_CONF: f"{_versions_root(spark)}/run-{uuid.uuid4().hex}"})
     refresh_feeds(own, landed)
     return _make_newest(spark, {f"{layer}/{name}": asdict(stored_version(own, layer, name)) for layer, name in ALL_TABLES})
 

@@ -23,12 +23,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LAKE_CONF = "spark.feedmart.lake"
+SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
+# Vendor lines take few bytes in Parquet and many in memory, so what one task reads is kept small enough to sort there.
+SORTED_BYTES = 32 * 2**20
+PARQUET_OPTIONS = {"parquet.block.size": SORTED_BYTES}  # a task reads whole row groups
 
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A session like the given one but for some settings."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key) or key == LAKE_CONF:
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def sorting_session(spark: SparkSession) -> SparkSession:
+    """A session whose tasks read so little of a table that they can sort it without spilling."""
+    usual = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return session_with(spark, {SPLIT_CONF: min(usual, SORTED_BYTES)})
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set a private one only for a local session without one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -175,7 +196,7 @@ def _point_name(spark: SparkSession, table: str, version: TableVersion) -> None:
 def write_part(df: DataFrame, spark: SparkSession, layer: str, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write rows to a fresh folder of a table, which does not belong to it until a version names it."""
     folder = f"{table_root(spark, layer, name)}/rows-{uuid.uuid4().hex}"
-    writer = df.write.format(fmt)
+    writer = df.write.format(fmt).options(**PARQUET_OPTIONS if fmt == "parquet" else {})
     (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
     return folder
 
