@@ -26,7 +26,7 @@ LAKE_CONF = "spark.feedmart.lake"
 SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
 # Vendor lines take few bytes in Parquet and many in memory, so what one task reads is kept small enough to sort there.
 SORTED_BYTES = 32 * 2**20
-PARQUET_OPTIONS = {"parquet.block.size": SORTED_BYTES}  # a task reads whole row groups
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": SORTED_BYTES}  # a task reads whole row groups
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from feedmart.sources import store
 
 
@@ -19,3 +21,8 @@ def test_tasks_that_sort_read_little_of_a_table(spark, tmp_path):
     assert (store.lake_root(fine), other.conf.get(store.SPLIT_CONF)) == ("elsewhere", "128m")
     other.conf.set(store.SPLIT_CONF, "1m")
     assert int(store.sorting_session(other).conf.get(store.SPLIT_CONF)) == 2**20
+
+
+def test_stored_tables_are_compressed_well(spark):
+    folder = store.write_part(spark.range(10), spark, "bronze", "numbers")
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(folder) if name.startswith("part-"))
